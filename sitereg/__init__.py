@@ -8,3 +8,10 @@ Arrow-batched UDFs for HTTP and HTML decoding.
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's code inside pickled UDFs, so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -97,3 +97,32 @@ def title_and_industry(html: str, meta_name: str = INDUSTRY_META_NAME) -> PageFi
             else:
                 title = text.strip()
     return PageFields(title, parser.industry, title_error, parser.meta_error)
+
+
+class _TextParser(HTMLParser):
+    """Collects text outside markup; script and style content is dropped."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.parts: list[str] = []
+        self._skip = 0
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("script", "style"):
+            self._skip += 1
+
+    def handle_endtag(self, tag):
+        if tag in ("script", "style") and self._skip:
+            self._skip -= 1
+
+    def handle_data(self, data):
+        if not self._skip:
+            self.parts.append(data)
+
+
+def visible_words(html: str) -> list[str]:
+    """Lower-cased whitespace-separated words of the page's text, markup removed."""
+    parser = _TextParser()
+    parser.feed(html)
+    parser.close()
+    return " ".join(parser.parts).lower().split()

@@ -1,24 +1,19 @@
 """Arrow-batched UDFs that decode response records and read their HTML.
 
 Each UDF sees a whole Arrow batch of payloads and returns a struct column, so
-every page is decoded and parsed once.  The helper modules are pickled by
-value, so executors need not have this package installed.
+every page is decoded and parsed once.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import sitereg
 from sitereg.functions import html as _html
 from sitereg.functions import http as _http
 
-cloudpickle.register_pickle_by_value(sitereg)
-
 HTTP_PARTS_TYPE = T.StructType([
     T.StructField("http_status", T.IntegerType()),
     T.StructField("content_type", T.StringType()),
@@ -84,3 +79,24 @@ def page_fields(payload: Column, keep_text: bool = False,
         return _page_fields_batch(payloads, keep_text, meta_name)
 
     return _udf(payload)
+
+
+def _words_batch(payloads: pd.Series) -> pd.Series:
+    out = []
+    for payload in payloads:
+        parts = _http.decode_http(payload)
+        if parts.body is None:
+            out.append(None)
+        else:
+            out.append(_html.visible_words(parts.body.decode("utf-8", errors="ignore")))
+    return pd.Series(out, dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _words_udf(payloads: pd.Series) -> pd.Series:
+    return _words_batch(payloads)
+
+
+def page_words(payload: Column) -> Column:
+    """Lower-cased words of the decoded page's text (markup, scripts and styles removed)."""
+    return _words_udf(payload)
