@@ -16,6 +16,8 @@ Rules:
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -99,30 +101,17 @@ def title_and_industry(html: str, meta_name: str = INDUSTRY_META_NAME) -> PageFi
     return PageFields(title, parser.industry, title_error, parser.meta_error)
 
 
-class _TextParser(HTMLParser):
-    """Collects text outside markup; script and style content is dropped."""
+# Comments, then script and style elements with their content, then any tag.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.IGNORECASE | re.DOTALL)
+_TAG = re.compile(r"</?[A-Za-z!?][^>]*>")
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.parts: list[str] = []
-        self._skip = 0
 
-    def handle_starttag(self, tag, attrs):
-        if tag in ("script", "style"):
-            self._skip += 1
+def visible_words(page: str) -> list[str]:
+    """Lower-cased whitespace-separated words of the page's text.
 
-    def handle_endtag(self, tag):
-        if tag in ("script", "style") and self._skip:
-            self._skip -= 1
-
-    def handle_data(self, data):
-        if not self._skip:
-            self.parts.append(data)
-
-
-def visible_words(html: str) -> list[str]:
-    """Lower-cased whitespace-separated words of the page's text, markup removed."""
-    parser = _TextParser()
-    parser.feed(html)
-    parser.close()
-    return " ".join(parser.parts).lower().split()
+    Comments, scripts, styles and tags are cut out (each leaves a space),
+    entities are decoded, and the text is split on Unicode whitespace.  A
+    regular-expression pass keeps this cheap on very long pages.
+    """
+    text = _TAG.sub(" ", _HIDDEN.sub(" ", page))
+    return unescape(text).lower().split()

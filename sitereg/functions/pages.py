@@ -81,22 +81,31 @@ def page_fields(payload: Column, keep_text: bool = False,
     return _udf(payload)
 
 
-def _words_batch(payloads: pd.Series) -> pd.Series:
-    out = []
+PAGE_WORDS_TYPE = T.StructType([
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("words", T.ArrayType(T.StringType())),
+])
+
+
+def _words_batch(payloads: pd.Series) -> pd.DataFrame:
+    statuses, words = [], []
     for payload in payloads:
         parts = _http.decode_http(payload)
-        if parts.body is None:
-            out.append(None)
-        else:
-            out.append(_html.visible_words(parts.body.decode("utf-8", errors="ignore")))
-    return pd.Series(out, dtype=object)
+        statuses.append(parts.http_status)
+        words.append(None if parts.body is None
+                     else _html.visible_words(parts.body.decode("utf-8", errors="ignore")))
+    return pd.DataFrame({"http_status": pd.array(statuses, dtype="Int32"), "words": words})
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _words_udf(payloads: pd.Series) -> pd.Series:
+@F.pandas_udf(PAGE_WORDS_TYPE)
+def _words_udf(payloads: pd.Series) -> pd.DataFrame:
     return _words_batch(payloads)
 
 
 def page_words(payload: Column) -> Column:
-    """Lower-cased words of the decoded page's text (markup, scripts and styles removed)."""
+    """struct(http_status, words): lower-cased words of the decoded page's text.
+
+    Markup, scripts and styles are removed; ``words`` is null when the body
+    cannot be decoded.
+    """
     return _words_udf(payload)

@@ -152,7 +152,7 @@ def holdout_auc(held: DataFrame) -> float:
 def industry_classifier(sites: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Learn industry from page words; return (predictions for unlabelled sites, hold-out predictions)."""
     pages = (sites.join(records.select("archive", "record_no", "payload"), ["archive", "record_no"])
-             .select("website_id", "url", "company_name", "industry", page_words(F.col("payload")).alias("words")))
+             .select("website_id", "url", "company_name", "industry", page_words(F.col("payload")).words.alias("words")))
     title_words = F.split(F.lower(F.coalesce("company_name", F.lit(""))), r"\s+")
     data = pages.select(
         "website_id", "url",
