@@ -81,12 +81,16 @@ def snapshot_registry(spark: SparkSession, base: str, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def materialize_models(websites: DataFrame, registry: DataFrame, mapping: DataFrame) -> dict[str, int]:
+def materialize_models(websites: DataFrame, registry: DataFrame, mapping: DataFrame,
+                       location: str | None = None) -> dict[str, int]:
     """Store the staging copies and the mapping as catalog tables, each replacing the old one."""
+    def where(name: str) -> str | None:
+        return f"{location}/{name}" if location else None
+
     return {
-        "stg_abr": materialize(registry, "stg_abr"),
-        "stg_websites": materialize(website_table(websites), "stg_websites"),
-        "website_abr_mapping": materialize(mapping, "website_abr_mapping"),
+        "stg_abr": materialize(registry, "stg_abr", where("stg_abr")),
+        "stg_websites": materialize(website_table(websites), "stg_websites", where("stg_websites")),
+        "website_abr_mapping": materialize(mapping, "website_abr_mapping", where("website_abr_mapping")),
     }
 
 
@@ -211,7 +215,8 @@ def materialize_models_job(spark: SparkSession, base: str) -> DataFrame:
     sites = extract_websites(read_table(spark, base, "warc_records"), read_table(spark, base, "index_lines"))
     websites, _ = load_websites(sites)
     registry = clean_registry(read_table(spark, base, "registry_extract"))
-    counts = materialize_models(websites, registry, name_mapping(websites, registry))
+    counts = materialize_models(websites, registry, name_mapping(websites, registry),
+                                run_dir(spark, "catalog-tables"))
     return spark.createDataFrame(sorted(counts.items()), "table_name string, n_rows bigint")
 
 

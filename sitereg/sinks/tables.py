@@ -57,9 +57,16 @@ def write_parquet(df: DataFrame, target: str, inputs: Iterable[str] = (), mode:
     return df.sparkSession.read.parquet(target).count()
 
 
-def materialize(df: DataFrame, table_name: str) -> int:
-    """Store ``df`` as a catalog table, replacing any table of that name; return its row count."""
-    df.write.mode("overwrite").saveAsTable(table_name)
+def materialize(df: DataFrame, table_name: str, location: str | None = None) -> int:
+    """Store ``df`` as a catalog table, replacing any table of that name; return its row count.
+
+    With ``location`` the table's files go to that folder (a fresh one per
+    version), so replacing never collides with files a previous catalog left.
+    """
+    writer = df.write.mode("overwrite")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table_name)
     return df.sparkSession.table(table_name).count()
 
 
