@@ -61,6 +61,7 @@ def test_http_plain_chunked_and_gzip_bodies():
 
 
 def test_http_damaged_bodies_give_errors():
+    # deliberately corrupted bodies, made up for the test
     cut = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + gzip.compress(b"x" * 100)[:12]
     assert decode_http(cut).body is None and decode_http(cut).error
     bad_chunk = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\nzz\r\nabc"
