@@ -43,7 +43,10 @@ def parse_index(index_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     captures = parsed.where(is_object).select(
         "line_id", "crawl",
         F.col("j.url").alias("url"),
-        F.try_to_timestamp(F.col("j.timestamp"), F.lit("yyyyMMddHHmmss")).alias("captured_at"),
+        # the index writes UTC; the zone is stated so the session's zone cannot shift it
+        F.when(F.col("j.timestamp").rlike(r"^[0-9]{14}$"),
+               F.try_to_timestamp(F.concat(F.col("j.timestamp"), F.lit("+0000")), F.lit("yyyyMMddHHmmssZ")))
+        .alias("captured_at"),
         _digits_as("j.status", "int").alias("status"),
         F.col("j.mime").alias("mime"),
         F.col("j.digest").alias("digest"),
