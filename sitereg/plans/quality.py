@@ -77,7 +77,8 @@ class Warehouse:
 
     @property
     def sites(self) -> DataFrame:
-        return self._get("sites", lambda: sites_from_tables(self.spark, self.base))
+        # page decoding is the costly step and several checks read the sites: decode once
+        return self._get("sites", lambda: sites_from_tables(self.spark, self.base).checkpoint(eager=True))
 
     @property
     def loaded(self) -> tuple[DataFrame, DataFrame]:
