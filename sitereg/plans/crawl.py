@@ -213,6 +213,7 @@ def index_scan_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def index_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
+    """Index lines that are not JSON objects (cut-short text included), kept for the quarantine log."""
     return parse_index(read_table(spark, base, "index_lines"))[1]
 
 

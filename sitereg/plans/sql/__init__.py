@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state, used to test them."""
+"""SQL stating the results of queries whose result plain SQL can state, used to test them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
