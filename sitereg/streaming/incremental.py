@@ -121,7 +121,9 @@ def _capture_rows(crawl_runs: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def per_batch(batch: DataFrame) -> DataFrame:
         resp = responses(batch).where(F.col("target_uri").isNotNull())
         rows = with_crawl(resp.select("archive", "target_uri", "warc_date"), crawl_runs)
-        return (rows.groupBy("crawl", F.to_date("warc_date").alias("day"), url_host("target_uri").alias("host"),
+        # the UTC calendar day, whatever the session's time zone
+        utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("warc_date") / 86400).cast("int"))
+        return (rows.groupBy("crawl", utc_day.alias("day"), url_host("target_uri").alias("host"),
                              F.col("target_uri").alias("url"))
                 .agg(F.count(F.lit(1)).alias("n")))
     return per_batch
