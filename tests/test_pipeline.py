@@ -112,3 +112,31 @@ def test_resumed_extraction_equals_one_full_run(spark, small, tmp_path):
     assert resumed.exceptAll(full).count() == 0 and full.exceptAll(resumed).count() == 0
     again = warehouse.resumable_extract(spark, small, state, archives_per_batch=1)
     assert again.count() == full.count()
+
+
+def test_fetch_windows_drop_late_and_repeated_events(spark):
+    # made-up fetch events for the test
+    t = dt.datetime(2026, 1, 5, 10, 15)
+    rows = [(1, "a", 1, t, t + dt.timedelta(minutes=1), 200, 100),
+            (1, "a", 1, t, t + dt.timedelta(minutes=1), 200, 100),
+            (2, "b", 1, t + dt.timedelta(minutes=30), t + dt.timedelta(hours=2), None, None),
+            (3, "c", 1, t, t + dt.timedelta(hours=25), 200, 999),
+            (4, "a", 2, t + dt.timedelta(hours=1), t + dt.timedelta(hours=1, minutes=5), 503, 7)]
+    df = spark.createDataFrame(rows, "fetch_id bigint, archive string, attempt int, fetched_at timestamp, "
+                                     "logged_at timestamp, http_status int, bytes bigint")
+    out = sorted(tuple(r) for r in incremental.fetch_windows(incremental._kept_fetches(df)).collect())
+    assert out == [(dt.datetime(2026, 1, 5, 10), dt.datetime(2026, 1, 5, 11), 2, 1, 2, 100),
+                   (dt.datetime(2026, 1, 5, 11), dt.datetime(2026, 1, 5, 12), 1, 1, 1, 0)]
+
+
+def test_streamed_capture_counts_equal_a_batch_count(spark, small, tmp_path):
+    records = read_table(spark, small, "warc_records")
+    runs = read_table(spark, small, "crawl_runs")
+    streamed = incremental.stream_capture_counts(spark, os.path.join(small, "warc_records.parquet"), runs,
+                                                 str(tmp_path / "captures"))
+    from sitereg.sources.tables import with_crawl
+    resp = with_crawl(records.where("rec_type = 'response' AND target_uri IS NOT NULL"), runs)
+    batch = (resp.groupBy("crawl", F.to_date("warc_date").alias("day"),
+                          F.lower(F.regexp_extract("target_uri", "://([^/?#:]*)", 1)).alias("host"))
+             .agg(F.count(F.lit(1)).alias("n_captures"), F.count_distinct("target_uri").alias("n_urls")))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
