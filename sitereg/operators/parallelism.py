@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame
 def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        planned = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the planned layout
+        return df
+    if planned < target:
         return df.repartition(target)
     return df
