@@ -45,6 +45,11 @@ def blank_to_null(c) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def abn_without_spaces(abn) -> Column:
+    """The ABN with every U+0020 space removed; '' stays '' and null stays null."""
+    return F.replace(_col(abn), F.lit(" "), F.lit(""))
+
+
 def abn_digits(abn) -> Column:
     """The ABN with every U+0020 space removed; null when null or empty."""
     return blank_to_null(F.replace(_col(abn), F.lit(" "), F.lit("")))

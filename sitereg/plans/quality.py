@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitereg.functions.columns import abn_digits
+from sitereg.functions.columns import abn_without_spaces
 from sitereg.operators.checks import (check_foreign_key, check_max_length, check_not_null,
                                       duplicate_values, summarize)
 from sitereg.plans.mapping import name_mapping
@@ -46,8 +46,8 @@ def foreign_key_violations(mapping: DataFrame, websites: DataFrame, registry: Da
 
 
 def _review_abn(reviews: DataFrame, extract: DataFrame) -> DataFrame:
-    keys = extract.select(abn_digits("abn").alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
-    probe = reviews.select("review_id", "abn", abn_digits("abn").alias("_fk"))
+    keys = extract.select(abn_without_spaces("abn").alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
+    probe = reviews.select("review_id", "abn", abn_without_spaces("abn").alias("_fk"))
     return probe.join(keys, "_fk", "left_anti").select(
         F.lit("review_abn").alias("rule"), F.col("review_id").cast("bigint").alias("row_key"),
         F.col("abn").alias("value"))

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitereg.functions.columns import abn_digits, url_host
+from sitereg.functions.columns import abn_digits, abn_without_spaces, url_host
 from sitereg.functions.names import name_words, norm_name
 from sitereg.functions.pages import page_fields, page_words
 from sitereg.plans.crawl import latest_capture, strip_unicode
@@ -33,12 +33,12 @@ VERDICTS = ("match", "no_match")
 def decided_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews with a match/no_match verdict, keyed by (url, abn digits)."""
     return (reviews.where(F.col("verdict").isin(*VERDICTS))
-            .withColumn("abn_key", abn_digits("abn")))
+            .withColumn("abn_key", abn_without_spaces("abn")))
 
 
 def pair_labels(reviews: DataFrame) -> DataFrame:
     """Every reviewed pair with its majority label (null when tied or undecided) and first review id."""
-    pairs = reviews.select("url", abn_digits("abn").alias("abn"), "review_id", "verdict")
+    pairs = reviews.select("url", abn_without_spaces("abn").alias("abn"), "review_id", "verdict")
     return pairs.groupBy("url", "abn").agg(
         F.count(F.when(F.col("verdict") == "match", F.lit(1))).alias("_m"),
         F.count(F.when(F.col("verdict") == "no_match", F.lit(1))).alias("_n"),
@@ -54,7 +54,8 @@ def reviewer_agreement(reviews: DataFrame) -> DataFrame:
     per_pair = decided.groupBy("url", "abn_key").agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.count(F.when(F.col("verdict") == "match", F.lit(1))).alias("_cm"))
-    joined = decided.join(per_pair, ["url", "abn_key"])
+    joined = decided.join(per_pair, (decided.url == per_pair.url)
+                          & decided.abn_key.eqNullSafe(per_pair.abn_key)).drop(per_pair.url, per_pair.abn_key)
     shared = F.col("_cnt") >= 2
     agrees = shared & (((F.col("verdict") == "match") & (F.col("_cm") == F.col("_cnt")))
                        | ((F.col("verdict") == "no_match") & (F.col("_cm") == 0)))
@@ -71,7 +72,7 @@ def review_confusion(reviews: DataFrame, mapping: DataFrame, sites: DataFrame) -
     labelled = pair_labels(reviews).where(F.col("label").isNotNull())
     links = (mapping.where(F.col("confidence_score") == MATCH_SCORE)
              .join(sites.select("website_id", "url"), "website_id")
-             .select("url", abn_digits("abn").alias("abn")).where(F.col("abn").isNotNull())
+             .select("url", abn_without_spaces("abn").alias("abn")).where(F.col("abn").isNotNull())
              .distinct().withColumn("mapped", F.lit(True)))
     return (labelled.join(links, ["url", "abn"], "left")
             .select(F.coalesce("mapped", F.lit(False)).alias("mapped"), F.col("label").alias("verdict"))

@@ -107,7 +107,9 @@ def load_websites(sites: DataFrame, as_of: dt.datetime | None = None) -> tuple[D
     URL (by archive, record_no) as ``duplicate_url``.  Accepted rows are
     numbered 1..n by URL in binary order.
     """
-    tagged = sites.select(*SITE_COLUMNS).withColumn("reason", reject_reason(sites))
+    # the rows are read three times (limits, first per URL, duplicates) and the
+    # numbering samples them again: decode the pages once and reuse the result
+    tagged = sites.select(*SITE_COLUMNS).withColumn("reason", reject_reason(sites)).checkpoint(eager=True)
     too_long = tagged.where(F.col("reason").isNotNull())
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     firsts = first_per_key(valid, ["url"], ["archive", "record_no"])

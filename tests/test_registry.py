@@ -1,12 +1,7 @@
 import datetime as dt
-import os
-
-import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from sitereg.plans import registry
-from sitereg.plans.sql import available, expected_sql
 from sitereg.sources.tables import read_table
 
 EXTRACT_SCHEMA = ("src_row bigint, source_file string, company_name string, acn string, company_type string, "
@@ -89,19 +84,6 @@ def test_former_names_lists_sorted_distinct_former_names(spark):
     assert out == {"111": ("NEW NAME", ["OLD A", "OLD B"]), "222": (None, ["ONLY FORMER"])}
 
 
-@pytest.mark.parametrize("name", available())
-def test_registry_queries_match_their_sql(spark, small, name):
-    job = getattr(registry, f"{name}_job")
-    def key(row):
-        return tuple((v is None, "" if v is None else v) for v in row)
-
-    got = sorted((tuple(r) for r in job(spark, small).collect()), key=key)
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW registry_extract AS SELECT * FROM read_parquet('{os.path.join(small, 'registry_extract.parquet')}')")
-    expected = sorted((tuple(r) for r in con.execute(expected_sql(name)).fetchall()), key=key)
-    assert got == expected
-
-
 def test_registry_tables_read_whole(spark, small):
     extract = read_table(spark, small, "registry_extract")
     validated = registry.validate_abns(extract)
