@@ -33,6 +33,18 @@ def not_null_violations(websites: DataFrame, registry: DataFrame, mapping: DataF
             .unionByName(check_not_null(mapping, "website_abr_mapping", ["mapping_id"], "mapping_id")))
 
 
+def unique_key_violations(websites: DataFrame, registry: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Non-null key and URL values held by more than one row: (table_name, column_name, value, n_rows)."""
+    def dupes(df: DataFrame, table: str, column: str) -> DataFrame:
+        return duplicate_values(df.select(F.col(column).cast("string").alias("value")), ["value"],
+                                skip_nulls=True).select(F.lit(table).alias("table_name"),
+                                                        F.lit(column).alias("column_name"), "value", "n_rows")
+
+    return (dupes(websites, "websites", "website_id").unionByName(dupes(websites, "websites", "url"))
+            .unionByName(dupes(registry, "abr_data", "abn"))
+            .unionByName(dupes(mapping, "website_abr_mapping", "mapping_id")))
+
+
 def unique_pair_violations(mapping: DataFrame) -> DataFrame:
     return duplicate_values(mapping, ["website_id", "abn"], skip_nulls=True)
 
@@ -138,6 +150,12 @@ def check_not_null_job(spark: SparkSession, base: str) -> DataFrame:
     return not_null_violations(website_table(w.websites), w.registry, w.mapping)
 
 
+def check_unique_job(spark: SparkSession, base: str) -> DataFrame:
+    """Keys and site URLs that repeat in the websites, registry and mapping tables."""
+    w = Warehouse(spark, base)
+    return unique_key_violations(w.websites, w.registry, w.mapping)
+
+
 def check_unique_pair_job(spark: SparkSession, base: str) -> DataFrame:
     return unique_pair_violations(Warehouse(spark, base).mapping)
 

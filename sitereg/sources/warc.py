@@ -72,10 +72,49 @@ def iter_warc_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
+def _local(path: str) -> str:
+    """A local file path for ``file:`` URIs, unchanged otherwise."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
+def _open(path: str):
+    """A binary stream for a local path or a file-system URI (hdfs://, s3://, file://)."""
+    path = _local(path)
+    if "://" in path:
+        from pyarrow import fs as pafs
+
+        filesystem, inner = pafs.FileSystem.from_uri(path)
+        return filesystem.open_input_stream(inner)
+    return open(path, "rb")
+
+
+def _size(path: str) -> int:
+    path = _local(path)
+    if "://" in path:
+        from pyarrow import fs as pafs
+
+        filesystem, inner = pafs.FileSystem.from_uri(path)
+        info = filesystem.get_file_info(inner)
+        if info.type == pafs.FileType.NotFound:
+            raise FileNotFoundError(path)
+        return info.size
+    return os.path.getsize(path)
+
+
+def _full_path(root: str, listed: str) -> str:
+    if "://" in listed or os.path.isabs(listed):
+        return listed
+    return f"{root.rstrip('/')}/{listed}"
+
+
 def _rows_of(path: str, archive: str) -> Iterator[tuple]:
     record_no = 0
     try:
-        with gzip.open(path, "rb") as stream:
+        with _open(path) as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
             for headers, block in iter_warc_records(stream):
                 date = pd.to_datetime(headers.get("warc-date"), utc=True, errors="coerce")
                 when = None if pd.isna(date) else date.tz_convert(None)
@@ -94,7 +133,7 @@ def _scan(root: str):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for manifest in batches:
             for listed in manifest["path"]:
-                full = listed if os.path.isabs(listed) else os.path.join(root, listed)
+                full = _full_path(root, listed)
                 out, size = [], 0
                 for row in _rows_of(full, listed):
                     out.append(row)
@@ -127,5 +166,44 @@ def split_scan(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, errors
 
 
+MANIFEST_STATUS_TYPE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("n_bytes", T.LongType()),
+    T.StructField("error", T.StringType()),
+])
+
+
+def _status(root: str):
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for manifest in batches:
+            rows = []
+            for listed in manifest["path"]:
+                full = _full_path(root, listed)
+                try:
+                    size = _size(full)
+                    with _open(full) as raw:
+                        magic = raw.read(2)
+                    rows.append((listed, size, None if magic == b"\x1f\x8b" else "not gzip"))
+                except FileNotFoundError:
+                    rows.append((listed, None, "missing"))
+                except OSError as exc:
+                    rows.append((listed, None, f"unreadable: {exc}"))
+            yield pd.DataFrame(rows, columns=["path", "n_bytes", "error"])
+
+    return check
+
+
+def manifest_status(manifest: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
+    """Which listed archives can be opened: (path, n_bytes, error), each distinct path once.
+
+    Only sizes and the gzip magic number are read, so a large manifest is
+    checked without streaming whole archives.
+    """
+    spark = manifest.sparkSession
+    paths = manifest.select("path").where(F.col("path").isNotNull()).distinct()
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return paths.repartition(n, "path").mapInPandas(_status(root), MANIFEST_STATUS_TYPE)
+
+
 def read_warc_paths(spark: SparkSession, paths: list[str], root: str) -> DataFrame:
     return read_warc(spark.createDataFrame([(p,) for p in paths], "path string"), root)

@@ -140,3 +140,12 @@ def test_streamed_capture_counts_equal_a_batch_count(spark, small, tmp_path):
                           F.lower(F.regexp_extract("target_uri", "://([^/?#:]*)", 1)).alias("host"))
              .agg(F.count(F.lit(1)).alias("n_captures"), F.count_distinct("target_uri").alias("n_urls")))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_unique_key_check_finds_repeats(spark):
+    from sitereg.plans.quality import unique_key_violations
+    websites = spark.createDataFrame([(1, "u1"), (1, "u2"), (2, "u2"), (None, "u3")], "website_id long, url string")
+    registry = spark.createDataFrame([("1",), ("1",), (None,), (None,)], "abn string")
+    mapping = spark.createDataFrame([(1,), (2,)], "mapping_id long")
+    got = sorted(tuple(r) for r in unique_key_violations(websites, registry, mapping).collect())
+    assert got == [("abr_data", "abn", "1", 2), ("websites", "url", "u2", 2), ("websites", "website_id", "1", 2)]
