@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitereg.functions.columns import url_host
 from sitereg.functions.pages import page_fields
+from sitereg.operators.parallelism import spread
 from sitereg.plans.sites import (accepted_sites_from_tables, qualifying_responses, responses,
                                  sites_from_tables)
 from sitereg.sources.index import first_captures, indexed_archives, lookup_archives, parse_index
@@ -116,7 +117,7 @@ def title_changes(records: DataFrame, crawl_runs: DataFrame) -> DataFrame:
               .agg(F.max(F.struct("warc_date", "record_id")).alias("_l"))
               .select("url", "crawl", F.col("_l.record_id").alias("record_id")))
     # parse only the one record per (url, crawl) whose title counts
-    pages = (latest.join(records.select("record_id", "payload"), "record_id")
+    pages = (spread(latest.join(records.select("record_id", "payload"), "record_id"), records)
              .select("url", "crawl", page_fields(F.col("payload")).alias("p"))
              .select("url", "crawl", F.col("p.title").alias("title")))
     runs = crawl_runs.select(F.col("crawl_id").alias("crawl"), "started_at")
@@ -154,7 +155,7 @@ def response_pages(records: DataFrame, index_lines: DataFrame) -> DataFrame:
     resp = responses(records).select("archive", "record_no", "target_uri", "payload")
     qualifies = F.coalesce(F.col("_indexed"), F.lit(False)) & F.coalesce(
         F.col("target_uri").contains(".com.au"), F.lit(False))
-    return (resp.join(archives, "archive", "left")
+    return (spread(resp.join(archives, "archive", "left"), records)
             .select("archive", "record_no", qualifies.alias("is_site"),
                     page_fields(F.col("payload")).alias("p")))
 

@@ -62,7 +62,7 @@ def qualifying_responses(records: DataFrame, index_lines: DataFrame, match: str
 def extract_websites(records: DataFrame, index_lines: DataFrame, match: str = "substring") -> DataFrame:
     """One site row per qualifying response: archive, record_no, url, company_name, industry."""
     picked = spread(qualifying_responses(records, index_lines, match).select(
-        "archive", "record_no", "target_uri", "payload"))
+        "archive", "record_no", "target_uri", "payload"), records)
     return picked.select(
         "archive", "record_no", F.col("target_uri").alias("url"),
         page_fields(F.col("payload")).alias("p"),
@@ -72,7 +72,7 @@ def extract_websites(records: DataFrame, index_lines: DataFrame, match: str = "s
 
 def page_title_industry(records: DataFrame) -> DataFrame:
     """Title, industry and extraction problems of every response record."""
-    return spread(responses(records)).select(
+    return spread(responses(records), records).select(
         "record_id", F.col("target_uri").alias("url"), page_fields(F.col("payload")).alias("p"),
     ).select("record_id", "url", F.col("p.title").alias("title"), F.col("p.industry").alias("industry"),
              F.col("p.title_error").alias("title_error"), F.col("p.meta_error").alias("meta_error"))
@@ -80,7 +80,7 @@ def page_title_industry(records: DataFrame) -> DataFrame:
 
 def http_body_decode(records: DataFrame) -> DataFrame:
     """Status code, content type, charset and decoded body bytes of every response record."""
-    return spread(responses(records)).select("record_id", http_parts(F.col("payload")).alias("h")).select(
+    return spread(responses(records), records).select("record_id", http_parts(F.col("payload")).alias("h")).select(
         "record_id", "h.http_status", "h.content_type", "h.declared_charset", "h.body", "h.error")
 
 
