@@ -11,6 +11,8 @@ from sitereg.operators.parallelism import spread
 from sitereg.plans.sites import (accepted_sites_from_tables, qualifying_responses, responses,
                                  sites_from_tables)
 from sitereg.sources.index import first_captures, indexed_archives, lookup_archives, parse_index
+from sitereg.session import run_dir
+from sitereg.sinks.tables import write_table
 from sitereg.sources.tables import read_table, with_crawl
 
 # Parameters of the index questions the pipeline asks before downloading.
@@ -209,8 +211,14 @@ def _captures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def index_scan_job(spark: SparkSession, base: str) -> DataFrame:
-    """Typed capture rows of every index line that is a JSON object."""
-    return _captures(spark, base)
+    """Typed capture rows of every index line that is a JSON object.
+
+    Lines that are not JSON objects are written to a quarantine table with
+    their line_id, crawl and text.
+    """
+    captures, quarantine = parse_index(read_table(spark, base, "index_lines"))
+    write_table(quarantine, run_dir(spark, "index-scan"), "index_quarantine")
+    return captures
 
 
 def index_quarantine_job(spark: SparkSession, base: str) -> DataFrame:

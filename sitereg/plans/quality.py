@@ -11,6 +11,8 @@ from sitereg.operators.checks import (check_foreign_key, check_max_length, check
 from sitereg.plans.mapping import name_mapping
 from sitereg.plans.registry import NEWEST_EXTRACT, clean_registry, duplicate_raw_abns
 from sitereg.plans.sites import load_websites, sites_from_tables, website_table
+from sitereg.session import run_dir
+from sitereg.sinks.tables import write_table
 from sitereg.sources.tables import read_table
 
 # Column limits of the warehouse tables, in characters.
@@ -142,7 +144,10 @@ def quality_summary(w: Warehouse) -> DataFrame:
 
 
 def unique_abn_test_job(spark: SparkSession, base: str) -> DataFrame:
-    return unique_abn_test(Warehouse(spark, base).registry)
+    """The one-row ABN uniqueness summary; the offending ABN values are written as a side table."""
+    staged = Warehouse(spark, base).registry
+    write_table(unique_abn_violations(staged), run_dir(spark, "unique-abn"), "unique_abn_failures")
+    return unique_abn_test(staged)
 
 
 def check_not_null_job(spark: SparkSession, base: str) -> DataFrame:

@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from sitereg.functions.columns import abn_check, abn_digits, blank_to_null
 from sitereg.operators.dedup import first_per_key
 from sitereg.plans.sites import load_timestamp
+import logging
+
+from sitereg.session import run_dir
+from sitereg.sinks.tables import write_parquet, write_table
 from sitereg.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 NEWEST_EXTRACT = "companies-2026-03.tsv"
 CLEAN_COLUMNS = ("abn", "company_name", "business_status", "entity_type", "postcode", "updated_at")
 # Values written where the register leaves a field empty.
@@ -156,6 +162,43 @@ def monthly_upsert(extract: DataFrame) -> DataFrame:
     )
 
 
+UPSERT_COLUMNS = ("abn", "company_name", "business_status", "entity_type", "source_file")
+
+
+def upsert_extract(table: DataFrame | None, file_rows: DataFrame) -> DataFrame:
+    """Apply one extract file to the registry table: its rows replace stored rows of the same ABN.
+
+    The file is reduced as the clean registry reduces it (one row per raw
+    ABN, null ABNs together, smallest src_row, defaults filled); stored rows
+    whose ABN (null-safe) the file holds are replaced, the others are kept,
+    new ABNs are inserted.  Applying the same file again changes nothing.
+    """
+    incoming = fill_defaults(reduce_extract(file_rows)).select(*UPSERT_COLUMNS)
+    if table is None:
+        return incoming
+    keys = incoming.select(F.col("abn").alias("_abn"))
+    kept = table.join(keys, table["abn"].eqNullSafe(keys["_abn"]), "left_anti")
+    return kept.select(*UPSERT_COLUMNS).unionByName(incoming)
+
+
+def apply_extracts(spark: SparkSession, extract: DataFrame, table_dir: str) -> DataFrame:
+    """Upsert every extract file, in file-name order, into the Parquet table ``table_dir``.
+
+    The file list is one name per monthly extract, read once; each upsert
+    is checkpointed before it replaces the table it was computed from.
+    """
+    files = [r["source_file"] for r in extract.select("source_file").distinct().orderBy("source_file").collect()]
+    table = None
+    for name in files:
+        updated = upsert_extract(table, extract.where(F.col("source_file") == F.lit(name))).checkpoint(eager=True)
+        updated.write.mode("overwrite").parquet(table_dir)
+        table = spark.read.parquet(table_dir)
+    if table is None:
+        return spark.createDataFrame([], "abn string, company_name string, business_status string, "
+                                         "entity_type string, source_file string")
+    return table
+
+
 def name_history(extract: DataFrame) -> DataFrame:
     """Validity intervals of each ABN's (name, status) across the monthly extracts."""
     rows = extract.where(blank_to_null("abn").isNotNull())
@@ -207,12 +250,27 @@ def clean_registry_from_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_registry_job(spark: SparkSession, base: str) -> DataFrame:
-    """One row per ABN of the newest extract, defaults filled, null postcode, one load stamp."""
-    return clean_registry_from_tables(spark, base)
+    """One row per ABN of the newest extract, defaults filled, null postcode, one load stamp.
+
+    Logs the input schema and five rows, writes the clean registry as a
+    Parquet snapshot (refusing a folder that holds the input), logs the row
+    count read back, and returns the snapshot as written.
+    """
+    source = f"{base.rstrip('/')}/registry_extract.parquet"
+    extract = _extract(spark, base)
+    log.info("register extract schema: %s", extract.schema.simpleString())
+    log.info("first rows: %s", [r.asDict() for r in extract.orderBy("src_row").limit(5).collect()])
+    target = f"{run_dir(spark, 'clean-registry')}/abr_data"
+    written = write_parquet(clean_registry(extract), target, [source])
+    log.info("clean registry: %d rows written to %s", written, target)
+    return spark.read.parquet(target)
 
 
 def abn_validation_job(spark: SparkSession, base: str) -> DataFrame:
-    return validate_abns(_extract(spark, base))
+    """Every register row's ABN check; rows failing it are also written to a quarantine table."""
+    checked = validate_abns(_extract(spark, base))
+    write_table(checked.where(F.col("check") != "ok"), run_dir(spark, "abn-validation"), "abn_quarantine")
+    return checked
 
 
 def duplicate_raw_abns_job(spark: SparkSession, base: str) -> DataFrame:
@@ -236,7 +294,8 @@ def former_names_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def registry_monthly_upsert_job(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_upsert(_extract(spark, base))
+    """The registry after upserting every monthly extract in order into a table, in place."""
+    return apply_extracts(spark, _extract(spark, base), f"{run_dir(spark, 'registry-upsert')}/registry")
 
 
 def registry_name_history_job(spark: SparkSession, base: str) -> DataFrame:

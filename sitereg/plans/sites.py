@@ -20,8 +20,14 @@ from sitereg.operators.dedup import first_per_key
 from sitereg.operators.numbering import number_rows
 from sitereg.operators.parallelism import spread
 from sitereg.sources.index import indexed_archives, parse_index
+import logging
+
+from sitereg.session import run_dir
+from sitereg.sinks.tables import write_table
 from sitereg.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SITE_COLUMNS = ("archive", "record_no", "url", "company_name", "industry")
 WEBSITE_COLUMNS = ("website_id", "url", "company_name", "industry", "crawl_date", "extracted_at")
 # Column limits of the websites table, in characters.
@@ -144,8 +150,19 @@ def accepted_sites_from_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_websites_job(spark: SparkSession, base: str) -> DataFrame:
-    """Sites of the indexed archives: one row per .com.au response record."""
-    return sites_from_tables(spark, base)
+    """Sites of the indexed archives: one row per .com.au response record.
+
+    Writes the sites snapshot and the extraction error log (one row per page
+    whose markup or encoding defeated extraction), logs the row count, and
+    returns the snapshot as written.
+    """
+    out = run_dir(spark, "extract-websites")
+    records = read_table(spark, base, "warc_records")
+    sites = write_table(extract_websites(records, read_table(spark, base, "index_lines")), out, "sites")
+    qualifying = records.join(sites.select("archive", "record_no"), ["archive", "record_no"], "left_semi")
+    write_table(extraction_errors(page_title_industry(qualifying)), out, "extraction_errors")
+    log.info("extracted %d site rows into %s", sites.count(), out)
+    return sites
 
 
 def com_au_host_sites_job(spark: SparkSession, base: str) -> DataFrame:
@@ -154,8 +171,15 @@ def com_au_host_sites_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_websites_job(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted websites rows: one per URL, numbered by URL, with load stamps."""
-    return website_table(accepted_sites_from_tables(spark, base))
+    """Accepted websites rows: one per URL, numbered by URL, with load stamps.
+
+    Writes the websites table and a rejects table (rows over the column
+    limits or repeating a URL, with the reason) and returns the table as written.
+    """
+    out = run_dir(spark, "load-websites")
+    accepted, rejects = load_websites(sites_from_tables(spark, base))
+    write_table(rejects, out, "website_rejects")
+    return write_table(website_table(accepted), out, "websites")
 
 
 def page_title_industry_job(spark: SparkSession, base: str) -> DataFrame:

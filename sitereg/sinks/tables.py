@@ -87,3 +87,10 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as the Parquet table ``folder/name`` and return it read back from storage."""
+    path = f"{folder.rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

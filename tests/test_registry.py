@@ -89,3 +89,22 @@ def test_registry_tables_read_whole(spark, small):
     validated = registry.validate_abns(extract)
     assert validated.count() == extract.count()
     assert validated.where(F.col("check").isNull()).count() == 0
+
+
+def test_upserting_files_in_order_equals_the_one_pass_result_and_is_idempotent(spark, tmp_path):
+    rows = [
+        (1, "companies-2026-01.tsv", "ALPHA", "APTY", "REGD", "Y", "111"),
+        (2, "companies-2026-02.tsv", "ALPHA TWO", "APTY", None, "Y", "111"),
+        (3, "companies-2026-01.tsv", "NULL KEY", "APTY", "REGD", "Y", None),
+        (4, "companies-2026-02.tsv", "NULL KEY B", "APTY", "REGD", "Y", ""),
+        (5, "companies-2026-01.tsv", "GONE LATER", "APTY", "REGD", "Y", "222"),
+        (6, "companies-2026-02.tsv", "ALPHA DUP", "APTY", "REGD", "Y", "111"),
+    ]
+    df = extract_rows(spark, rows)
+    applied = registry.apply_extracts(spark, df, str(tmp_path / "registry"))
+    expected = registry.monthly_upsert(df)
+    assert applied.exceptAll(expected).count() == 0 and expected.exceptAll(applied).count() == 0
+    again = registry.upsert_extract(applied, df.where("source_file = 'companies-2026-02.tsv'"))
+    assert again.exceptAll(applied).count() == 0 and applied.exceptAll(again).count() == 0
+    out = {r["abn"]: (r["company_name"], r["business_status"]) for r in applied.collect()}
+    assert out == {"111": ("ALPHA TWO", "Unknown"), None: ("NULL KEY B", "REGD"), "222": ("GONE LATER", "REGD")}
