@@ -3,13 +3,15 @@
 Verdicts are labels, not truth: a pair's label is the majority of its
 'match' and 'no_match' verdicts ('unsure' ignored, ties unlabelled).  Both
 classifiers train with Spark ML (JVM-side) on features built with DataFrame
-expressions; hold-out rows are never used for training.
+expressions; hold-out rows are never used for training.  Pair matching uses
+a random forest over page and register features; industry uses TF-IDF
+weighted page words with multinomial naive Bayes.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -119,12 +121,15 @@ def match_features(pairs: DataFrame, records: DataFrame, crawl_runs: DataFrame,
         .alias("f_host_words"),
         F.log1p(F.coalesce("host_abns", F.lit(0))).cast("double").alias("f_host_abns"),
         F.col("reg_name").isNotNull().cast("double").alias("f_registered"),
+        F.coalesce(F.when(F.size(reg_core) > 0,
+                          F.size(F.array_intersect(reg_core, title_words)) / F.size(reg_core)), F.lit(0.0))
+        .cast("double").alias("f_title_cover"),
     )
     return features
 
 
 MATCH_FEATURES = ("f_abn_on_page", "f_any_abn", "f_norm_eq", "f_title_jaccard", "f_host_words", "f_host_abns",
-                  "f_registered")
+                  "f_registered", "f_title_cover")
 
 
 def match_classifier(reviews: DataFrame, records: DataFrame, crawl_runs: DataFrame,
@@ -138,7 +143,8 @@ def match_classifier(reviews: DataFrame, records: DataFrame, crawl_runs: DataFra
     train = data.where(F.col("y").isNotNull() & ~holdout)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(MATCH_FEATURES), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="y", maxIter=50, regParam=0.01),
+        # trees capture interactions such as "listing host, but the page prints this ABN"
+        RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=100, maxDepth=5, seed=17),
     ]).fit(train)
     scored = model.transform(data).withColumn("match_probability", vector_to_array("probability")[1])
     held = scored.where(F.col("y").isNotNull() & holdout)
