@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from sitereg.plans import crawl, registry, reviews
+from sitereg.streaming import incremental
 from sitereg.plans.sql import available, expected_sql
 
 TABLES = ("registry_extract", "index_lines", "fetch_log", "match_reviews", "warc_records", "crawl_runs")
@@ -13,7 +14,7 @@ SCALES = ("sf0.001", "sf0.01")
 
 
 def job_for(name):
-    for module in (registry, crawl, reviews):
+    for module in (registry, crawl, reviews, incremental):
         fn = getattr(module, f"{name}_job", None)
         if fn is not None:
             return fn
