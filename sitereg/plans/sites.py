@@ -53,7 +53,7 @@ def qualifying_responses(records: DataFrame, index_lines: DataFrame, match: str
     URL whose host (user info removed, any case) ends with it.
     """
     captures, _ = parse_index(index_lines)
-    archives = indexed_archives(captures, "*" + suffix)
+    archives = indexed_archives(captures, suffix)
     uri = F.col("target_uri")
     if match == "substring":
         cond = uri.isNotNull() & uri.contains(suffix)

@@ -9,7 +9,7 @@ WITH objects AS (
     FROM captures
 ), indexed AS (
     SELECT DISTINCT filename AS archive FROM hosts
-    WHERE filename IS NOT NULL AND (host = 'com.au' OR host LIKE '%.com.au')
+    WHERE filename IS NOT NULL AND host LIKE '%.com.au'
 ), runs AS (
     SELECT crawl_id, archive_prefix FROM crawl_runs
 ), line_counts AS (

@@ -97,8 +97,8 @@ def first_captures(captures: DataFrame, crawl: str, domain: str, n: int) -> Data
     return ordered.limit(n).select("line_id", "url", "filename", "captured_at")
 
 
-def indexed_archives(captures: DataFrame, domain: str = "*.com.au") -> DataFrame:
-    """Distinct archives named by any capture whose URL host matches the domain."""
-    return (matching_captures(captures, None, domain)
+def indexed_archives(captures: DataFrame, suffix: str = ".com.au") -> DataFrame:
+    """Distinct archives named by any capture whose URL host (any case) ends with ``suffix``."""
+    return (captures.where(F.coalesce(url_host("url").endswith(F.lit(suffix.lower())), F.lit(False)))
             .where(F.col("filename").isNotNull())
             .select(F.col("filename").alias("archive")).distinct())
