@@ -9,7 +9,7 @@ from sitereg.functions.columns import abn_without_spaces
 from sitereg.operators.checks import (check_foreign_key, check_max_length, check_not_null,
                                       duplicate_values, summarize)
 from sitereg.plans.mapping import name_mapping
-from sitereg.plans.registry import NEWEST_EXTRACT, clean_registry, duplicate_raw_abns
+from sitereg.plans.registry import clean_registry, duplicate_raw_abns
 from sitereg.plans.sites import load_websites, sites_from_tables, website_table
 from sitereg.session import run_dir
 from sitereg.sinks.tables import write_table
@@ -177,6 +177,3 @@ def check_max_length_job(spark: SparkSession, base: str) -> DataFrame:
 def data_quality_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return quality_summary(Warehouse(spark, base))
 
-
-def newest_raw_rows(extract: DataFrame) -> DataFrame:
-    return extract.where(F.col("source_file") == F.lit(NEWEST_EXTRACT))

@@ -24,7 +24,6 @@ from sitereg.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 NEWEST_EXTRACT = "companies-2026-03.tsv"
-CLEAN_COLUMNS = ("abn", "company_name", "business_status", "entity_type", "postcode", "updated_at")
 # Values written where the register leaves a field empty.
 NAME_DEFAULT = ""
 STATUS_DEFAULT = "Unknown"

@@ -21,9 +21,6 @@ from sitereg.sources.tables import read_table, with_crawl
 
 log = logging.getLogger(__name__)
 
-STAGING_TABLES = ("stg_abr", "stg_websites", "website_abr_mapping")
-
-
 class RefreshFailed(RuntimeError):
     """A refresh stopped before publishing the mapping."""
 

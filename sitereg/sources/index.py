@@ -19,10 +19,6 @@ INDEX_JSON_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in _FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
 )
 
-INDEX_COLUMNS = ("line_id", "crawl", "url", "captured_at", "status", "mime", "digest",
-                 "length", "offset", "filename")
-
-
 def _digits_as(c: str, dtype: str):
     return F.when(F.col(c).rlike(r"^[0-9]+$"), F.col(c).try_cast(dtype))
 

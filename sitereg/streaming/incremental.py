@@ -25,7 +25,6 @@ from sitereg.plans.sites import extract_websites, responses
 from sitereg.session import run_dir
 from sitereg.sources.tables import read_table, with_crawl
 
-LATE_AFTER = "24 hours"
 LATE_SECONDS = 24 * 3600
 
 
