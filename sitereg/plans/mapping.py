@@ -27,11 +27,18 @@ def number_mapping(pairs: DataFrame) -> DataFrame:
     return number_rows(pairs, [F.col("website_id").asc(), F.col("abn").asc_nulls_last()], "mapping_id")
 
 
-def name_mapping(sites: DataFrame, companies: DataFrame) -> DataFrame:
-    """Left join on exact company name; '' matches '' and null matches nothing."""
+def name_mapping(sites: DataFrame, companies: DataFrame, match_blank: bool = True) -> DataFrame:
+    """Left join on exact company name; null matches nothing.
+
+    With ``match_blank`` (the default) a blank title ``''`` matches every
+    company whose name is blank; without it, blank titles stay unmatched.
+    """
     s = sites.select("website_id", F.col("company_name").alias("site_name"))
     c = companies.select("abn", F.col("company_name").alias("reg_name"))
-    pairs = s.join(c, F.col("site_name") == F.col("reg_name"), "left").select(
+    cond = F.col("site_name") == F.col("reg_name")
+    if not match_blank:
+        cond = cond & (F.col("site_name") != F.lit(""))
+    pairs = s.join(c, cond, "left").select(
         "website_id", "abn",
         F.when(F.col("site_name") == F.col("reg_name"), F.lit(MATCH_SCORE))
         .otherwise(F.lit(NO_MATCH_SCORE)).cast("double").alias("confidence_score"))

@@ -1,4 +1,4 @@
-"""Read the project's Parquet tables and attach each archive to its crawl."""
+"""Read Parquet tables by name and attach each archive to its crawl."""
 
 from __future__ import annotations
 

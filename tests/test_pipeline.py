@@ -149,3 +149,12 @@ def test_unique_key_check_finds_repeats(spark):
     mapping = spark.createDataFrame([(1,), (2,)], "mapping_id long")
     got = sorted(tuple(r) for r in unique_key_violations(websites, registry, mapping).collect())
     assert got == [("abr_data", "abn", "1", 2), ("websites", "url", "u2", 2), ("websites", "website_id", "1", 2)]
+
+
+def test_blank_titles_can_be_kept_out_of_the_mapping(spark):
+    # made-up sites and companies for the test
+    site_df = spark.createDataFrame([(1, "u1", "", None), (2, "u2", "ACME", None)], SITES)
+    company_df = spark.createDataFrame([("111", "", "REGD", "APTY"), ("222", "ACME", "REGD", "APTY")], COMPANIES)
+    strict = {(r["website_id"], r["abn"], r["confidence_score"])
+              for r in mapping.name_mapping(site_df, company_df, match_blank=False).collect()}
+    assert strict == {(1, None, 0.8), (2, "222", 1.0)}
