@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sitereg.functions.columns import url_host
 from sitereg.operators.numbering import number_rows
+from sitereg.operators.skew import salted_left_join
 from sitereg.plans.registry import clean_registry_from_tables
 from sitereg.plans.sites import accepted_sites_from_tables, website_table
 from sitereg.session import run_dir
@@ -27,18 +28,19 @@ def number_mapping(pairs: DataFrame) -> DataFrame:
     return number_rows(pairs, [F.col("website_id").asc(), F.col("abn").asc_nulls_last()], "mapping_id")
 
 
-def name_mapping(sites: DataFrame, companies: DataFrame, match_blank: bool = True) -> DataFrame:
+def name_mapping(sites: DataFrame, companies: DataFrame, match_blank: bool = True,
+                 hot_rows: int = 100_000) -> DataFrame:
     """Left join on exact company name; null matches nothing.
 
     With ``match_blank`` (the default) a blank title ``''`` matches every
     company whose name is blank; without it, blank titles stay unmatched.
+    Names held by more than ``hot_rows`` companies are joined in salted
+    buckets, so one generic name cannot pile its matches into one task.
     """
     s = sites.select("website_id", F.col("company_name").alias("site_name"))
     c = companies.select("abn", F.col("company_name").alias("reg_name"))
-    cond = F.col("site_name") == F.col("reg_name")
-    if not match_blank:
-        cond = cond & (F.col("site_name") != F.lit(""))
-    pairs = s.join(c, cond, "left").select(
+    extra = None if match_blank else F.col("site_name") != F.lit("")
+    pairs = salted_left_join(s, c, "site_name", "reg_name", hot_rows=hot_rows, extra_condition=extra).select(
         "website_id", "abn",
         F.when(F.col("site_name") == F.col("reg_name"), F.lit(MATCH_SCORE))
         .otherwise(F.lit(NO_MATCH_SCORE)).cast("double").alias("confidence_score"))

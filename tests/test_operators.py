@@ -88,3 +88,20 @@ def test_connected_components_equal_union_find(spark):
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     expected = union_find([(u, v) for u, v in edges if u != v])
     assert got == expected
+
+
+def test_salted_left_join_equals_the_plain_left_join(spark):
+    from sitereg.operators.skew import salted_left_join
+    rng = random.Random(5)
+    # one hot key holds most of the right side; some left keys have no partner, some are null
+    left = [(i, rng.choice(["hot", "hot", "a", "b", "none", None])) for i in range(200)]
+    right = [(f"r{i}", "hot" if i % 4 else rng.choice(["a", "b", None])) for i in range(300)]
+    ldf = spark.createDataFrame(left, "lid int, lkey string")
+    rdf = spark.createDataFrame(right, "rid string, rkey string")
+    plain = ldf.join(rdf, F.col("lkey") == F.col("rkey"), "left")
+    salted = salted_left_join(ldf, rdf, "lkey", "rkey", hot_rows=10, salts=7)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    strict = salted_left_join(ldf, rdf, "lkey", "rkey", hot_rows=10, salts=7,
+                              extra_condition=F.col("lkey") != F.lit("hot"))
+    expected = ldf.join(rdf, (F.col("lkey") == F.col("rkey")) & (F.col("lkey") != F.lit("hot")), "left")
+    assert strict.exceptAll(expected).count() == 0 and expected.exceptAll(strict).count() == 0

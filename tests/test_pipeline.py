@@ -158,3 +158,13 @@ def test_blank_titles_can_be_kept_out_of_the_mapping(spark):
     strict = {(r["website_id"], r["abn"], r["confidence_score"])
               for r in mapping.name_mapping(site_df, company_df, match_blank=False).collect()}
     assert strict == {(1, None, 0.8), (2, "222", 1.0)}
+
+
+def test_mapping_with_salted_hot_names_equals_the_plain_mapping(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    accepted = sites.accepted_sites_from_tables(spark, base).checkpoint()
+    from sitereg.plans.registry import clean_registry_from_tables
+    companies = clean_registry_from_tables(spark, base).checkpoint()
+    salted = mapping.name_mapping(accepted, companies, hot_rows=1)
+    plain = mapping.name_mapping(accepted, companies, hot_rows=10**12)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
