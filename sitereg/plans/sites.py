@@ -65,15 +65,21 @@ def qualifying_responses(records: DataFrame, index_lines: DataFrame, match: str
     return responses(records).where(cond).join(archives, "archive", "left_semi")
 
 
-def extract_websites(records: DataFrame, index_lines: DataFrame, match: str = "substring") -> DataFrame:
-    """One site row per qualifying response: archive, record_no, url, company_name, industry."""
+def extract_site_pages(records: DataFrame, index_lines: DataFrame, match: str = "substring") -> DataFrame:
+    """Site rows with the record id and extraction problems of each page, from one decoding pass."""
     picked = spread(qualifying_responses(records, index_lines, match).select(
-        "archive", "record_no", "target_uri", "payload"), records)
+        "archive", "record_no", "record_id", "target_uri", "payload"), records)
     return picked.select(
-        "archive", "record_no", F.col("target_uri").alias("url"),
+        "archive", "record_no", "record_id", F.col("target_uri").alias("url"),
         page_fields(F.col("payload")).alias("p"),
-    ).select("archive", "record_no", "url", F.col("p.title").alias("company_name"),
-             F.col("p.industry").alias("industry"))
+    ).select("archive", "record_no", "record_id", "url", F.col("p.title").alias("company_name"),
+             F.col("p.industry").alias("industry"), F.col("p.title_error").alias("title_error"),
+             F.col("p.meta_error").alias("meta_error"))
+
+
+def extract_websites(records: DataFrame, index_lines: DataFrame, match: str = "substring") -> DataFrame:
+    """One site row per qualifying response: archive, record_no, url, company_name, industry."""
+    return extract_site_pages(records, index_lines, match).select(*SITE_COLUMNS)
 
 
 def page_title_industry(records: DataFrame) -> DataFrame:
@@ -157,10 +163,10 @@ def extract_websites_job(spark: SparkSession, base: str) -> DataFrame:
     returns the snapshot as written.
     """
     out = run_dir(spark, "extract-websites")
-    records = read_table(spark, base, "warc_records")
-    sites = write_table(extract_websites(records, read_table(spark, base, "index_lines")), out, "sites")
-    qualifying = records.join(sites.select("archive", "record_no"), ["archive", "record_no"], "left_semi")
-    write_table(extraction_errors(page_title_industry(qualifying)), out, "extraction_errors")
+    pages = extract_site_pages(read_table(spark, base, "warc_records"),
+                               read_table(spark, base, "index_lines")).checkpoint(eager=True)
+    write_table(extraction_errors(pages), out, "extraction_errors")
+    sites = write_table(pages.select(*SITE_COLUMNS), out, "sites")
     log.info("extracted %d site rows into %s", sites.count(), out)
     return sites
 
