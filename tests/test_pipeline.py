@@ -168,3 +168,26 @@ def test_mapping_with_salted_hot_names_equals_the_plain_mapping(spark, data_dir)
     salted = mapping.name_mapping(accepted, companies, hot_rows=1)
     plain = mapping.name_mapping(accepted, companies, hot_rows=10**12)
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_crawl_merge_keeps_ids_and_numbers_new_urls_after_the_maximum(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.01")
+    runs = read_table(spark, base, "crawl_runs")
+    extracted = sites.sites_from_tables(spark, base).checkpoint()
+    old, _ = sites.load_websites(warehouse.sites_of_crawls(extracted, runs, ["CRAWL-2026-02", "CRAWL-2026-06"]))
+    new, _ = sites.load_websites(warehouse.sites_of_crawls(extracted, runs, ["CRAWL-2026-10"]))
+    old_rows = {r["url"]: r for r in old.collect()}
+    new_rows = {r["url"]: r for r in new.collect()}
+    merged = {r["url"]: r for r in warehouse.merge_new_crawl(spark, base, str(tmp_path / "table"),
+                                                             ["CRAWL-2026-02", "CRAWL-2026-06"],
+                                                             "CRAWL-2026-10").collect()}
+    assert merged.keys() == old_rows.keys() | new_rows.keys()
+    top = max(r["website_id"] for r in old_rows.values())
+    fresh = sorted(u for u in new_rows if u not in old_rows)
+    for i, url in enumerate(fresh, start=1):
+        assert merged[url]["website_id"] == top + i
+    for url, row in old_rows.items():
+        assert merged[url]["website_id"] == row["website_id"]
+        source = new_rows.get(url, row)
+        assert (merged[url]["company_name"], merged[url]["industry"]) == (source["company_name"], source["industry"])
+    assert len({r["website_id"] for r in merged.values()}) == len(merged)
