@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.driver.memory": "8g",
+    # pages reach ~150 KB each: cap Arrow batches sent to Python UDFs at 1,000 rows
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
