@@ -47,7 +47,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # both edge sets are distinct, so they are equal when no edge lacks a partner in the other
+        changed = (nxt.withColumn("_in_next", F.lit(True))
+                   .join(current.withColumn("_in_current", F.lit(True)), ["u", "v"], "full_outer")
+                   .where(F.col("_in_next").isNull() | F.col("_in_current").isNull())
+                   .limit(1).count())
         current = nxt
         if changed == 0:
             break
