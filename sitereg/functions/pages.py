@@ -6,6 +6,8 @@ every page is decoded and parsed once.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ PAGE_FIELDS_TYPE = T.StructType([
     T.StructField("industry", T.StringType()),
     T.StructField("title_error", T.StringType()),
     T.StructField("meta_error", T.BooleanType()),
-    T.StructField("body_text", T.StringType()),
+    T.StructField("mentions", T.ArrayType(T.StringType())),
 ])
 
 
@@ -39,7 +41,8 @@ def _http_parts_batch(payloads: pd.Series) -> pd.DataFrame:
     return frame
 
 
-def _page_fields_batch(payloads: pd.Series, keep_text: bool, meta_name: str) -> pd.DataFrame:
+def _page_fields_batch(payloads: pd.Series, find: str | None, meta_name: str) -> pd.DataFrame:
+    pattern = re.compile(find) if find else None
     out = []
     for payload in payloads:
         parts = _http.decode_http(payload)
@@ -48,8 +51,9 @@ def _page_fields_batch(payloads: pd.Series, keep_text: bool, meta_name: str) ->
             continue
         text = parts.body.decode("utf-8", errors="ignore")
         fields = _html.title_and_industry(text, meta_name)
+        found = [m.group(1) for m in pattern.finditer(text)] if pattern else None
         out.append((parts.http_status, fields.title, fields.industry, fields.title_error,
-                    fields.meta_error, text if keep_text else None))
+                    fields.meta_error, found))
     frame = pd.DataFrame(out, columns=[f.name for f in PAGE_FIELDS_TYPE.fields])
     frame["http_status"] = frame["http_status"].astype("Int32")
     frame["meta_error"] = frame["meta_error"].astype("boolean")
@@ -66,17 +70,18 @@ def http_parts(payload: Column) -> Column:
     return _http_parts_udf(payload)
 
 
-def page_fields(payload: Column, keep_text: bool = False,
+def page_fields(payload: Column, find: str | None = None,
                 meta_name: str = _html.INDUSTRY_META_NAME) -> Column:
-    """struct(http_status, title, industry, title_error, meta_error, body_text) of a response block.
+    """struct(http_status, title, industry, title_error, meta_error, mentions) of a response block.
 
-    ``body_text`` (the decoded page) is filled only when ``keep_text`` is set,
-    so jobs that need just the title do not ship page text back to the JVM.
+    With ``find`` (a regular expression with one group), ``mentions`` lists
+    group 1 of every match in the decoded page text (entities not decoded),
+    so only the matches, never the page text, travel back to the JVM.
     """
 
     @F.pandas_udf(PAGE_FIELDS_TYPE)
     def _udf(payloads: pd.Series) -> pd.DataFrame:
-        return _page_fields_batch(payloads, keep_text, meta_name)
+        return _page_fields_batch(payloads, find, meta_name)
 
     return _udf(payload)
 

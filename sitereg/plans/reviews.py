@@ -92,9 +92,9 @@ def match_features(pairs: DataFrame, records: DataFrame, crawl_runs: DataFrame,
     latest = latest_capture(records, crawl_runs).select("url", "record_id")
     page = (pairs.select("url").distinct().join(latest, "url")
             .join(records.select("record_id", "payload"), "record_id")
-            .select("url", page_fields(F.col("payload"), keep_text=True).alias("p"))
+            .select("url", page_fields(F.col("payload"), find=ABN_MENTION).alias("p"))
             .select("url", F.col("p.title").alias("title"),
-                    F.transform(F.regexp_extract_all(F.col("p.body_text"), F.lit(ABN_MENTION), 1),
+                    F.transform(F.coalesce(F.col("p.mentions"), F.array().cast("array<string>")),
                                 lambda m: F.replace(m, F.lit(" "), F.lit(""))).alias("page_abns")))
     newest = extract.where(F.col("source_file") == F.lit(NEWEST_EXTRACT)) \
         .withColumn("abn", abn_digits("abn")).where(F.col("abn").isNotNull())
