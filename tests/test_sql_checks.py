@@ -10,7 +10,8 @@ from sitereg.streaming import incremental
 from sitereg.plans.sql import available, expected_sql
 
 TABLES = ("registry_extract", "index_lines", "fetch_log", "match_reviews", "warc_records", "crawl_runs")
-SCALES = ("sf0.001", "sf0.01")
+# "odd" is a small copy of the tables with nulls, repeated rows and repeated keys
+SCALES = ("sf0.001", "sf0.01", "odd")
 
 
 def job_for(name):
@@ -29,6 +30,8 @@ def sortable(row):
 @pytest.mark.parametrize("name", available())
 def test_query_matches_its_sql(spark, data_dir, scale, name):
     base = os.path.join(data_dir, scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {scale} tables")
     got = sorted((tuple(r) for r in job_for(name)(spark, base).collect()), key=sortable)
     con = duckdb.connect()
     for table in TABLES:
