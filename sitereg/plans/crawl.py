@@ -227,55 +227,68 @@ def index_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def index_lookup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Archives of crawl CRAWL-2026-10 holding *.com.au captures, with download URL and file name."""
     return lookup_archives(_captures(spark, base), LOOKUP_CRAWL, LOOKUP_DOMAIN, DATA_BASE_URL)
 
 
 def index_first_captures_job(spark: SparkSession, base: str) -> DataFrame:
+    """The first 50 matching captures of crawl CRAWL-2026-10: the capped index query."""
     return first_captures(_captures(spark, base), LOOKUP_CRAWL, LOOKUP_DOMAIN, INDEX_LIMIT)
 
 
 def archive_fetch_status_job(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each archive's deciding download attempt worked, repeated deliveries counted once."""
     return fetch_status(read_table(spark, base, "fetch_log"))
 
 
 def fetch_retry_plan_job(spark: SparkSession, base: str) -> DataFrame:
+    """Indexed archives still to fetch after a stop: never tried, or failed with attempts left."""
     return retry_plan(_captures(spark, base), fetch_status(read_table(spark, base, "fetch_log")))
 
 
 def index_archive_gaps_job(spark: SparkSession, base: str) -> DataFrame:
+    """Archives the index names but no record comes from, with captures and download outcome."""
     return archive_gaps(_captures(spark, base), read_table(spark, base, "warc_records"),
                         fetch_status(read_table(spark, base, "fetch_log")), read_table(spark, base, "crawl_runs"))
 
 
 def approx_distinct_hosts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct hosts (and .com.au hosts) captured per crawl."""
     return approx_distinct_hosts(read_table(spark, base, "warc_records"), read_table(spark, base, "crawl_runs"))
 
 
 def payload_size_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate p50/p90/p99 and the maximum response size per crawl."""
     return payload_size_quantiles(read_table(spark, base, "warc_records"), read_table(spark, base, "crawl_runs"))
 
 
 def latest_capture_per_url_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each URL's newest capture across all crawls, with its capture count."""
     return latest_capture(read_table(spark, base, "warc_records"), read_table(spark, base, "crawl_runs"))
 
 
 def title_changes_between_crawls_job(spark: SparkSession, base: str) -> DataFrame:
+    """URLs whose page title changed between consecutive crawls."""
     return title_changes(read_table(spark, base, "warc_records"), read_table(spark, base, "crawl_runs"))
 
 
 def frequent_titles_job(spark: SparkSession, base: str) -> DataFrame:
+    """Titles used by at least 0.5% of the extracted sites: generic titles that break name matching."""
     return frequent_titles(sites_from_tables(spark, base))
 
 
 def industry_site_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded sites per declared industry ('Unknown' when none)."""
     return industry_counts(accepted_sites_from_tables(spark, base))
 
 
 def archive_yield_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per archive: records, responses and how many became usable site rows."""
     return archive_yield(read_table(spark, base, "warc_records"), read_table(spark, base, "index_lines"))
 
 
 def crawl_coverage_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawl: index lines, archives named, fetched and read, responses and distinct sites."""
     return crawl_coverage(read_table(spark, base, "crawl_runs"), read_table(spark, base, "index_lines"),
                           read_table(spark, base, "fetch_log"), read_table(spark, base, "warc_records"),
                           qualifying_responses(read_table(spark, base, "warc_records"),

@@ -153,36 +153,44 @@ def profile_from_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def site_company_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each matched site with the registered company's details."""
     return profile_from_tables(spark, base)
 
 
 def ambiguous_site_matches_job(spark: SparkSession, base: str) -> DataFrame:
+    """Sites the name mapping links to more than one company."""
     sites, _, mapping = mapping_inputs(spark, base)
     return ambiguous_matches(mapping, sites)
 
 
 def unmatched_sites_job(spark: SparkSession, base: str) -> DataFrame:
+    """Sites the name mapping could not link to any company."""
     sites, _, mapping = mapping_inputs(spark, base)
     return unmatched(mapping, sites)
 
 
 def match_score_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Mapping rows, sites and companies per confidence score, with rows from blank names."""
     sites, _, mapping = mapping_inputs(spark, base)
     return score_counts(mapping, sites)
 
 
 def active_company_sites_job(spark: SparkSession, base: str) -> DataFrame:
+    """Linked sites and companies per company status and type."""
     return active_company_sites(profile_from_tables(spark, base))
 
 
 def deregistered_company_sites_job(spark: SparkSession, base: str) -> DataFrame:
+    """Sites linked to companies that are no longer registered."""
     return deregistered_company_sites(profile_from_tables(spark, base))
 
 
 def host_company_links_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per host: linked pages, companies and the company most of its pages point to."""
     return host_company_links(profile_from_tables(spark, base))
 
 
 def sampled_match_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """A repeatable random sample of 20 mapping rows per score, for manual review."""
     sites, _, mapping = mapping_inputs(spark, base)
     return sampled_audit(mapping, sites)

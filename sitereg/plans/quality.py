@@ -151,6 +151,7 @@ def unique_abn_test_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_not_null_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows breaking the not-null rules of the websites, registry and mapping tables."""
     w = Warehouse(spark, base)
     return not_null_violations(website_table(w.websites), w.registry, w.mapping)
 
@@ -162,18 +163,22 @@ def check_unique_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_unique_pair_job(spark: SparkSession, base: str) -> DataFrame:
+    """(website_id, abn) pairs occurring more than once in the mapping."""
     return unique_pair_violations(Warehouse(spark, base).mapping)
 
 
 def check_foreign_keys_job(spark: SparkSession, base: str) -> DataFrame:
+    """Mapping and review rows pointing at sites, companies or pages that do not exist."""
     return all_checks(Warehouse(spark, base))["check_foreign_keys"]
 
 
 def check_max_length_job(spark: SparkSession, base: str) -> DataFrame:
+    """Text values longer than the warehouse column limits."""
     w = Warehouse(spark, base)
     return max_length_violations(w.sites, w.registry)
 
 
 def data_quality_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """One row per data check with its failure count and warn/error flags."""
     return quality_summary(Warehouse(spark, base))
 

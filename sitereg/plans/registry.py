@@ -273,22 +273,27 @@ def abn_validation_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_raw_abns_job(spark: SparkSession, base: str) -> DataFrame:
+    """ABNs on more than one row of an extract, before cleaning."""
     return duplicate_raw_abns(_extract(spark, base))
 
 
 def company_name_collisions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Names held by two or more ABNs in the clean registry."""
     return company_name_collisions(clean_registry_from_tables(spark, base))
 
 
 def registry_status_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Register rows and distinct ABNs per extract, status and company type."""
     return status_summary(_extract(spark, base))
 
 
 def registry_change_capture_job(spark: SparkSession, base: str) -> DataFrame:
+    """Companies added, removed or changed between the February and March extracts."""
     return change_capture(_extract(spark, base), "companies-2026-02.tsv", "companies-2026-03.tsv")
 
 
 def former_names_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's current and former names from the newest extract."""
     return former_names(_extract(spark, base))
 
 
@@ -298,6 +303,7 @@ def registry_monthly_upsert_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def registry_name_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Validity intervals of each company's name and status across the extracts."""
     return name_history(_extract(spark, base))
 
 

@@ -191,21 +191,25 @@ def industry_classifier(sites: DataFrame, records: DataFrame) -> tuple[DataFrame
 
 
 def reviewer_agreement_job(spark: SparkSession, base: str) -> DataFrame:
+    """How often each reviewer agrees with the other reviews of the same pairs."""
     return reviewer_agreement(read_table(spark, base, "match_reviews"))
 
 
 def mapping_review_confusion_job(spark: SparkSession, base: str) -> DataFrame:
+    """How often reviewers confirm or refute the name mapping's links."""
     sites, _, mapping = mapping_inputs(spark, base)
     return review_confusion(read_table(spark, base, "match_reviews"), mapping, sites)
 
 
 def match_classifier_job(spark: SparkSession, base: str) -> DataFrame:
+    """A learned match probability for every reviewed site and company pair."""
     scores, _ = match_classifier(read_table(spark, base, "match_reviews"), read_table(spark, base, "warc_records"),
                                  read_table(spark, base, "crawl_runs"), read_table(spark, base, "registry_extract"))
     return scores
 
 
 def industry_classifier_job(spark: SparkSession, base: str) -> DataFrame:
+    """A predicted industry, with its probability, for sites that declare none."""
     predictions, _ = industry_classifier(accepted_sites_from_tables(spark, base),
                                          read_table(spark, base, "warc_records"))
     return predictions

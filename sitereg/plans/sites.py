@@ -189,12 +189,15 @@ def load_websites_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_title_industry_job(spark: SparkSession, base: str) -> DataFrame:
+    """Title, industry and extraction problems of every response record."""
     return page_title_industry(read_table(spark, base, "warc_records"))
 
 
 def http_body_decode_job(spark: SparkSession, base: str) -> DataFrame:
+    """Status, content type, charset and decoded body of every response record."""
     return http_body_decode(read_table(spark, base, "warc_records"))
 
 
 def extraction_error_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Pages whose markup or encoding defeated extraction, one row per problem."""
     return extraction_errors(page_title_industry(read_table(spark, base, "warc_records")))

@@ -205,10 +205,12 @@ def read_resumed(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def parquet_snapshot_overwrite_job(spark: SparkSession, base: str) -> DataFrame:
+    """The clean registry written to a fresh snapshot folder and read back."""
     return snapshot_registry(spark, base, f"{run_dir(spark, 'registry-snapshot')}/abr_data")
 
 
 def materialize_models_job(spark: SparkSession, base: str) -> DataFrame:
+    """Staging copies and the mapping stored as catalog tables; their row counts."""
     sites = extract_websites(read_table(spark, base, "warc_records"), read_table(spark, base, "index_lines"))
     websites, _ = load_websites(sites)
     registry = clean_registry(read_table(spark, base, "registry_extract"))
@@ -218,22 +220,26 @@ def materialize_models_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_new_crawl_sites_job(spark: SparkSession, base: str) -> DataFrame:
+    """Sites of CRAWL-2026-10 upserted by URL into a websites table of the earlier crawls."""
     return merge_new_crawl(spark, base, run_dir(spark, "websites-merge"),
                            ["CRAWL-2026-02", "CRAWL-2026-06"], "CRAWL-2026-10")
 
 
 def refresh_all_job(spark: SparkSession, base: str) -> DataFrame:
+    """The full refresh; returns the mapping it published."""
     result = refresh(spark, base, run_dir(spark, "refresh"))
     return spark.read.parquet(result.mapping_path)
 
 
 def row_count_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts of every output of a full refresh, as written."""
     result = refresh(spark, base, run_dir(spark, "refresh"))
     names = ("sites_extracted", "websites", "website_rejects", "registry_raw", "abr_data", "website_abr_mapping")
     return spark.createDataFrame([(n, result.row_counts[n]) for n in names], "dataset string, n_rows bigint")
 
 
 def resume_extraction_job(spark: SparkSession, base: str) -> DataFrame:
+    """Site extraction stopped after one batch and resumed; equals one full run."""
     state = run_dir(spark, "resume")
     resumable_extract(spark, base, state, archives_per_batch=2, stop_after=1)
     return resumable_extract(spark, base, state, archives_per_batch=2)

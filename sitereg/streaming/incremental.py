@@ -205,23 +205,28 @@ def _path(base: str, name: str) -> str:
 
 
 def streaming_site_extraction_job(spark: SparkSession, base: str) -> DataFrame:
+    """Sites extracted as a stream of archive records, exactly once."""
     return stream_site_extraction(spark, _path(base, "warc_records"), read_table(spark, base, "index_lines"),
                                   run_dir(spark, "stream-sites"))
 
 
 def fetch_failure_windows_job(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly fetch attempts, failures, archives and bytes from the streamed fetch log."""
     return stream_fetch_windows(spark, _path(base, "fetch_log"), run_dir(spark, "stream-fetch"))
 
 
 def streaming_capture_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Captures and distinct URLs per crawl, day and host from streamed records."""
     return stream_capture_counts(spark, _path(base, "warc_records"), read_table(spark, base, "crawl_runs"),
                                  run_dir(spark, "stream-captures"))
 
 
 def first_seen_sites_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each URL once, at its first capture, from streamed records."""
     return stream_first_seen(spark, _path(base, "warc_records"), read_table(spark, base, "crawl_runs"),
                              run_dir(spark, "stream-first-seen"))
 
 
 def streaming_registry_upsert_job(spark: SparkSession, base: str) -> DataFrame:
+    """The registry after streaming every extract in, file by file."""
     return stream_registry_upsert(spark, _path(base, "registry_extract"), run_dir(spark, "stream-registry"))
