@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,30 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def slabs(texts: pa.Array, most: int = 8 << 20) -> Iterator[list[str]]:
+    """Whole texts as strings (null: empty), in lists of about ``most`` bytes; a longer text is alone."""
+    held, size = [], 0
+    for text in texts:
+        value = text.as_py() or b""
+        if held and size + len(value) > most:
+            yield held
+            held, size = [], 0
+        held.append(value.decode("utf-8", "replace"))
+        size += len(value)
+    if held:
+        yield held
+
+
+def distinct_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Split texts at each space: the distinct words, each word's place among them, and where each text's words begin."""
+    split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    coded = split.flatten().dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), split.offsets.to_numpy()
+
+
+def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``flat`` one after another, and where each begins in the result (with the end)."""
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    return flat[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends

@@ -10,36 +10,40 @@ in the text, also for very long runs without spaces.
 
 Pieces hold the space mark only as a leading run, so a text falls apart into
 segments (a run of spaces and what follows) that encode independently.  Each
-Python worker remembers the segments it has met.
+distinct word of a batch is encoded once, and remembered for the next ones.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitereg.llm.common import per_text
+from sitereg.llm.common import distinct_words, gather, per_text, slabs
 from sitereg.sources.tables import read_table
 
 SPACE = "▁"
-#: Segments remembered by a worker, about 250 bytes each; when full, the memory starts anew.
-REMEMBERED = 400_000
+#: Words whose ids, and pairs of pieces whose test, a worker remembers; when full, the memory starts anew.
+REMEMBERED = 250_000
 
 
 class PieceTable:
     """The plain data of a BPE model with byte fallback, small enough to travel with a task."""
 
     def __init__(self, model_file: str):
+        self.name = model_file
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         self.end_id = model.eos_id()
+        self.size = len(ids)
         self.byte_ids = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         self.scores = {model.id_to_piece(i): (model.get_score(i), i) for i in ids
                        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
@@ -48,6 +52,12 @@ class PieceTable:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.scores):
             raise ValueError("the model has pieces that span words")
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, PieceTable) and (self.name, self.scores) == (other.name, other.scores)
+
+    def __hash__(self) -> int:
+        return hash((self.name, self.size))
+
 
 class PieceEncoder:
     """Encodes texts to piece ids, and ids back to text."""
@@ -66,8 +76,13 @@ class PieceEncoder:
         self.firsts: dict[int, list[tuple[str, float]] | None] = {}
         self.lasts: dict[int, list[tuple[str, float]] | None] = {}
         self.known: dict[str, tuple[int, ...]] = {}
-        self.bytes = {i: piece.replace(SPACE, " ").encode() for i, piece in self.pieces.items()}
-        self.bytes |= {i: bytes([value]) for value, i in table.byte_ids.items()}
+        letters = {i: piece.replace(SPACE, " ").encode() for i, piece in self.pieces.items()}
+        letters |= {i: bytes([value]) for value, i in table.byte_ids.items()}
+        every = [letters.get(i, b"") for i in range(table.size)]
+        self.letters = np.frombuffer(b"".join(every), np.uint8)
+        self.letters_size = np.fromiter(map(len, every), np.int64, table.size)
+        self.letters_at = np.cumsum(self.letters_size) - self.letters_size
+        self.spaced = np.array([i in self.pieces and self.pieces[i].startswith(SPACE) for i in range(table.size)])
 
     def edge(self, piece: int, side: int) -> list[tuple[str, float]] | None:
         """How a piece's first (side 0) or last (side -1) part grows while its characters are merged.
@@ -128,7 +143,7 @@ class PieceEncoder:
             pair = (before << 32) + piece
             valid = follows.get(pair)
             if valid is None:
-                if len(follows) > 2 * REMEMBERED:
+                if len(follows) > REMEMBERED:
                     follows.clear()
                 valid = follows[pair] = self.can_follow(before, piece)
             if valid:
@@ -143,38 +158,41 @@ class PieceEncoder:
             at -= length[at]
         return tuple(reversed(ids))
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text with its end id."""
-        if not text:
-            return [self.table.end_id]
-        known, parts = self.known, self.segments((SPACE + text).replace(" ", SPACE))
-        for segment in parts:
-            if segment not in known:
-                if len(known) >= REMEMBERED:
-                    found = {s: known[s] for s in parts if s in known}
-                    known.clear()
-                    known.update(found)
-                known[segment] = self.encode_segment(segment)
-        ids = list(chain.from_iterable(map(known.__getitem__, parts)))
-        ids.append(self.table.end_id)
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids: control ids are silent, and the space added before the first word is removed."""
-        table = self.bytes
-        text = b"".join([table[i] for i in ids if i in table]).decode("utf-8", "replace")
-        first = next((i for i in ids if i in table), None)
-        return text[1:] if first in self.pieces and text.startswith(" ") else text
-
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts, each with its end id, one after another, and where each text's ids begin (with the end)."""
+        end = np.array([self.table.end_id], np.int32)
+        distinct, codes, bounds = distinct_words(texts)
+        known = self.known
+        found = [known[word] if word in known else self.encode_segment(SPACE + word) for word in distinct]
+        if len(known) > REMEMBERED:
+            known.clear()
+        known.update(zip(distinct, found))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        flat, ends = gather(np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), (np.cumsum(sizes) - sizes)[codes], sizes[codes])
+        # spaces beside other spaces are encoded together with them
+        runs = np.add.reduceat(np.array([not word or word[-1] == SPACE for word in distinct])[codes], bounds[:-1]) > 0
+        parts = []
+        for text, a, b, several in zip(texts, ends[bounds], ends[bounds[1:]], runs):
+            if several:
+                segments = self.segments((SPACE + text).replace(" ", SPACE)) if text else []
+                parts.append(np.array([i for s in segments for i in self.encode_segment(s)], np.int32))
+            else:
+                parts.append(flat[a:b])
+            parts.append(end)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        return np.concatenate(parts), np.concatenate(([0], np.cumsum(sizes)[1::2]))
 
-_encoders: dict[str, PieceEncoder] = {}
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids: control ids are silent, and the space added before the first word is removed."""
+        text = gather(self.letters, self.letters_at[ids], self.letters_size[ids])[0].tobytes().decode("utf-8", "replace")
+        shown = ids[self.letters_size[ids] > 0]
+        return text[1:] if len(shown) and self.spaced[shown[0]] else text
 
 
-def _encoder(key: str, table: PieceTable) -> PieceEncoder:
-    """The worker's encoder, kept from task to task."""
-    if key not in _encoders:
-        _encoders[key] = PieceEncoder(table)
-    return _encoders[key]
+@lru_cache(maxsize=2)
+def _encoder(table: PieceTable) -> PieceEncoder:
+    """The worker's encoder, kept while its tables are in use."""
+    return PieceEncoder(table)
 
 
 def encode_texts(text: str | Column, model_file: str) -> Column:
@@ -186,9 +204,9 @@ def encode_texts(text: str | Column, model_file: str) -> Column:
     table = PieceTable(model_file)
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model_file, table)
-        return pa.array([encoder.encode((t or b"").decode("utf-8", "replace")) for t in texts.to_pylist()],
-                        pa.list_(pa.int32()))
+        encoder = _encoder(table)
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32()))] + [
+            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)) for ids, bounds in map(encoder.encode, slabs(texts))])
 
     return per_text(encode, "array<int>", text)
 
@@ -198,8 +216,8 @@ def decode_ids(ids: str | Column, model_file: str) -> Column:
     table = PieceTable(model_file)
 
     def decode(lists: pa.Array) -> pa.Array:
-        encoder = _encoder(model_file, table)
-        return pa.array([None if x is None else encoder.decode(x) for x in lists.to_pylist()], pa.string())
+        encoder = _encoder(table)
+        return pa.array([encoder.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.string())
 
     decode.__annotations__ = {"lists": pa.Array, "return": pa.Array}
     return F.arrow_udf(decode, "string").asNondeterministic()(F.col(ids) if isinstance(ids, str) else ids)

@@ -23,7 +23,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from sitereg.llm.ans import Coder, frequency_table
-from sitereg.llm.common import per_text, saved
+from sitereg.llm.common import distinct_words, gather, per_text, saved, slabs
 from sitereg.session import run_dir
 from sitereg.sources.tables import read_table
 
@@ -73,20 +72,16 @@ class TextEncoder:
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """The ids of each text, with ``end_id`` after it."""
-        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
-        coded = split.flatten().dictionary_encode()
-        codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        distinct, codes, bounds = distinct_words(texts)
         odd = np.array([not w or w[0].isspace() or w[-1].isspace() for w in distinct], bool)
         ids, found = self.words([w for w, skip in zip(distinct, odd) if not skip])
         sizes = np.zeros(len(distinct), np.int64)
         sizes[~odd] = found
         starts, sizes = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
         sizes[bounds[:-1]] = 0  # the first word follows no space
-        ends = np.cumsum(sizes)
-        flat = ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        ends = np.concatenate(([0], ends))[bounds]
-        plain = np.add.reduceat(odd[codes], bounds[:-1]) == 0 if texts else []
+        flat, ends = gather(ids, starts, sizes)
+        ends = ends[bounds]
+        plain = np.add.reduceat(odd[codes], bounds[:-1]) == 0
         end = np.array([end_id], np.uint32)
         firsts = self.whole([distinct[codes[b]] if p else t for t, b, p in zip(texts, bounds, plain)])
         return [np.concatenate((np.array(first, np.uint32), flat[a:b] if p else flat[:0], end))
@@ -100,8 +95,9 @@ def encode_texts(text: str | Column, tokenizer_file: str, end_id: int) -> Column
 
     def encode(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        whole = [(t or b"").decode("utf-8", "replace") for t in texts.to_pylist()]
-        return pa.array([ids.astype("<u4").tobytes() for ids in _encoder(definition).encode(whole, end_id)], pa.binary())
+        encoder = _encoder(definition)
+        return pa.array([ids.astype("<u4").tobytes() for slab in slabs(texts) for ids in encoder.encode(slab, end_id)],
+                        pa.binary())
 
     return per_text(encode, "binary", text)
 
