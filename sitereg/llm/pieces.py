@@ -223,10 +223,23 @@ def decode_ids(ids: str | Column, model_file: str) -> Column:
     return F.arrow_udf(decode, "string").asNondeterministic()(F.col(ids) if isinstance(ids, str) else ids)
 
 
+def round_trip(text: str | Column, model_file: str) -> Column:
+    """``struct(ids, decoded)``: as ``encode_texts`` and ``decode_ids``, in one pass through one Python worker."""
+    table = PieceTable(model_file)
+
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, lists, decoded = _encoder(table), [pa.array([], pa.list_(pa.int32()))], []
+        for ids, bounds in map(encoder.encode, slabs(texts)):
+            lists.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))
+            decoded += [encoder.decode(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+        return pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return per_text(both, "struct<ids: array<int>, decoded: string>", text)
+
+
 def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs(doc_id, text)`` as (doc_id, ids, decoded), one row per row of ``docs``."""
-    encoded = docs.select("doc_id", encode_texts("text", model_file).alias("ids"))
-    return encoded.select("doc_id", "ids", decode_ids("ids", model_file).alias("decoded"))
+    return docs.select("doc_id", round_trip("text", model_file).alias("_r")).select("doc_id", "_r.ids", "_r.decoded")
 
 
 def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
