@@ -59,9 +59,9 @@ def slabs(texts: pa.Array, most: int = 8 << 20) -> Iterator[list[str]]:
         yield held
 
 
-def distinct_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+def distinct_words(texts: list[str] | list[bytes]) -> tuple[list, np.ndarray, np.ndarray]:
     """Split texts at each space: the distinct words, each word's place among them, and where each text's words begin."""
-    split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    split = pc.split_pattern(pa.array(texts, pa.large_binary() if isinstance(texts[0], bytes) else pa.large_string()), " ")
     coded = split.flatten().dictionary_encode()
     return coded.dictionary.to_pylist(), coded.indices.to_numpy(), split.offsets.to_numpy()
 

@@ -126,7 +126,7 @@ def _same_words(a: str, b: str) -> Column:
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(documents, hits)``: every row of ``docs(doc_id, text)`` with a number ``row`` and its count of words,
+    """``(documents, hits)``: every row of ``docs(doc_id, text)`` with a number ``row``, its text's MD5 digest and count of words,
     and the stretches of words, ``start`` to before ``end``, that row ``row`` shares with item ``item_id``.
 
     A text without words, and an item without words, has no hits.  Items with
@@ -141,15 +141,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, Da
     table = np.zeros(1 << TABLE_BITS - 6, np.int64)
     for row in words:  # at most as many rows as the table has words
         table[row.word] = row.bits
-    scanned = saved(docs.select("doc_id", _marked("text", spans, table.view(np.uint64)).alias("_m"))
-                    .select(F.monotonically_increasing_id().alias("row"), "doc_id", "_m.n_words", "_m.marks"), "document-marks")
+    scanned = saved(docs.select("doc_id", F.md5("text").alias("digest"), _marked("text", spans, table.view(np.uint64)).alias("_m"))
+                    .select(F.monotonically_increasing_id().alias("row"), "doc_id", "digest", "_m.n_words", "_m.marks"), "document-marks")
     found = scanned.select("row", F.explode("marks").alias("_d")).select("row", "_d.*").alias("d") \
         .join(items.alias("i"), ["print", "size"]) \
         .select("row", "item_id", "size", F.col("d.at").alias("at"), _same_words("d.before", "i.before").alias("left"),
                 _same_words("d.after", "i.after").alias("right"))
     hits = found.where(F.col("left") + F.col("right") >= F.col("size")) \
         .select("row", "item_id", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))
-    return scanned.select("row", "doc_id", "n_words"), hits
+    return scanned.drop("marks"), hits
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -167,10 +167,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("row", covered.n.alias("n_hit"), F.array_sort(F.col("items").cast("array<string>")).alias("items"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return rows.join(per_row, "row", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        "doc_id", "digest", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose texts are contaminated."""
+    spoiled = contamination(docs, benchmark).where("contaminated").select(F.col("digest").alias("_digest")).distinct()
+    rows = docs.select(F.struct("*").alias("_row"), F.md5("text").alias("_digest"))
+    return rows.join(spoiled, "_digest", "left_anti").select("_row.*")
+
+
 def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark passages, from how many items, and whether that spoils it for training."""
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

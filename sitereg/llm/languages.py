@@ -140,6 +140,12 @@ def learned_from(docs: DataFrame) -> LanguageFilters:
     return learn_languages(docs.where(fold("doc_id", 4) != 2))
 
 
+def in_known_language(docs: DataFrame, filters: LanguageFilters, least: float = 0.1) -> DataFrame:
+    """``docs`` without texts that have no letters, or of whose n-grams no language knows a share of ``least``."""
+    rows = docs.select(F.struct("*").alias("_row"), predict_language("text", filters).alias("_found"))
+    return rows.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least)).select("_row.*")
+
+
 def document_languages_job(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, predicted from its text alone."""
     docs = read_table(spark, folder, "documents")

@@ -169,6 +169,17 @@ def fingerprint_links(prints: DataFrame, radius: int = 4) -> DataFrame:
     return placed.mapInArrow(compare, "u long, v long")
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's doc_id, fingerprint and text digest; and each fingerprint's ``component``, a fingerprint too."""
+    marked = saved(docs.select("doc_id", fingerprints("text", shingle).alias("fingerprint"), F.md5("text").alias("digest")),
+                   "fingerprints")
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(fingerprint_links(prints.select("fingerprint"), radius)) \
+        .select(F.col("node").alias("fingerprint"), "component")
+    return marked, saved(prints.join(roots, "fingerprint", "left")
+                         .withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-groups")
+
+
 def near_copy_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -177,17 +188,24 @@ def near_copy_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> Data
     rows without a doc_id take part in links, but don't name a group (a group
     of such rows alone has a null component_id).
     """
-    marked = saved(docs.select("doc_id", fingerprints("text", shingle).alias("fingerprint")), "fingerprints")
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(prints.select("fingerprint"), radius)) \
-        .select(F.col("node").alias("fingerprint"), "component")
-    rooted = saved(prints.join(roots, "fingerprint", "left")
-                   .withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-groups")
-    first = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(first, "component").select("fingerprint", "component_id")
+    marked, prints = _grouped(docs, shingle, radius)
+    first = prints.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = prints.join(first, "component").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_copies(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """``docs`` with one row of each group of near copies: that of the smallest doc_id, null counting as the largest."""
+    marked, prints = _grouped(docs, shingle, radius)
+    # fingerprints first, so that a very large group of copies is small before it meets others
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.coalesce("digest", F.lit("")).alias("digest"))
+    chosen = marked.groupBy("fingerprint").agg(F.min(row).alias("row")).join(prints, "fingerprint") \
+        .groupBy("component").agg(F.min("row").alias("row")).select(F.col("row.doc_id").alias("_id"), F.col("row.digest").alias("_digest"))
+    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), F.coalesce(F.md5("text"), F.lit("")).alias("_digest"))
+    kept = rows.alias("r").join(chosen.alias("c"), F.col("r._id").eqNullSafe(F.col("c._id")) & (F.col("r._digest") == F.col("c._digest")), "left_semi")
+    return kept.dropDuplicates(["_id", "_digest"]).select("_row.*")
+
+
 def near_copy_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal digits, and the group of near copies that it belongs to."""
     return near_copy_groups(read_table(spark, folder, "documents")).select(

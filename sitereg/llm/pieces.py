@@ -250,7 +250,10 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def piece_digests_job(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Encode every document with the 32k piece vocabulary, decode it again, and give both digests."""
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return piece_digests(read_table(spark, folder, "documents"), model_file)
+    return piece_digests(read_table(spark, folder, "documents"), model_file or default_model())
