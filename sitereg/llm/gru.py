@@ -68,8 +68,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _windows(lanes: Lanes, size: int) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
     """Steps, lanes in use, the ids before each token, and whether the lane's state goes on, window by window."""
-    before = np.vstack((np.full((1, lanes.ids.shape[1]), END, np.int32), lanes.ids[:-1]))
     goes_on = np.vstack((np.zeros((1, lanes.ids.shape[1]), bool), lanes.texts[1:] == lanes.texts[:-1]))
+    before = np.where(goes_on, np.roll(lanes.ids, 1, axis=0), END)
     for at in range(0, len(lanes.ids), size):
         steps = slice(at, at + size)
         n = lanes.used[at]
