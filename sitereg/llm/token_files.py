@@ -88,15 +88,15 @@ class TextEncoder:
                 for first, a, b, p in zip(firsts, ends, ends[1:], plain)]
 
 
-def encode_texts(text: str | Column, tokenizer_file: str, end_id: int) -> Column:
-    """``binary``: each text's ids and ``end_id`` as little-endian unsigned 32-bit numbers; null counts as empty."""
+def encode_texts(text: str | Column, tokenizer_file: str, end_id: int, kind: str = "<u4") -> Column:
+    """``binary``: each text's ids and ``end_id`` as numbers of numpy type ``kind``; null counts as empty."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
     def encode(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         encoder = _encoder(definition)
-        return pa.array([ids.astype("<u4").tobytes() for slab in slabs(texts) for ids in encoder.encode(slab, end_id)],
+        return pa.array([ids.astype(kind).tobytes() for slab in slabs(texts) for ids in encoder.encode(slab, end_id)],
                         pa.binary())
 
     return per_text(encode, "binary", text)
@@ -107,14 +107,14 @@ def _encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def count_tokens(tokens: DataFrame, vocabulary: int) -> np.ndarray:
+def count_tokens(tokens: DataFrame, vocabulary: int, kind: str = "<u4") -> np.ndarray:
     """How often each id occurs in all of ``tokens(ids)``; tasks count first, so a row per id and task is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                counts += np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=vocabulary)
+                counts += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=vocabulary)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
@@ -125,7 +125,7 @@ def count_tokens(tokens: DataFrame, vocabulary: int) -> np.ndarray:
     return counts
 
 
-def _blocks(shares: np.ndarray):
+def _blocks(shares: np.ndarray, kind: str):
     """Codes a shard's documents, in their order, into blocks."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +145,7 @@ def _blocks(shares: np.ndarray):
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 doc_ids.append(doc_id)
-                parts.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                parts.append(np.frombuffer(ids.as_buffer(), kind))
                 size += len(parts[-1])
                 if size >= BLOCK_TOKENS:
                     yield row()
@@ -165,11 +165,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = max(Tokenizer.from_str(file.read()).get_vocab_size(with_added_tokens=True), end_id + 1)
-    tokens = saved(docs.select("doc_id", encode_texts("text", tokenizer_file, end_id).alias("ids")), "token-ids")
-    shares = frequency_table(count_tokens(tokens, vocabulary))
+    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
+    tokens = saved(docs.select("doc_id", encode_texts("text", tokenizer_file, end_id, kind).alias("ids")), "token-ids")
+    shares = frequency_table(count_tokens(tokens, vocabulary, kind))
     spark.createDataFrame([(shares.astype("<u4").tobytes(),)], "shares binary").write.parquet(f"{path}/shares")
     ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(_blocks(shares), BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(_blocks(shares, kind), BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
