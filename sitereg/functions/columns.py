@@ -63,18 +63,18 @@ def abn_checksum_ok(digits) -> Column:
         for i, w in enumerate(ABN_WEIGHTS)
     ]
     total = reduce(lambda a, b: a + b, terms)
-    return digits.rlike(r"^[0-9]{11}$") & ((total % F.lit(ABN_MODULUS)) == 0)
+    return digits.rlike(r"\A[0-9]{11}\z") & ((total % F.lit(ABN_MODULUS)) == 0)
 
 
 def abn_check(abn) -> Column:
     """'missing', 'bad_format', 'bad_checksum' or 'ok' for a raw ABN."""
     digits = abn_digits(abn)
     return (F.when(digits.isNull(), F.lit("missing"))
-            .when(~digits.rlike(r"^[0-9]{11}$"), F.lit("bad_format"))
+            .when(~digits.rlike(r"\A[0-9]{11}\z"), F.lit("bad_format"))
             .when(~abn_checksum_ok(digits), F.lit("bad_checksum"))
             .otherwise(F.lit("ok")))
 
 
 def text_length(c) -> Column:
     """Length in Unicode characters after trailing spaces are removed."""
-    return F.length(F.regexp_replace(_col(c), r" +$", ""))
+    return F.length(F.rtrim(_col(c)))

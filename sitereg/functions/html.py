@@ -47,7 +47,8 @@ class _TitleMetaParser(HTMLParser):
             if tag == "title" and closing:
                 self.title_state = 2
                 return
-            self.title_child = True
+            # an end tag without its start tag is no child
+            self.title_child |= not closing
         if not closing and tag == "title" and self.title_state == 0:
             self.title_state = 1
             return
@@ -68,6 +69,10 @@ class _TitleMetaParser(HTMLParser):
                 else:
                     self.meta_error = True
 
+    def parse_marked_section(self, i, report=1):
+        """Read any ``<![...`` section as a comment up to ``>``, as browsers do."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         self._tag(tag, attrs)
 

@@ -35,7 +35,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionAll(hubs).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge of ``edges(u, v)``.
 
     ``component`` is the smallest node of the node's component.
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     start = edges.select("u", "v").checkpoint(eager=True)
     current = start.where(F.col("u").isNotNull() & F.col("v").isNotNull()) \
         .where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         # both edge sets are distinct, so they are equal when no edge lacks a partner in the other
         changed = (nxt.withColumn("_in_next", F.lit(True))
@@ -55,8 +55,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = current.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
     members = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return members.unionByName(roots).distinct()

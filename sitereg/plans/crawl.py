@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitereg.functions.columns import url_host
 from sitereg.functions.pages import page_fields
 from sitereg.operators.parallelism import spread
-from sitereg.plans.sites import (accepted_sites_from_tables, qualifying_responses, responses,
+from sitereg.plans.sites import (accepted_sites_from_tables, in_indexed_archives, qualifying_responses, responses,
                                  sites_from_tables)
 from sitereg.sources.index import first_captures, indexed_archives, lookup_archives, parse_index
 from sitereg.session import run_dir
@@ -154,12 +154,11 @@ def response_pages(records: DataFrame, index_lines: DataFrame) -> DataFrame:
     """Every response with its page fields and whether extract_websites takes it."""
     captures, _ = parse_index(index_lines)
     archives = indexed_archives(captures).withColumn("_indexed", F.lit(True))
-    resp = responses(records).select("archive", "record_no", "target_uri", "payload")
+    # decoded where they are read, so that no payload is shuffled to meet a long list of archives
+    pages = spread(responses(records), records).select("archive", "record_no", "target_uri", page_fields(F.col("payload")).alias("p"))
     qualifies = F.coalesce(F.col("_indexed"), F.lit(False)) & F.coalesce(
         F.col("target_uri").contains(".com.au"), F.lit(False))
-    return (spread(resp.join(archives, "archive", "left"), records)
-            .select("archive", "record_no", qualifies.alias("is_site"),
-                    page_fields(F.col("payload")).alias("p")))
+    return pages.join(archives, "archive", "left").select("archive", "record_no", qualifies.alias("is_site"), "p")
 
 
 def archive_yield(records: DataFrame, index_lines: DataFrame) -> DataFrame:
@@ -291,6 +290,6 @@ def crawl_coverage_job(spark: SparkSession, base: str) -> DataFrame:
     """Per crawl: index lines, archives named, fetched and read, responses and distinct sites."""
     return crawl_coverage(read_table(spark, base, "crawl_runs"), read_table(spark, base, "index_lines"),
                           read_table(spark, base, "fetch_log"), read_table(spark, base, "warc_records"),
-                          qualifying_responses(read_table(spark, base, "warc_records"),
-                                               read_table(spark, base, "index_lines"))
-                          .select("archive", F.col("target_uri").alias("url")))
+                          in_indexed_archives(qualifying_responses(read_table(spark, base, "warc_records"))
+                                              .select("archive", F.col("target_uri").alias("url")),
+                                              read_table(spark, base, "index_lines")))

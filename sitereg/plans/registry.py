@@ -23,13 +23,22 @@ from sitereg.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-NEWEST_EXTRACT = "companies-2026-03.tsv"
 # Values written where the register leaves a field empty.
 NAME_DEFAULT = ""
 STATUS_DEFAULT = "Unknown"
 TYPE_DEFAULT = "Unknown"
 
 
+def newest_extract(extract: DataFrame) -> str | None:
+    """The name of the newest extract file; names carry the month, so the last by name is the newest."""
+    return extract.agg(F.max("source_file")).first()[0]
+
+
+def _of_file(extract: DataFrame, source_file: str | None) -> DataFrame:
+    """The rows of one extract file, by default the newest."""
+    return extract.where(F.col("source_file") == F.lit(source_file or newest_extract(extract)))
+
+
 def reduce_extract(rows: DataFrame) -> DataFrame:
     """One row per raw ABN (all null ABNs together), the one with the smallest src_row.
 
@@ -54,10 +63,10 @@ def fill_defaults(reduced: DataFrame) -> DataFrame:
     )
 
 
-def clean_registry(extract: DataFrame, source_file: str = NEWEST_EXTRACT,
+def clean_registry(extract: DataFrame, source_file: str | None = None,
                    as_of: dt.datetime | None = None) -> DataFrame:
-    """The clean registry: one row per ABN of one extract, defaults filled, null postcode, load stamp."""
-    rows = extract.where(F.col("source_file") == F.lit(source_file))
+    """The clean registry: one row per ABN of one extract (default: the newest), defaults filled, null postcode, load stamp."""
+    rows = _of_file(extract, source_file)
     return fill_defaults(reduce_extract(rows)).select(
         "abn", "company_name", "business_status", "entity_type",
         F.lit(None).cast("string").alias("postcode"),
@@ -123,9 +132,9 @@ def change_capture(extract: DataFrame, old_file: str, new_file: str) -> DataFram
             .select("abn", "change", "old_name", "new_name", "old_status", "new_status"))
 
 
-def former_names(extract: DataFrame, source_file: str = NEWEST_EXTRACT) -> DataFrame:
-    """Per ABN of one extract: its current name and the sorted list of its former names."""
-    rows = extract.where((F.col("source_file") == F.lit(source_file)) & blank_to_null("abn").isNotNull())
+def former_names(extract: DataFrame, source_file: str | None = None) -> DataFrame:
+    """Per ABN of one extract (default: the newest): its current name and the sorted list of its former names."""
+    rows = _of_file(extract, source_file).where(blank_to_null("abn").isNotNull())
     is_current = F.col("current_name_ind") == F.lit("Y")
     is_former = F.col("current_name_ind").isNull() | (F.col("current_name_ind") == F.lit(""))
     grouped = rows.groupBy("abn").agg(

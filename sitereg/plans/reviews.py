@@ -24,7 +24,7 @@ from sitereg.functions.pages import page_fields, page_words
 from sitereg.plans.crawl import latest_capture, strip_unicode
 from sitereg.plans.links import ABN_MENTION
 from sitereg.plans.mapping import MATCH_SCORE, mapping_inputs
-from sitereg.plans.registry import NEWEST_EXTRACT
+from sitereg.plans.registry import newest_extract
 from sitereg.plans.sites import accepted_sites_from_tables
 from sitereg.sources.tables import read_table
 
@@ -96,16 +96,15 @@ def match_features(pairs: DataFrame, records: DataFrame, crawl_runs: DataFrame,
             .select("url", F.col("p.title").alias("title"),
                     F.transform(F.coalesce(F.col("p.mentions"), F.array().cast("array<string>")),
                                 lambda m: F.replace(m, F.lit(" "), F.lit(""))).alias("page_abns")))
-    newest = extract.where(F.col("source_file") == F.lit(NEWEST_EXTRACT)) \
+    newest = extract.where(F.col("source_file") == F.lit(newest_extract(extract))) \
         .withColumn("abn", abn_digits("abn")).where(F.col("abn").isNotNull())
     rank = F.when(F.col("current_name_ind") == "Y", F.lit(0)).otherwise(F.lit(1))
     company = newest.groupBy("abn").agg(
         F.min(F.struct(rank.alias("r"), "src_row", "company_name", "status")).alias("_c")) \
         .select("abn", F.col("_c.company_name").alias("reg_name"), F.col("_c.status").alias("reg_status"))
     host = url_host("url")
-    host_load = pairs.groupBy(host.alias("host")).agg(F.count_distinct("abn").alias("host_abns"))
     df = (pairs.join(page, "url", "left").join(company, "abn", "left")
-          .withColumn("host", host).join(host_load, "host", "left"))
+          .withColumn("host", host))
     title_words = name_words(norm_name("title"))
     reg_words = name_words(norm_name("reg_name"))
     host_text = F.regexp_replace(F.coalesce(F.col("host"), F.lit("")), r"[^a-z0-9]", "")
@@ -119,7 +118,6 @@ def match_features(pairs: DataFrame, records: DataFrame, crawl_runs: DataFrame,
         F.coalesce(_word_jaccard(title_words, reg_words), F.lit(0.0)).cast("double").alias("f_title_jaccard"),
         F.coalesce(F.when(F.size(reg_core) > 0, host_hits / F.size(reg_core)), F.lit(0.0)).cast("double")
         .alias("f_host_words"),
-        F.log1p(F.coalesce("host_abns", F.lit(0))).cast("double").alias("f_host_abns"),
         F.col("reg_name").isNotNull().cast("double").alias("f_registered"),
         F.coalesce(F.when(F.size(reg_core) > 0,
                           F.size(F.array_intersect(reg_core, title_words)) / F.size(reg_core)), F.lit(0.0))
@@ -128,7 +126,7 @@ def match_features(pairs: DataFrame, records: DataFrame, crawl_runs: DataFrame,
     return features
 
 
-MATCH_FEATURES = ("f_abn_on_page", "f_any_abn", "f_norm_eq", "f_title_jaccard", "f_host_words", "f_host_abns",
+MATCH_FEATURES = ("f_abn_on_page", "f_any_abn", "f_norm_eq", "f_title_jaccard", "f_host_words",
                   "f_registered", "f_title_cover")
 
 

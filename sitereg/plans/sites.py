@@ -44,16 +44,19 @@ def responses(records: DataFrame) -> DataFrame:
     return records.where(F.col("rec_type") == "response")
 
 
-def qualifying_responses(records: DataFrame, index_lines: DataFrame, match: str = "substring",
-                         suffix: str = ".com.au") -> DataFrame:
-    """Response records of indexed archives whose URL qualifies as a site.
+def in_indexed_archives(rows: DataFrame, index_lines: DataFrame, suffix: str = ".com.au") -> DataFrame:
+    """The rows whose archive the index names.  Narrow rows are best: a long list of archives makes this a shuffle."""
+    captures, _ = parse_index(index_lines)
+    return rows.join(indexed_archives(captures, suffix).select("archive").distinct(), "archive")
+
+
+def qualifying_responses(records: DataFrame, match: str = "substring", suffix: str = ".com.au") -> DataFrame:
+    """Response records whose URL qualifies as a site.
 
     ``match='substring'`` keeps a non-null URL that contains the suffix
     anywhere (query string included, case-sensitive); ``match='host'`` keeps a
     URL whose host (user info removed, any case) ends with it.
     """
-    captures, _ = parse_index(index_lines)
-    archives = indexed_archives(captures, suffix)
     uri = F.col("target_uri")
     if match == "substring":
         cond = uri.isNotNull() & uri.contains(suffix)
@@ -62,19 +65,23 @@ def qualifying_responses(records: DataFrame, index_lines: DataFrame, match: str
                                             F.lit(False))
     else:
         raise ValueError(f"unknown match mode {match!r}")
-    return responses(records).where(cond).join(archives, "archive", "left_semi")
+    return responses(records).where(cond)
 
 
 def extract_site_pages(records: DataFrame, index_lines: DataFrame, match: str = "substring") -> DataFrame:
-    """Site rows with the record id and extraction problems of each page, from one decoding pass."""
-    picked = spread(qualifying_responses(records, index_lines, match).select(
+    """Site rows with the record id and extraction problems of each page, from one decoding pass.
+
+    Pages are decoded where they are read; only what they gave is matched with the indexed archives.
+    """
+    picked = spread(qualifying_responses(records, match).select(
         "archive", "record_no", "record_id", "target_uri", "payload"), records)
-    return picked.select(
+    pages = picked.select(
         "archive", "record_no", "record_id", F.col("target_uri").alias("url"),
         page_fields(F.col("payload")).alias("p"),
     ).select("archive", "record_no", "record_id", "url", F.col("p.title").alias("company_name"),
              F.col("p.industry").alias("industry"), F.col("p.title_error").alias("title_error"),
              F.col("p.meta_error").alias("meta_error"))
+    return in_indexed_archives(pages, index_lines)
 
 
 def extract_websites(records: DataFrame, index_lines: DataFrame, match: str = "substring") -> DataFrame:

@@ -2,7 +2,7 @@
 WITH newest AS (
     SELECT NULLIF(abn, '') AS abn, COALESCE(NULLIF(company_name, ''), '') AS company_name, src_row
     FROM registry_extract
-    WHERE source_file = 'companies-2026-03.tsv'
+    WHERE source_file = (SELECT MAX(source_file) FROM registry_extract)
 ), firsts AS (
     SELECT abn, company_name,
            ROW_NUMBER() OVER (PARTITION BY abn ORDER BY src_row) AS rn

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitereg.operators.numbering import number_rows
 from sitereg.plans.mapping import name_mapping
 from sitereg.plans.quality import unique_abn_test, unique_abn_violations
-from sitereg.plans.registry import NEWEST_EXTRACT, clean_registry
+from sitereg.plans.registry import clean_registry, newest_extract
 from sitereg.plans.sites import (SITE_COLUMNS, WEBSITE_COLUMNS, extract_websites, load_timestamp,
                                  load_websites, website_table)
 from sitereg.session import run_dir
@@ -32,16 +32,18 @@ class RefreshResult:
     row_counts: dict[str, int] = field(default_factory=dict)
 
 
-def refresh(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime | None = None) -> RefreshResult:
+def refresh(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime | None = None,
+            source_file: str | None = None) -> RefreshResult:
     """Extract sites, clean the registry, load both, stage, test, then publish the mapping.
 
     Each output is written under ``out_dir`` and counted as read back.  The
     ABN uniqueness test and the non-empty checks run on the staged tables
-    before the mapping is published; a failure raises ``RefreshFailed`` and
+    before the mapping is published (from ``source_file``, by default the
+    newest extract); a failure raises ``RefreshFailed`` and
     publishes nothing.
     """
     inputs = [f"{base.rstrip('/')}/{n}.parquet" for n in ("warc_records", "index_lines", "registry_extract")]
-    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     counts: dict[str, int] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -56,8 +58,9 @@ def refresh(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime | N
     websites = write("websites", accepted)
     write("website_rejects", rejects)
     raw = read_table(spark, base, "registry_extract")
-    counts["registry_raw"] = raw.where(F.col("source_file") == F.lit(NEWEST_EXTRACT)).count()
-    registry = write("abr_data", clean_registry(raw, as_of=as_of))
+    source_file = source_file or newest_extract(raw)
+    counts["registry_raw"] = raw.where(F.col("source_file") == F.lit(source_file)).count()
+    registry = write("abr_data", clean_registry(raw, source_file, as_of))
     stg_websites = write("stg_websites", website_table(websites))
     stg_abr = write("stg_abr", registry)
     write("unique_abn_failures", unique_abn_violations(stg_abr))
@@ -167,22 +170,24 @@ def resumable_extract(spark: SparkSession, base: str, state_dir: str, archives_p
         todo = todo.join(done.select("archive"), "archive", "left_anti")
     batches = number_rows(todo, ["archive"], "_n").withColumn(
         "batch", F.floor((F.col("_n") - 1) / archives_per_batch).cast("bigint")).drop("_n")
-    batch_ids = [r["batch"] for r in batches.select("batch").distinct().orderBy("batch").collect()]
+    # batches are ranges of archive names, which the scans can be limited to
+    ranges = batches.groupBy("batch").agg(F.min("archive").alias("first"), F.max("archive").alias("last")).orderBy("batch").collect()
     run_tag = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    for i, batch in enumerate(batch_ids):
+    for i, (batch, first, last) in enumerate(ranges):
         if stop_after is not None and i >= stop_after:
             break
         members = batches.where(F.col("batch") == batch).select("archive")
         part = f"{state_dir}/parts/{run_tag}-{batch}"
-        rows = extract_websites(records.join(members, "archive", "left_semi"), index_lines)
-        rows.write.mode("overwrite").parquet(part)
+        rows = extract_websites(records.where(F.col("archive").between(first, last)), index_lines)
+        rows.join(members, "archive", "left_semi").withColumn("part", F.lit(part)).write.mode("overwrite").parquet(part)
         members.withColumn("part", F.lit(part)).write.mode("append").parquet(done_dir)
     return read_resumed(spark, state_dir)
 
 
 def _read_done(spark: SparkSession, done_dir: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(done_dir)
+        # with its columns named, a folder that a stopped write left without files reads as empty
+        return spark.read.schema("archive string, part string").parquet(done_dir)
     except Exception as exc:  # an absent folder means nothing is done yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -192,13 +197,12 @@ def _read_done(spark: SparkSession, done_dir: str) -> DataFrame | None:
 def read_resumed(spark: SparkSession, state_dir: str) -> DataFrame:
     """The rows of every recorded batch, each archive's rows taken from its recorded part."""
     done = _read_done(spark, f"{state_dir}/done")
-    if done is None:
+    parts = [] if done is None else [r["part"] for r in done.select("part").distinct().collect()]
+    if not parts:
         return spark.createDataFrame([], "archive string, record_no int, url string, "
                                          "company_name string, industry string")
-    parts = [r["part"] for r in done.select("part").distinct().collect()]
     rows = spark.read.parquet(*parts)
-    return rows.join(done.select("archive", "part").dropDuplicates(["archive"]).select("archive"),
-                     "archive", "left_semi").select(*SITE_COLUMNS)
+    return rows.join(done.dropDuplicates(["archive"]), ["archive", "part"], "left_semi").select(*SITE_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs

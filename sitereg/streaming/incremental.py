@@ -85,7 +85,7 @@ def stream_site_extraction(spark: SparkSession, records_path: str, index_lines:
 
 
 def _kept_fetches(batch: DataFrame) -> DataFrame:
-    late = (F.col("logged_at").cast("long") - F.col("fetched_at").cast("long")) > LATE_SECONDS
+    late = F.col("logged_at") > F.col("fetched_at") + F.expr(f"interval {LATE_SECONDS} seconds")
     return batch.where(~late).dropDuplicates(["fetch_id"]).select(
         "fetch_id", "archive", "fetched_at", "http_status", "bytes")
 
