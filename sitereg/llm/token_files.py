@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,13 @@ from sitereg.sources.tables import read_table
 
 #: Ids in a block, about; a longer document is a block of its own.
 BLOCK_TOKENS = 1 << 19
+#: Words whose ids a worker remembers from one batch to the next; beyond these, the memory starts anew.
+REMEMBERED = 1_000_000
 BLOCKS = ("shard int, block long, shard_offset long, doc_ids array<long>, lengths array<long>, words binary, "
           "states binary, offsets array<long>, checksum long")
 
 class TextEncoder:
-    """A byte-level tokenizers model that encodes each distinct word of a batch once.
+    """A byte-level tokenizers model that encodes each distinct word once, and remembers it for the next batches.
 
     Such a vocabulary splits a text at every space that has no white space on
     either side, so the words between these spaces encode independently.
@@ -53,6 +56,10 @@ class TextEncoder:
         pieces = self.tokenizer.get_vocab(with_added_tokens=True)
         self.after_space = np.zeros(max(pieces.values()) + 1, bool)
         self.after_space[[i for piece, i in pieces.items() if piece.startswith("\u0120")]] = True  # stands for a space
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids, self.sizes = pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def whole(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -70,16 +77,30 @@ class TextEncoder:
             sizes.append(np.diff(np.flatnonzero(self.after_space[ids[-1]]), append=len(found)))
         return np.concatenate(ids), np.concatenate(sizes)
 
+    def recall(self, words: list[str]) -> np.ndarray:
+        """The places of distinct words among the known ones; those that are new are encoded and added."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        asked = pa.array(words, pa.large_string())
+        places = pc.index_in(asked, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
+        new = places < 0
+        places[new] = len(self.known) + np.arange(new.sum())
+        added = asked.filter(pa.array(new))
+        ids, sizes = self.words(added.to_pylist())
+        self.known = pa.concat_arrays([self.known, added])
+        self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+        return places
+
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """The ids of each text, with ``end_id`` after it."""
         distinct, codes, bounds = distinct_words(texts)
         odd = np.array([not w or w[0].isspace() or w[-1].isspace() for w in distinct], bool)
-        ids, found = self.words([w for w, skip in zip(distinct, odd) if not skip])
-        sizes = np.zeros(len(distinct), np.int64)
-        sizes[~odd] = found
-        starts, sizes = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        places = self.recall([w for w, skip in zip(distinct, odd) if not skip])
+        starts, sizes = np.zeros((2, len(distinct)), np.int64)
+        starts[~odd], sizes[~odd] = (np.cumsum(self.sizes) - self.sizes)[places], self.sizes[places]
+        starts, sizes = starts[codes], sizes[codes]
         sizes[bounds[:-1]] = 0  # the first word follows no space
-        flat, ends = gather(ids, starts, sizes)
+        flat, ends = gather(self.ids, starts, sizes)
         ends = ends[bounds]
         plain = np.add.reduceat(odd[codes], bounds[:-1]) == 0
         end = np.array([end_id], np.uint32)
