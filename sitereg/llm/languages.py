@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sitereg.llm.common import fold, per_text
 from sitereg.sources.tables import read_table
@@ -87,8 +86,8 @@ def learn_languages(docs: DataFrame) -> LanguageFilters:
     counted = counted.persist()
     try:
         totals = {row.lang: row.n for row in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-        least = F.lit(SHARE) * F.sum("n").over(Window.partitionBy("lang"))
-        common = counted.select("lang", "gram", "n", least.alias("least")).where("n >= least").select("lang", "gram").toPandas()
+        least = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, SHARE * n)])[F.col("lang")] if totals else F.lit(0.0)
+        common = counted.where(F.col("n") >= least).select("lang", "gram").toPandas()
     finally:
         counted.unpersist()
     languages = sorted(totals)
