@@ -113,15 +113,11 @@ def latest_capture(records: DataFrame, crawl_runs: DataFrame) -> DataFrame:
 
 def title_changes(records: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """URLs whose title differs between consecutive crawls that captured them."""
-    resp = with_crawl(responses(records).where(F.col("target_uri").isNotNull())
-                      .select("archive", "target_uri", "warc_date", "record_id"), crawl_runs)
-    latest = (resp.groupBy(F.col("target_uri").alias("url"), "crawl")
-              .agg(F.max(F.struct("warc_date", "record_id")).alias("_l"))
-              .select("url", "crawl", F.col("_l.record_id").alias("record_id")))
-    # parse only the one record per (url, crawl) whose title counts
-    pages = (spread(latest.join(records.select("record_id", "payload"), "record_id"), records)
-             .select("url", "crawl", page_fields(F.col("payload")).alias("p"))
-             .select("url", "crawl", F.col("p.title").alias("title")))
+    # titles are read where the pages are, so that no payload is shuffled to find the latest
+    titles = spread(responses(records).where(F.col("target_uri").isNotNull()), records).select(
+        "archive", F.col("target_uri").alias("url"), "warc_date", "record_id", page_fields(F.col("payload")).title.alias("title"))
+    pages = (with_crawl(titles, crawl_runs).groupBy("url", "crawl")
+             .agg(F.max(F.struct("warc_date", "record_id", "title")).title.alias("title")))
     runs = crawl_runs.select(F.col("crawl_id").alias("crawl"), "started_at")
     ordered = pages.join(F.broadcast(runs), "crawl")
     w = Window.partitionBy("url").orderBy("started_at")

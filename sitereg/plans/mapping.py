@@ -16,7 +16,7 @@ from sitereg.operators.skew import salted_left_join
 from sitereg.plans.registry import clean_registry_from_tables
 from sitereg.plans.sites import accepted_sites_from_tables, website_table
 from sitereg.session import run_dir
-from sitereg.sinks.tables import write_table
+from sitereg.sinks.tables import materialize, write_table
 
 MAPPING_COLUMNS = ("mapping_id", "website_id", "abn", "confidence_score")
 MATCH_SCORE = 1.0
@@ -137,14 +137,16 @@ def website_registry_mapping_job(spark: SparkSession, base: str) -> DataFrame:
     """Flagship: every site linked to companies of the same exact name, scored and numbered.
 
     Builds the staging copies stg_websites and stg_abr, then stores the
-    mapping as the table website_abr_mapping (replacing any earlier one) and
+    mapping as the catalog table website_abr_mapping (replacing any earlier one) and
     returns it as written.
     """
     out = run_dir(spark, "mapping")
     sites = accepted_sites_from_tables(spark, base)
     stg_websites = write_table(website_table(sites), out, "stg_websites")
     stg_abr = write_table(clean_registry_from_tables(spark, base), out, "stg_abr")
-    return write_table(name_mapping(stg_websites, stg_abr), out, "website_abr_mapping")
+    target = f"{out}/website_abr_mapping"
+    materialize(name_mapping(stg_websites, stg_abr), "website_abr_mapping", target)
+    return spark.read.parquet(target)
 
 
 def profile_from_tables(spark: SparkSession, base: str) -> DataFrame:

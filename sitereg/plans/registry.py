@@ -18,7 +18,7 @@ from sitereg.plans.sites import load_timestamp
 import logging
 
 from sitereg.session import run_dir
-from sitereg.sinks.tables import write_parquet, write_table
+from sitereg.sinks.tables import check_no_overlap, materialize, write_table
 from sitereg.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -260,16 +260,18 @@ def clean_registry_from_tables(spark: SparkSession, base: str) -> DataFrame:
 def clean_registry_job(spark: SparkSession, base: str) -> DataFrame:
     """One row per ABN of the newest extract, defaults filled, null postcode, one load stamp.
 
-    Logs the input schema and five rows, writes the clean registry as a
-    Parquet snapshot (refusing a folder that holds the input), logs the row
-    count read back, and returns the snapshot as written.
+    Logs the input schema and five rows, writes the clean registry to a new
+    folder (refusing one that holds the input) as the catalog table
+    ``abr_data``, which replaces the old one, logs the row count read back,
+    and returns the rows as written.
     """
     source = f"{base.rstrip('/')}/registry_extract.parquet"
     extract = _extract(spark, base)
     log.info("register extract schema: %s", extract.schema.simpleString())
     log.info("first rows: %s", [r.asDict() for r in extract.orderBy("src_row").limit(5).collect()])
     target = f"{run_dir(spark, 'clean-registry')}/abr_data"
-    written = write_parquet(clean_registry(extract), target, [source])
+    check_no_overlap(target, [source])
+    written = materialize(clean_registry(extract), "abr_data", target)
     log.info("clean registry: %d rows written to %s", written, target)
     return spark.read.parquet(target)
 

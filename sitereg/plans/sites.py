@@ -23,7 +23,7 @@ from sitereg.sources.index import indexed_archives, parse_index
 import logging
 
 from sitereg.session import run_dir
-from sitereg.sinks.tables import write_table
+from sitereg.sinks.tables import append, write_table
 from sitereg.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -166,15 +166,17 @@ def extract_websites_job(spark: SparkSession, base: str) -> DataFrame:
     """Sites of the indexed archives: one row per .com.au response record.
 
     Writes the sites snapshot and the extraction error log (one row per page
-    whose markup or encoding defeated extraction), logs the row count, and
-    returns the snapshot as written.
+    whose markup or encoding defeated extraction), appends the sites to the
+    catalog table ``websites``, logs the row counts, and returns the snapshot
+    as written.
     """
     out = run_dir(spark, "extract-websites")
     pages = extract_site_pages(read_table(spark, base, "warc_records"),
                                read_table(spark, base, "index_lines")).checkpoint(eager=True)
     write_table(extraction_errors(pages), out, "extraction_errors")
     sites = write_table(pages.select(*SITE_COLUMNS), out, "sites")
-    log.info("extracted %d site rows into %s", sites.count(), out)
+    total = append(sites, "websites", f"{out}/websites")
+    log.info("extracted %d site rows into %s; websites now has %d", sites.count(), out, total)
     return sites
 
 

@@ -70,6 +70,16 @@ def materialize(df: DataFrame, table_name: str, location: str | None = None) ->
     return df.sparkSession.table(table_name).count()
 
 
+def append(df: DataFrame, table_name: str, location: str) -> int:
+    """Add ``df`` to a catalog table, which is created at ``location`` if missing; return the table's row count."""
+    spark = df.sparkSession
+    writer = df.write.mode("append").format("parquet")
+    if not spark.catalog.tableExists(table_name):
+        writer = writer.option("path", location)
+    writer.saveAsTable(table_name)
+    return spark.table(table_name).count()
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 10_000,
                num_partitions: int | None = None, truncate: bool = True,
                properties: dict[str, str] | None = None) -> None:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitereg.operators.numbering import number_rows
+
 TSV_OPTIONS = {
     "sep": "\t",
     "header": "true",
@@ -25,6 +27,17 @@ TSV_OPTIONS = {
 }
 
 
+# The register's own headers, in lower case and with underscores, whose columns have other names in the jobs.
+RENAMED_HEADERS = {
+    "type": "company_type",
+    "class": "company_class",
+    "date_of_registration": "registered_on",
+    "previous_state_of_registration": "previous_state",
+    "modified_since_last_report": "modified_flag",
+    "current_name_indicator": "current_name_ind",
+}
+
+
 def read_registry_tsv(spark: SparkSession, path: str, file_column: str = "source_file") -> DataFrame:
     """Rows of every extract file under ``path``, all fields text, with their file and line number.
 
@@ -44,6 +57,13 @@ def read_registry_tsv(spark: SparkSession, path: str, file_column: str = "source
                     (F.col("_pos") - F.col("_first") + 1).alias("line_no"), *data_cols))
 
 
+def register_rows(scanned: DataFrame) -> DataFrame:
+    """Rows of ``read_registry_tsv`` as the register jobs take them: their column names, and ``src_row`` over all files."""
+    plain = {c: c.strip().lower().replace(" ", "_") for c in scanned.columns}
+    renamed = scanned.withColumnsRenamed({c: RENAMED_HEADERS.get(name, name) for c, name in plain.items()})
+    return number_rows(renamed, ["source_file", "line_no"], "src_row").drop("line_no")
+
+
 def infer_registry_schema(spark: SparkSession, path: str) -> DataFrame:
     """The column types Spark infers for extract files: (column_name, data_type)."""
     inferred = spark.read.options(**TSV_OPTIONS).option("inferSchema", "true").csv(path)

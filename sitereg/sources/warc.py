@@ -166,6 +166,11 @@ def split_scan(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, errors
 
 
+def with_record_ids(records: DataFrame) -> DataFrame:
+    """``records`` with a ``record_id`` made of archive and place, so that the site jobs can take them as they are."""
+    return records.withColumn("record_id", F.concat_ws("#", "archive", "record_no"))
+
+
 MANIFEST_STATUS_TYPE = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("n_bytes", T.LongType()),

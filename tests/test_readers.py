@@ -1,7 +1,10 @@
 import gzip
 
-from sitereg.sources.registry_files import read_registry_tsv
-from sitereg.sources.warc import manifest_status, read_warc, split_scan
+from sitereg.plans.mapping import name_mapping
+from sitereg.plans.registry import clean_registry
+from sitereg.plans.sites import extract_websites, load_websites
+from sitereg.sources.registry_files import read_registry_tsv, register_rows
+from sitereg.sources.warc import manifest_status, read_warc, split_scan, with_record_ids
 
 
 def warc_member(rec_type, uri, block):
@@ -49,3 +52,25 @@ def test_tsv_reader_keeps_text_and_numbers_lines(spark, tmp_path):
     assert rows == [("companies-2026-03.tsv", 1, "  PADDED NAME ", "000000001", "00012345678"),
                     ("companies-2026-03.tsv", 2, 'TAB\tNEW\nLINE "Q"', "000000002", None),
                     ("companies-2026-03.tsv", 3, "PLAIN", "000000003", "51 824 753 556")]
+
+
+def test_files_lead_to_a_mapping(spark, tmp_path):
+    # a made-up archive and a made-up register file with the register's own headers
+    (tmp_path / "a.warc.gz").write_bytes(
+        warc_member(b"response", b"https://mill.com.au/", b"HTTP/1.1 200 OK\r\n\r\n<title>MILL PTY LTD</title>")
+        + warc_member(b"response", b"https://bread.com.au/", b"HTTP/1.1 200 OK\r\n\r\n<title>Bread</title>")
+        + warc_member(b"response", b"https://other.org/?from=x.com.au", b"HTTP/1.1 200 OK\r\n\r\n<title>Other</title>"))
+    register = tmp_path / "register"
+    register.mkdir()
+    (register / "companies-2026-03.tsv").write_text(
+        "Company Name\tACN\tType\tStatus\tCurrent Name Indicator\tABN\n"
+        "MILL PTY LTD\t000000001\tAPTY\tREGD\tY\t00012345678\n"
+        "OLD MILL PTY LTD\t000000001\tAPTY\tREGD\t\t00012345678\n", encoding="utf-8")
+    records, _ = split_scan(read_warc(spark.createDataFrame([("a.warc.gz",)], "path string"), str(tmp_path)))
+    index = spark.createDataFrame([(1, "c", '{"url": "https://mill.com.au/", "filename": "a.warc.gz"}')],
+                                  "line_id bigint, crawl string, line string")
+    sites, _ = load_websites(extract_websites(with_record_ids(records), index, match="host"))
+    companies = clean_registry(register_rows(read_registry_tsv(spark, str(register))))
+    assert [(r.company_name, r.business_status, r.entity_type) for r in companies.collect()] == [("MILL PTY LTD", "REGD", "APTY")]
+    found = {(r.website_id, r.abn, float(r.confidence_score)) for r in name_mapping(sites, companies).collect()}
+    assert found == {(1, None, 0.8), (2, "00012345678", 1.0)}
