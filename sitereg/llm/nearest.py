@@ -50,6 +50,11 @@ class CollisionIndex:
         # each vector's place in the sorted arrays, so that one comparison tells whether it lies in a window
         self.places = np.argsort(order, axis=1).astype(np.uint16 if len(ids) < 1 << 16 else np.uint32)
 
+    def _colliding(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Places of the vectors that lie in enough of the windows."""
+        inside = (self.places - low[:, None] < (high - low)[:, None]).view(np.uint8)
+        return np.flatnonzero(np.add.reduce(inside, axis=0, dtype=np.uint8) >= COLLISIONS * PROJECTIONS)
+
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, ids and inner products of the ``k`` best candidates but itself, best first."""
         centres = queries / np.sqrt((queries ** 2).sum(axis=1))[:, None] @ self.directions[:-1]
@@ -57,12 +62,16 @@ class CollisionIndex:
         windows = np.array([np.searchsorted(line, c[:, None, None] + WIDTHS) for line, c in zip(self.sorted, centres.T)],
                            self.places.dtype)
         enough = min(len(self.ids), max(30 * k, int(VERIFIED * len(self.ids))))
-        for i, (query_id, query) in enumerate(zip(query_ids, queries)):
-            for low, high in windows[:, i].transpose(2, 1, 0)[:, :, :, None]:
-                inside = (self.places - low < high - low).view(np.uint8)
-                found = np.flatnonzero(np.add.reduce(inside, axis=0, dtype=np.uint8) >= COLLISIONS * PROJECTIONS)
-                if len(found) >= enough:
-                    break
+        step = 0
+        for query_id, query, own in zip(query_ids, queries, windows.transpose(1, 3, 2, 0)):
+            # the narrowest windows with enough candidates, looked for from the last query's width on
+            found = self._colliding(*own[step])
+            if len(found) >= enough:
+                while step and len(fewer := self._colliding(*own[step - 1])) >= enough:
+                    step, found = step - 1, fewer
+            while len(found) < enough:
+                step += 1
+                found = self._colliding(*own[step])
             found = found[self.ids[found] != query_id]
             # row by row, so that equal vectors have equal products
             scores = (self.vectors[found] * query).sum(axis=1)
