@@ -23,7 +23,9 @@ WINDOW = 16
 #: Training reads every window, to carry the state on, and learns from each of this many in turn.
 LEARNT = 4
 #: Steps scored together.
-SCORED = 64
+SCORED = 256
+#: Scores are held between this and its negative, so that their exponentials fit single precision.
+LARGEST = np.float32(40)
 #: The id that ends each text, and so also stands before it.
 END = 0
 
@@ -62,10 +64,6 @@ def deal(texts: list[np.ndarray]) -> Lanes:
     return Lanes(ids, numbers, np.searchsorted(-sizes, -np.arange(sizes[0]), "left"))
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
 def _windows(lanes: Lanes, size: int) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
     """Steps, lanes in use, the ids before each token, and whether the lane's state goes on, window by window."""
     goes_on = np.vstack((np.zeros((1, lanes.ids.shape[1]), bool), lanes.texts[1:] == lanes.texts[:-1]))
@@ -77,48 +75,65 @@ def _windows(lanes: Lanes, size: int) -> Iterator[tuple[slice, int, np.ndarray,
 
 
 def _forward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
+    """The states after each of a window's steps, and what tracing them back takes."""
     h, states, trace = state, np.empty((*before.shape, HIDDEN), np.float32), []
-    for t in range(len(before)):
-        h = h * goes_on[t]
-        given, own = weights["input"][before[t]], h @ weights["state"]
-        gates = _sigmoid(given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
+    # a gate is (1 + tanh(x / 2)) / 2, so its share of the weights is halved beforehand
+    halved = np.repeat(np.float32([0.5, 0.5, 1]), HIDDEN)
+    inputs, own_weights = (weights["input"] * halved)[before], weights["state"] * halved
+    for given, goes, after in zip(inputs, goes_on, states):
+        h = h * goes
+        own = h @ own_weights
+        gates = given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN]
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN:] + reset * own[:, 2 * HIDDEN:])
+        new = reset * own[:, 2 * HIDDEN:]
+        new += given[:, 2 * HIDDEN:]
+        np.tanh(new, out=new)
         trace.append((h, keep, reset, new, own[:, 2 * HIDDEN:]))
-        states[t] = h = new + keep * (h - new)
+        np.subtract(h, new, out=after)
+        after *= keep
+        after += new
+        h = after
     return states, trace
 
 
-def _softmax(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log probability of the wanted columns, and all probabilities."""
-    scores -= scores.max(axis=1, keepdims=True)
+def _softmax(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Natural log probability of the wanted columns; and all exponentials with their sums, whose quotients are the probabilities."""
+    np.clip(scores, -LARGEST, LARGEST, out=scores)
     own = scores[np.arange(len(wanted)), wanted]
     np.exp(scores, out=scores)
-    total = scores.sum(axis=1, keepdims=True)
-    return own - np.log(total[:, 0]), np.divide(scores, total, out=scores)
+    total = scores @ np.ones(scores.shape[1], np.float32)
+    return own - np.log(total), scores, total[:, None]
 
 
 def _output(weights: Weights, h: np.ndarray, ids: np.ndarray, slopes: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probabilities of ``ids`` after states ``h``; with ``slopes``, adds to them and gives those of ``h``."""
-    classes, members = ids // MEMBERS, ids % MEMBERS
-    found, shares = _softmax(h @ weights["class"] + weights["class_bias"], classes)
+    order = np.argsort((ids // MEMBERS).astype(np.uint8), kind="stable")  # each class's rows lie together
+    h, classes, members = h[order], ids[order] // MEMBERS, ids[order] % MEMBERS
+    logs, shares, total = _softmax(h @ weights["class"] + weights["class_bias"], classes)
     back = None
     if slopes is not None:
+        shares /= total
         shares[np.arange(len(ids)), classes] -= 1
         slopes["class"], slopes["class_bias"] = h.T @ shares, shares.sum(axis=0)
         slopes["member"], slopes["member_bias"] = np.zeros_like(weights["member"]), np.zeros_like(weights["member_bias"])
         back = shares @ weights["class"].T
-    order = np.argsort(classes, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
-        c = classes[part[0]]
-        own = h[part]
-        logs, shares = _softmax(own @ weights["member"][c] + weights["member_bias"][c], members[part])
-        found[part] += logs
+    edges = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
+    for c, (a, b) in enumerate(zip(edges, edges[1:])):
+        if a == b:
+            continue
+        found, shares, total = _softmax(h[a:b] @ weights["member"][c] + weights["member_bias"][c], members[a:b])
+        logs[a:b] += found
         if back is not None:
-            shares[np.arange(len(part)), members[part]] -= 1
-            slopes["member"][c], slopes["member_bias"][c] = own.T @ shares, shares.sum(axis=0)
-            back[part] += shares @ weights["member"][c].T
-    return found, back
+            shares /= total
+            shares[np.arange(b - a), members[a:b]] -= 1
+            slopes["member"][c], slopes["member_bias"][c] = h[a:b].T @ shares, shares.sum(axis=0)
+            back[a:b] += shares @ weights["member"][c].T
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return logs[place], None if back is None else back[place]
 
 
 def _backward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, trace: list, back: np.ndarray, slopes: Weights) -> None:
