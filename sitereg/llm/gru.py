@@ -20,8 +20,6 @@ HIDDEN = 24
 LANES = 256
 #: Steps that an error is traced back through.
 WINDOW = 16
-#: Training reads every window, to carry the state on, and learns from each of this many in turn.
-LEARNT = 4
 #: Steps scored together.
 SCORED = 256
 #: Scores are held between this and its negative, so that their exponentials fit single precision.
@@ -159,14 +157,12 @@ def _backward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, trace:
 
 
 def train(weights: Weights, sums: Weights, texts: list[np.ndarray], rate: float) -> None:
-    """One pass over ``texts``, changing ``weights`` after each window learned from; ``sums`` are the squared slopes so far (Adagrad)."""
+    """One pass over ``texts``, changing ``weights`` after each window; ``sums`` are the squared slopes so far (Adagrad)."""
     lanes = deal(texts)
     state = np.zeros((lanes.ids.shape[1], HIDDEN), np.float32)
-    for i, (steps, n, before, goes_on) in enumerate(_windows(lanes, WINDOW)):
+    for steps, n, before, goes_on in _windows(lanes, WINDOW):
         states, trace = _forward(weights, before, goes_on, state[:n])
         state = states[-1]
-        if i % LEARNT:
-            continue
         used = lanes.texts[steps, :n] >= 0
         slopes: Weights = {}
         back = np.zeros_like(states)

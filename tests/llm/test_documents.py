@@ -97,6 +97,12 @@ def test_network_gives_probabilities():
     assert abs(np.exp(every - given).sum() - 1) < 1e-3
 
 
+def test_network_learns_from_every_token():
+    weights, first = gru.new_weights(), gru.new_weights()
+    gru.train(weights, {name: np.full_like(values, 1e-2) for name, values in weights.items()}, [np.arange(1, 101, dtype=np.int32)], 0.1)
+    assert (weights["input"] != first["input"]).any(axis=1)[:100].all()
+
+
 def test_scores_follow_word_counts(docs):
     held = F.col("doc_id") == 2
     found = language_model.score_documents(docs, held).collect()
