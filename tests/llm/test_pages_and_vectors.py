@@ -9,6 +9,12 @@ def test_layout():
     assert page_text.page_text(page) == "One\n\ntwo bold &\nnext\n\n- a\n- b\n\nName       Qty\nPear tree  12\n\n x\n  y"
 
 
+def test_stray_quotes_hide_no_text():
+    for tag in ('<p class="a"">', "<p data-n='O'Brien'>", "<p title=it's>", '<p a"b>', '<p ="x>'):
+        assert page_text.page_text(f"""{tag}text</p> and <a href="b" title='c'>more</a>""") == "text\n\nand more"
+    assert page_text.page_text("""<p title = "a > b" id='>'>text""") == "text"
+
+
 def test_any_page_has_a_text(spark):
     pages = ["", None, "<" * 3000, "<b>" * 5000 + "deep", "<table>" * 400 + "x", '<a href="' * 2000, "<td>cell<li>item</td></p></table>"]
     found = spark.createDataFrame([(p,) for p in pages], "html string").select(page_text.visible_text("html").alias("t")).collect()
