@@ -15,6 +15,13 @@ def test_stray_quotes_hide_no_text():
     assert page_text.page_text("""<p title = "a > b" id='>'>text""") == "text"
 
 
+def test_hidden_is_told_from_names_and_values():
+    for given in ('title="ten hidden gems"', 'class="w-full hidden md:flex"', "data-style='display:none'", 'hidden=until-found', 'title="style=\'display:none\'"'):
+        assert page_text.page_text(f"<div {given}>text</div>") == "text"
+    for given in ("hidden", "HIDDEN=''", 'class="a"hidden', 'style="color:red; Display : none !important"', "style=visibility:hidden"):
+        assert page_text.page_text(f"<div {given}>no</div><table><tr><td {given}>no<td>cell</table>") == "cell"
+
+
 def test_any_page_has_a_text(spark):
     pages = ["", None, "<" * 3000, "<b>" * 5000 + "deep", "<table>" * 400 + "x", '<a href="' * 2000, "<td>cell<li>item</td></p></table>"]
     found = spark.createDataFrame([(p,) for p in pages], "html string").select(page_text.visible_text("html").alias("t")).collect()
