@@ -22,6 +22,13 @@ def test_hidden_is_told_from_names_and_values():
         assert page_text.page_text(f"<div {given}>no</div><table><tr><td {given}>no<td>cell</table>") == "cell"
 
 
+def test_deep_pages_keep_their_layout():
+    inner = "<div hidden>no</div><template><b>no</b></template><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>"
+    for tag in ("<font>", "<div>"):
+        assert page_text.page_text(tag * 20_000 + inner) == "- a\n- b\n\nc  d"
+    assert page_text.page_text("<table><tr><td>" * 1000 + "x") == "x"
+
+
 def test_any_page_has_a_text(spark):
     pages = ["", None, "<" * 3000, "<b>" * 5000 + "deep", "<table>" * 400 + "x", '<a href="' * 2000, "<td>cell<li>item</td></p></table>"]
     found = spark.createDataFrame([(p,) for p in pages], "html string").select(page_text.visible_text("html").alias("t")).collect()
