@@ -29,6 +29,14 @@ def test_deep_pages_keep_their_layout():
     assert page_text.page_text("<table><tr><td>" * 1000 + "x") == "x"
 
 
+def test_long_cells_wrap():
+    words, link = "a description of many short words " * 3, "x" * 60
+    lines = page_text.page_text(f"<table><tr><td>{words}<td>12<td>{words}<tr><td>pear<td>7<td>z<tr><td>{link}<td>5<td>y</table>").split("\n")
+    place = lines[0].index("12")
+    assert [line[place:place + 1] for line in lines if line[place:].strip() in ("7   z", "5   y")] == ["7", "5"]
+    assert " ".join(line[:place].strip() for line in lines[:3]) == words.strip() and lines[0].endswith(words.strip()) and link in lines
+
+
 def test_any_page_has_a_text(spark):
     pages = ["", None, "<" * 3000, "<b>" * 5000 + "deep", "<table>" * 400 + "x", '<a href="' * 2000, "<td>cell<li>item</td></p></table>"]
     found = spark.createDataFrame([(p,) for p in pages], "html string").select(page_text.visible_text("html").alias("t")).collect()
