@@ -1,6 +1,6 @@
 """Nearest vectors by inner product, with query-centred collision counting.
 
-The vectors are dealt into blocks.  A block keeps, for each of ``PROJECTIONS``
+The vectors are dealt into blocks of about equal lengths.  A block keeps, for each of ``PROJECTIONS``
 random directions, its vectors' projections in sorted order.  A query opens a
 window around its own projection in each array and widens all of them step by
 step (virtual rehashing); a vector that lies in enough windows is a candidate,
@@ -31,6 +31,8 @@ PROJECTIONS = 80
 #: (and never under 30 times the vectors asked for).
 COLLISIONS = 0.7
 VERIFIED = 0.15
+#: How much longer than its shortest vector a block's longest may be: fewer collisions tell near vectors apart where lengths differ.
+ALIKE = 1.1
 #: The windows' edges around a query's projection, for vectors of length 1, step by step; the last take in everything.
 WIDTHS = np.array([[-1.0], [1.0]]) * np.array([*(0.9 * 1.12 ** np.arange(12)), 1e9])
 
@@ -99,14 +101,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         return rows.where(F.col("vec_id").isNotNull() & ~odd & F.exists(numbers, lambda x: x != 0)) \
             .select("vec_id", numbers.alias("vector"), F.size(numbers).alias("dim")).distinct()
 
-    rows, asked = saved(usable(vectors), "vectors"), usable(queries)
-    blocks = max(1, -(-rows.count() // BLOCK))
-    dealt = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    stored = _packed(rows.withColumn("block", dealt(blocks)), "block")
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    level = F.round(F.log(F.greatest(F.least(square, F.lit(1e308)), F.lit(1e-308))) / (2 * np.log(ALIKE))).cast("int")
+    rows, asked = saved(usable(vectors).withColumn("level", level), "vectors"), usable(queries)
+    dealt = lambda parts: F.pmod(F.xxhash64("vec_id"), parts).cast("int")
+    # each level of length has blocks of its own: the first one's number, and how many
+    blocks, own = 0, []
+    for row in rows.groupBy("level").count().orderBy("level").collect():
+        parts = -(-row["count"] // BLOCK)
+        own += [F.lit(row.level), F.struct(F.lit(blocks).alias("first"), F.lit(parts).alias("parts"))]
+        blocks += parts
+    place = F.create_map(*own)[F.col("level")] if own else F.struct(F.lit(0).alias("first"), F.lit(1).alias("parts"))
+    stored = _packed(rows.withColumn("place", place).withColumn("block", F.col("place.first") + dealt(F.col("place.parts"))), "block")
     groups = max(1, -(-asked.count() // BLOCK))
-    sent = _packed(asked.withColumn("part", dealt(groups)), "part") \
+    sent = _packed(asked.withColumn("part", dealt(F.lit(groups))), "part") \
         .select("dim", F.col("ids").alias("query_ids"), F.col("numbers").alias("queries"),
-                F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+                F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))).alias("block"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, index = None, None

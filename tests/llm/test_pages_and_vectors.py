@@ -76,3 +76,15 @@ def test_nearest_vectors(spark):
         right += len(set(np.lexsort((np.arange(3000), -scores))[:20].tolist()) & set(ids))
     assert right >= 0.9 * 20 * len(found)
     assert found[120] == [i for i in range(100, 121) if i != 120]
+
+
+def test_one_long_vector_spoils_no_search(spark):
+    vectors = np.random.default_rng(1).standard_normal((8000, 64))
+    vectors /= np.sqrt((vectors ** 2).sum(axis=1))[:, None]
+    vectors[99] *= 3
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest_vectors(table, table.where("vec_id % 100 = 0")).collect()}
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(80), np.arange(0, 8000, 100)] = -np.inf
+    right = {(100 * q, int(i)) for q, line in enumerate(scores) for i in np.argsort(-line)[:20]}
+    assert len(found & right) >= 0.9 * len(right)
