@@ -23,7 +23,7 @@ from sitereg.sources.index import indexed_archives, parse_index
 import logging
 
 from sitereg.session import run_dir
-from sitereg.sinks.tables import append, write_table
+from sitereg.sinks.tables import append, materialize, write_table
 from sitereg.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -68,17 +68,20 @@ def qualifying_responses(records: DataFrame, match: str = "substring", suffix: s
     return responses(records).where(cond)
 
 
-def extract_site_pages(records: DataFrame, index_lines: DataFrame, match: str = "substring") -> DataFrame:
+def extract_site_pages(records: DataFrame, index_lines: DataFrame, match: str = "substring",
+                       find: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Site rows with the record id and extraction problems of each page, from one decoding pass.
 
     Pages are decoded where they are read; only what they gave is matched with the indexed archives.
+    With ``find``, the column ``mentions`` lists the page's matches of that pattern; ``keep`` names
+    further columns of the records.
     """
     picked = spread(qualifying_responses(records, match).select(
-        "archive", "record_no", "record_id", "target_uri", "payload"), records)
+        "archive", "record_no", "record_id", *keep, "target_uri", "payload"), records)
     pages = picked.select(
-        "archive", "record_no", "record_id", F.col("target_uri").alias("url"),
-        page_fields(F.col("payload")).alias("p"),
-    ).select("archive", "record_no", "record_id", "url", F.col("p.title").alias("company_name"),
+        "archive", "record_no", "record_id", *keep, F.col("target_uri").alias("url"),
+        page_fields(F.col("payload"), find=find).alias("p"),
+    ).select("archive", "record_no", "record_id", "url", *keep, *(["p.mentions"] if find else []), F.col("p.title").alias("company_name"),
              F.col("p.industry").alias("industry"), F.col("p.title_error").alias("title_error"),
              F.col("p.meta_error").alias("meta_error"))
     return in_indexed_archives(pages, index_lines)
@@ -119,25 +122,30 @@ def reject_reason(sites: DataFrame) -> Column:
     return reason
 
 
-def load_websites(sites: DataFrame, as_of: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+def load_websites(sites: DataFrame, as_of: dt.datetime | None = None,
+                  stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply the websites table's rules; return ``(accepted, rejects)``.
 
     Rejected: values over the column limits, then every row but the first per
     URL (by archive, record_no) as ``duplicate_url``.  Accepted rows are
-    numbered 1..n by URL in binary order.
+    numbered 1..n by URL in binary order.  With rows ``stored`` before, their
+    URLs are duplicates too, and the numbers go on after their largest id.
     """
     # the rows are read three times (limits, first per URL, duplicates) and the
     # numbering samples them again: decode the pages once and reuse the result
     tagged = sites.select(*SITE_COLUMNS).withColumn("reason", reject_reason(sites)).checkpoint(eager=True)
     too_long = tagged.where(F.col("reason").isNotNull())
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    firsts = first_per_key(valid, ["url"], ["archive", "record_no"])
+    firsts, largest = first_per_key(valid, ["url"], ["archive", "record_no"]), 0
+    if stored is not None:
+        firsts = firsts.join(stored.select("url"), "url", "left_anti").select(*SITE_COLUMNS)
+        largest = stored.agg(F.max("website_id")).first()[0] or 0
     duplicates = (valid.join(firsts.select("archive", "record_no"), ["archive", "record_no"], "left_anti")
                   .withColumn("reason", F.lit("duplicate_url")))
     rejects = too_long.unionByName(duplicates)
     numbered = number_rows(firsts, ["url"], "website_id")
     accepted = numbered.select(
-        "website_id", "url", "company_name", "industry",
+        (F.col("website_id") + largest).alias("website_id"), "url", "company_name", "industry",
         F.lit(None).cast("date").alias("crawl_date"),
         load_timestamp(as_of).alias("extracted_at"),
         "archive", "record_no",
@@ -166,16 +174,19 @@ def extract_websites_job(spark: SparkSession, base: str) -> DataFrame:
     """Sites of the indexed archives: one row per .com.au response record.
 
     Writes the sites snapshot and the extraction error log (one row per page
-    whose markup or encoding defeated extraction), appends the sites to the
-    catalog table ``websites``, logs the row counts, and returns the snapshot
-    as written.
+    whose markup or encoding defeated extraction), adds the sites whose URL is
+    new to the catalog table ``websites``, logs the row counts, and returns the
+    snapshot as written.
     """
     out = run_dir(spark, "extract-websites")
     pages = extract_site_pages(read_table(spark, base, "warc_records"),
                                read_table(spark, base, "index_lines")).checkpoint(eager=True)
     write_table(extraction_errors(pages), out, "extraction_errors")
     sites = write_table(pages.select(*SITE_COLUMNS), out, "sites")
-    total = append(sites, "websites", f"{out}/websites")
+    stored = spark.table("websites") if spark.catalog.tableExists("websites") else None
+    accepted, rejects = load_websites(sites, stored=stored)
+    write_table(rejects, out, "website_rejects")
+    total = append(website_table(accepted), "websites", f"{out}/websites")
     log.info("extracted %d site rows into %s; websites now has %d", sites.count(), out, total)
     return sites
 
@@ -188,13 +199,14 @@ def com_au_host_sites_job(spark: SparkSession, base: str) -> DataFrame:
 def load_websites_job(spark: SparkSession, base: str) -> DataFrame:
     """Accepted websites rows: one per URL, numbered by URL, with load stamps.
 
-    Writes the websites table and a rejects table (rows over the column
-    limits or repeating a URL, with the reason) and returns the table as written.
+    Replaces the catalog table ``websites``, writes a rejects table (rows over the
+    column limits or repeating a URL, with the reason) and returns the table as written.
     """
     out = run_dir(spark, "load-websites")
     accepted, rejects = load_websites(sites_from_tables(spark, base))
     write_table(rejects, out, "website_rejects")
-    return write_table(website_table(accepted), out, "websites")
+    materialize(website_table(accepted), "websites", f"{out}/websites")
+    return spark.read.parquet(f"{out}/websites")
 
 
 def page_title_industry_job(spark: SparkSession, base: str) -> DataFrame:

@@ -16,11 +16,15 @@ from sitereg.plans.registry import clean_registry, newest_extract
 from sitereg.plans.sites import (SITE_COLUMNS, WEBSITE_COLUMNS, extract_websites, load_timestamp,
                                  load_websites, website_table)
 from sitereg.session import run_dir
-from sitereg.sinks.tables import materialize, write_parquet
+from sitereg.sinks.tables import materialize, point, write_parquet
 from sitereg.sources.tables import read_table, with_crawl
 
 log = logging.getLogger(__name__)
 
+#: Tables that a full refresh replaces under their names in the catalog.
+PUBLISHED = ("websites", "abr_data", "stg_websites", "stg_abr", "website_abr_mapping")
+
+
 class RefreshFailed(RuntimeError):
     """A refresh stopped before publishing the mapping."""
 
@@ -40,7 +44,8 @@ def refresh(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime | N
     ABN uniqueness test and the non-empty checks run on the staged tables
     before the mapping is published (from ``source_file``, by default the
     newest extract); a failure raises ``RefreshFailed`` and
-    publishes nothing.
+    publishes nothing.  After that, the catalog's names (``PUBLISHED``) are
+    switched to the new tables.
     """
     inputs = [f"{base.rstrip('/')}/{n}.parquet" for n in ("warc_records", "index_lines", "registry_extract")]
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
@@ -55,13 +60,13 @@ def refresh(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime | N
     sites = write("sites_extracted", extract_websites(read_table(spark, base, "warc_records"),
                                                       read_table(spark, base, "index_lines")))
     accepted, rejects = load_websites(sites, as_of)
-    websites = write("websites", accepted)
+    websites = write("websites", website_table(accepted))
     write("website_rejects", rejects)
     raw = read_table(spark, base, "registry_extract")
     source_file = source_file or newest_extract(raw)
     counts["registry_raw"] = raw.where(F.col("source_file") == F.lit(source_file)).count()
     registry = write("abr_data", clean_registry(raw, source_file, as_of))
-    stg_websites = write("stg_websites", website_table(websites))
+    stg_websites = write("stg_websites", websites)
     stg_abr = write("stg_abr", registry)
     write("unique_abn_failures", unique_abn_violations(stg_abr))
     summary = unique_abn_test(stg_abr).first()
@@ -70,6 +75,8 @@ def refresh(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime | N
     if counts["abr_data"] == 0 or counts["websites"] == 0:
         raise RefreshFailed("the clean registry or the websites table is empty")
     write("website_abr_mapping", name_mapping(stg_websites, stg_abr))
+    for name in PUBLISHED:
+        point(spark, name, f"{out_dir}/{name}")
     return RefreshResult(out_dir, f"{out_dir}/website_abr_mapping", counts)
 
 

@@ -11,7 +11,9 @@ import posixpath
 from collections.abc import Iterable
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from sitereg.session import run_dir
 
 
 class OverlappingPathError(ValueError):
@@ -57,16 +59,28 @@ def write_parquet(df: DataFrame, target: str, inputs: Iterable[str] = (), mode:
     return df.sparkSession.read.parquet(target).count()
 
 
+def point(spark: SparkSession, table_name: str, location: str) -> None:
+    """Let a catalog table's name stand for the complete Parquet files at ``location``; the old files stay."""
+    schema = spark.read.parquet(location).schema
+    if spark.catalog.tableExists(table_name):
+        if spark.table(table_name).schema == schema:
+            spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table_name)
+            return
+        spark.sql(f"DROP TABLE {table_name}")
+    spark.catalog.createTable(table_name, path=location, source="parquet", schema=schema)
+
+
 def materialize(df: DataFrame, table_name: str, location: str | None = None) -> int:
     """Store ``df`` as a catalog table, replacing any table of that name; return its row count.
 
-    With ``location`` the table's files go to that folder (a fresh one per
-    version), so replacing never collides with files a previous catalog left.
+    The rows are written to ``location``, a new folder, before the name is
+    switched to them.  So a write that fails leaves the old table as it was,
+    and ``df`` may read it.
     """
-    writer = df.write.mode("overwrite")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(table_name)
+    location = location or f"{run_dir(df.sparkSession, 'catalog-tables')}/{table_name}"
+    df.write.parquet(location)
+    point(df.sparkSession, table_name, location)
     return df.sparkSession.table(table_name).count()
 
 
