@@ -9,7 +9,8 @@ then one of the class's tokens.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,8 @@ HIDDEN = 24
 LANES = 256
 #: Steps that an error is traced back through.
 WINDOW = 16
-#: Steps scored together.
-SCORED = 256
+#: Steps dealt out together, a multiple of the window.
+STEPS = 256
 #: Scores are held between this and its negative, so that their exponentials fit single precision.
 LARGEST = np.float32(40)
 #: The id that ends each text, and so also stands before it.
@@ -37,39 +38,50 @@ def new_weights(seed: int = 1) -> Weights:
             "member_bias": np.zeros((CLASSES, MEMBERS), np.float32)}
 
 
-class Lanes(NamedTuple):
-    """Texts dealt into lanes, the longest lane first: ids and text numbers by step and lane, and the lanes in use at each step."""
+class Block(NamedTuple):
+    """Steps of all lanes in use: each step's token, the one before it, its text's number (-1: none) and whether the text goes on."""
 
     ids: np.ndarray
+    before: np.ndarray
     texts: np.ndarray
-    used: np.ndarray
-
-
-def deal(texts: list[np.ndarray]) -> Lanes:
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    loads = [(0, lane) for lane in range(min(LANES, len(texts)))]
-    lanes: list[list[int]] = [[] for _ in loads]
-    for i in order:
-        load, lane = heapq.heappop(loads)
-        lanes[lane].append(i)
-        heapq.heappush(loads, (load + len(texts[i]), lane))
-    longest = [lane for _, lane in sorted(loads, key=lambda x: (-x[0], x[1]))]
-    sizes = np.array(sorted((load for load, _ in loads), reverse=True))
-    ids, numbers = np.zeros((sizes[0], len(lanes)), np.int32), np.full((sizes[0], len(lanes)), -1, np.int32)
-    for column, lane in enumerate(longest):
-        ids[:sizes[column], column] = np.concatenate([texts[i] for i in lanes[lane]])
-        numbers[:sizes[column], column] = np.repeat(lanes[lane], [len(texts[i]) for i in lanes[lane]])
-    return Lanes(ids, numbers, np.searchsorted(-sizes, -np.arange(sizes[0]), "left"))
-
-
-def _windows(lanes: Lanes, size: int) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
-    """Steps, lanes in use, the ids before each token, and whether the lane's state goes on, window by window."""
-    goes_on = np.vstack((np.zeros((1, lanes.ids.shape[1]), bool), lanes.texts[1:] == lanes.texts[:-1]))
-    before = np.where(goes_on, np.roll(lanes.ids, 1, axis=0), END)
-    for at in range(0, len(lanes.ids), size):
-        steps = slice(at, at + size)
-        n = lanes.used[at]
-        yield steps, n, before[steps, :n], goes_on[steps, :n, None].astype(np.float32)
+    goes_on: np.ndarray
+    #: which lanes of the block before are still in use
+    lanes: np.ndarray
+
+
+def blocks(texts: Iterable[np.ndarray]) -> Iterator[Block]:
+    """Deal texts into lanes as they come: a lane takes the next text when its last one ends.
+
+    Only the texts in the lanes are held, so neither their number nor a long
+    one among short ones costs memory.
+    """
+    waiting = enumerate(texts)
+    own: list[tuple[int, np.ndarray]] = [(-1, np.empty(0, np.int32))] * LANES
+    last_text, last_id = np.full(LANES, -1), np.zeros(LANES, np.int32)
+    while True:
+        ids, numbers = np.full((len(own), STEPS), END, np.int32), np.full((len(own), STEPS), -1)
+        free = [(0, lane) for lane in range(len(own))]  # the lane that is free first takes the next text
+        while free:
+            at, lane = heapq.heappop(free)
+            number, rest = own[lane] if len(own[lane][1]) else next(waiting, (-1, own[lane][1]))
+            if number < 0:
+                own[lane] = number, rest
+                continue
+            n = min(len(rest), STEPS - at)
+            ids[lane, at:at + n], numbers[lane, at:at + n] = rest[:n], number
+            own[lane] = number, rest[n:]
+            if at + n < STEPS:
+                heapq.heappush(free, (at + n, lane))
+        lanes = np.flatnonzero(numbers[:, 0] >= 0)  # the others are done, and no text is waiting
+        if not len(lanes):
+            return
+        own = [own[lane] for lane in lanes]
+        used = (numbers >= 0).sum(axis=1).max()
+        ids, numbers = ids[lanes, :used].T, numbers[lanes, :used].T
+        goes_on = numbers == np.vstack((last_text[lanes], numbers[:-1]))
+        before = np.where(goes_on, np.vstack((last_id[lanes], ids[:-1])), END)
+        last_text, last_id = numbers[-1], ids[-1]
+        yield Block(ids, before, numbers, goes_on[:, :, None].astype(np.float32), lanes)
 
 
 def _forward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
@@ -97,92 +109,114 @@ def _forward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, state: n
     return states, trace
 
 
-def _softmax(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Natural log probability of the wanted columns; and all exponentials with their sums, whose quotients are the probabilities."""
-    np.clip(scores, -LARGEST, LARGEST, out=scores)
-    own = scores[np.arange(len(wanted)), wanted]
+def _softmax(scores: np.ndarray, wanted: np.ndarray, shares: bool) -> np.ndarray:
+    """Natural log probability of the wanted columns.  With ``shares``, ``scores`` become all probabilities, less 1 where wanted."""
+    np.maximum(scores, -LARGEST, out=scores)
+    np.minimum(scores, LARGEST, out=scores)
+    flat = np.arange(0, scores.size, scores.shape[1]) + wanted
+    own = scores.ravel()[flat]
     np.exp(scores, out=scores)
     total = scores @ np.ones(scores.shape[1], np.float32)
-    return own - np.log(total), scores, total[:, None]
+    if shares:
+        scores /= total[:, None]
+        scores.reshape(-1)[flat] -= 1
+    return own - np.log(total)
 
 
 def _output(weights: Weights, h: np.ndarray, ids: np.ndarray, slopes: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probabilities of ``ids`` after states ``h``; with ``slopes``, adds to them and gives those of ``h``."""
+    """Log probabilities of ``ids`` after states ``h``; with ``slopes``, sets its output part and gives the slopes of ``h``."""
     order = np.argsort((ids // MEMBERS).astype(np.uint8), kind="stable")  # each class's rows lie together
     h, classes, members = h[order], ids[order] // MEMBERS, ids[order] % MEMBERS
-    logs, shares, total = _softmax(h @ weights["class"] + weights["class_bias"], classes)
-    back = None
-    if slopes is not None:
-        shares /= total
-        shares[np.arange(len(ids)), classes] -= 1
-        slopes["class"], slopes["class_bias"] = h.T @ shares, shares.sum(axis=0)
-        slopes["member"], slopes["member_bias"] = np.zeros_like(weights["member"]), np.zeros_like(weights["member_bias"])
-        back = shares @ weights["class"].T
     edges = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
-    for c, (a, b) in enumerate(zip(edges, edges[1:])):
-        if a == b:
-            continue
-        found, shares, total = _softmax(h[a:b] @ weights["member"][c] + weights["member_bias"][c], members[a:b])
-        logs[a:b] += found
-        if back is not None:
-            shares /= total
-            shares[np.arange(b - a), members[a:b]] -= 1
-            slopes["member"][c], slopes["member_bias"][c] = h[a:b].T @ shares, shares.sum(axis=0)
-            back[a:b] += shares @ weights["member"][c].T
+    own = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+    shares = h @ weights["class"]
+    shares += weights["class_bias"]
+    inner = np.empty((len(h), MEMBERS), np.float32)
+    for c, rows in own:
+        np.matmul(h[rows], weights["member"][c], out=inner[rows])
+    inner += weights["member_bias"][classes]
+    logs = _softmax(shares, classes, slopes is not None) + _softmax(inner, members, slopes is not None)
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    return logs[place], None if back is None else back[place]
-
-
-def _backward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, trace: list, back: np.ndarray, slopes: Weights) -> None:
-    """Trace the states' slopes back through the window's steps."""
+    if slopes is None:
+        return logs[place], None
+    slopes["class"], slopes["class_bias"] = h.T @ shares, shares.sum(axis=0)
+    slopes["member"], slopes["member_bias"] = np.zeros_like(weights["member"]), np.zeros_like(weights["member_bias"])
+    slopes["member_bias"][[c for c, _ in own]] = np.add.reduceat(inner, [rows.start for _, rows in own])
+    back = np.empty_like(h)
+    for c, rows in own:
+        np.matmul(h[rows].T, inner[rows], out=slopes["member"][c])
+        np.matmul(inner[rows], weights["member"][c].T, out=back[rows])
+    back += shares @ weights["class"].T
+    return logs[place], back[place]
+
+
+def _backward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, trace: list, back: np.ndarray, slopes: Weights) -> np.ndarray:
+    """Trace the states' slopes back through the window's steps.  The slopes of the inputs are those of the returned ids alone."""
     later, inputs = np.zeros_like(back[0]), np.empty((*before.shape, 3 * HIDDEN), np.float32)
-    slopes["state"] = np.zeros_like(weights["state"])
+    through, states = np.empty_like(inputs), np.stack([h for h, *_ in trace])
+    from_state = weights["state"].T.copy()
     for t in range(len(before) - 1, -1, -1):
         h, keep, reset, new, own = trace[t]
         now = back[t] + later
-        fresh = now * (1 - keep) * (1 - new * new)
-        inputs[t, :, :HIDDEN] = now * (h - new) * keep * (1 - keep)
-        inputs[t, :, HIDDEN:2 * HIDDEN] = fresh * own * reset * (1 - reset)
-        inputs[t, :, 2 * HIDDEN:] = fresh
-        through = inputs[t].copy()
-        through[:, 2 * HIDDEN:] *= reset
-        slopes["state"] += h.T @ through
-        later = (now * keep + through @ weights["state"].T) * goes_on[t]
-    flat = before.ravel()
+        kept = now * keep
+        fresh = now - kept
+        fresh *= 1 - new * new
+        given = inputs[t]
+        given[:, :HIDDEN] = (h - new) * kept * (1 - keep)
+        given[:, HIDDEN:2 * HIDDEN] = fresh * own * reset * (1 - reset)
+        given[:, 2 * HIDDEN:] = fresh
+        through[t, :, :2 * HIDDEN] = given[:, :2 * HIDDEN]
+        np.multiply(fresh, reset, out=through[t, :, 2 * HIDDEN:])
+        kept += through[t] @ from_state
+        later = kept * goes_on[t]
+    slopes["state"] = states.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
+    flat = before.ravel().astype(np.uint16)
     order = np.argsort(flat, kind="stable")
-    first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-    slopes["input"] = np.zeros_like(weights["input"])
-    slopes["input"][flat[order[first]]] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
+    firsts = np.flatnonzero(np.diff(flat[order].astype(np.int32), prepend=-1))
+    slopes["input"] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], firsts)
+    return flat[order[firsts]]
 
 
-def train(weights: Weights, sums: Weights, texts: list[np.ndarray], rate: float) -> None:
+def train(weights: Weights, sums: Weights, texts: Iterable[np.ndarray], rate: float) -> None:
     """One pass over ``texts``, changing ``weights`` after each window; ``sums`` are the squared slopes so far (Adagrad)."""
-    lanes = deal(texts)
-    state = np.zeros((lanes.ids.shape[1], HIDDEN), np.float32)
-    for steps, n, before, goes_on in _windows(lanes, WINDOW):
-        states, trace = _forward(weights, before, goes_on, state[:n])
-        state = states[-1]
-        used = lanes.texts[steps, :n] >= 0
-        slopes: Weights = {}
-        back = np.zeros_like(states)
-        _, back[used] = _output(weights, states[used], lanes.ids[steps, :n][used], slopes)
-        _backward(weights, before, goes_on, trace, back, slopes)
-        for name, slope in slopes.items():
-            slope /= np.sqrt(used.sum())
-            sums[name] += slope * slope
-            weights[name] -= rate * slope / np.sqrt(sums[name] + 1e-6)
-
-
-def log_probabilities(weights: Weights, texts: list[np.ndarray]) -> np.ndarray:
-    """The natural log probability of each whole text."""
-    lanes, found = deal(texts), np.zeros(len(texts))
-    state = np.zeros((lanes.ids.shape[1], HIDDEN), np.float32)
-    for steps, n, before, goes_on in _windows(lanes, SCORED):
-        states, _ = _forward(weights, before, goes_on, state[:n])
-        state = states[-1]
-        numbers = lanes.texts[steps, :n]
-        used = numbers >= 0
-        logs, _ = _output(weights, states[used], lanes.ids[steps, :n][used])
-        found += np.bincount(numbers[used], logs, len(texts))
-    return found
+    state = np.zeros((LANES, HIDDEN), np.float32)
+    for block in blocks(texts):
+        state = state[block.lanes]
+        for at in range(0, len(block.ids), WINDOW):
+            steps = slice(at, at + WINDOW)
+            before, goes_on, used = block.before[steps], block.goes_on[steps], block.texts[steps] >= 0
+            states, trace = _forward(weights, before, goes_on, state)
+            state = states[-1]
+            slopes: Weights = {}
+            back = np.zeros_like(states)
+            _, back[used] = _output(weights, states[used], block.ids[steps][used], slopes)
+            touched = _backward(weights, before, goes_on, trace, back, slopes)
+            for name, slope in slopes.items():
+                rows = touched if name == "input" else slice(None)
+                slope /= np.float32(np.sqrt(used.sum()))
+                squares = sums[name][rows] + slope * slope
+                sums[name][rows] = squares
+                squares += np.float32(1e-6)
+                slope /= np.sqrt(squares, out=squares)
+                slope *= np.float32(rate)
+                weights[name][rows] -= slope
+
+
+def log_probabilities(weights: Weights, texts: Iterable[np.ndarray]) -> Iterator[tuple[int, float]]:
+    """The number and natural log probability of each whole text, as soon as it ends; none of them may be empty."""
+    state, found = np.zeros((LANES, HIDDEN), np.float32), defaultdict(float)
+    for block in blocks(texts):
+        state, logs, used = state[block.lanes], [], block.texts >= 0
+        for at in range(0, len(block.ids), WINDOW):
+            steps = slice(at, at + WINDOW)
+            states, _ = _forward(weights, block.before[steps], block.goes_on[steps], state)
+            state = states[-1]
+            logs.append(_output(weights, states[used[steps]], block.ids[steps][used[steps]])[0])
+        numbers, place = np.unique(block.texts[used], return_inverse=True)
+        for number, log in zip(numbers.tolist(), np.bincount(place, np.concatenate(logs)).tolist()):
+            found[number] += log
+        going_on = set(block.texts[-1].tolist())
+        for number in [n for n in found if n not in going_on]:
+            yield number, found.pop(number)
+    yield from found.items()

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import pickle
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ CARRIED = 100_000
 #: Documents of the first short pass, and the step sizes of both passes.
 FIRST_DOCUMENTS = 2000
 FIRST_RATE, RATE = 0.1, 0.03
+#: Tasks' weights averaged at once, and scored rows handed on together.
+MERGED, ROWS = 64, 500
 #: Words that a task counts before it hands its counts on.
 HELD = 400_000
 #: Stands for the end of a text among the words, none of which is empty.
@@ -66,7 +69,7 @@ def _words(texts: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
 def count_words(docs: DataFrame) -> DataFrame:
     """``(word, n)`` over all of ``docs(text)``, with the end of each text as an empty word."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[bytes, int] = {}
 
         def rows() -> pa.RecordBatch:
@@ -83,7 +86,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                     yield rows()
         yield rows()
 
-    return docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long") \
+    return docs.select(F.col("text").cast("binary")).mapInArrow(counted, "word binary, n long") \
         .groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -121,57 +124,64 @@ def _training(vocabulary: Vocabulary, weights: gru.Weights, rate: float) -> Call
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = {name: values.copy() for name, values in weights.items()}
         sums, seen = {name: np.full_like(values, 1e-2) for name, values in own.items()}, 0
-        for batch in batches:
-            for texts in _texts(batch):
-                distinct, places = _words(texts)
-                ids = vocabulary.encode(distinct)
-                gru.train(own, sums, [ids[p] for p in places], rate)
-                seen += sum(map(len, places))
+
+        def ids() -> Iterator[np.ndarray]:
+            nonlocal seen
+            for batch in batches:
+                for texts in _texts(batch):
+                    distinct, places = _words(texts)
+                    encoded = vocabulary.encode(distinct)
+                    for p in places:
+                        seen += len(p)
+                        yield encoded[p]
+
+        gru.train(own, sums, ids(), rate)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(own)], pa.binary()), pa.array([seen])], ["weights", "seen"])
+            yield _trained(own, seen)
 
     return learn
 
 
-def _mean(rows: Iterator) -> gru.Weights | None:
-    """The mean of the tasks' weights by the tokens that they saw, one task's at a time."""
-    total, mean = 0, None
-    for row in rows:
-        total += row.seen
-        own = pickle.loads(row.weights)
-        mean = own if mean is None else {k: v + (own[k] - v) * np.float32(row.seen / total) for k, v in mean.items()}
-    return mean
+TRAINED = "weights binary, seen long"
 
 
-def _averaged(trained: DataFrame) -> gru.Weights | None:
-    """Average within groups of tasks first, so that the driver gets the weights of few."""
+def _trained(weights: gru.Weights, seen: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(weights)], pa.binary()), pa.array([seen], pa.int64())], ["weights", "seen"])
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = []
 
-        def rows() -> Iterator:
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    seen.append(batch.column("seen")[i].as_py())
-                    yield _Trained(batch.column("weights")[i].as_py(), seen[-1])
+def _mean(rows: Iterable[tuple[bytes, int]]) -> tuple[gru.Weights | None, int]:
+    """The mean of several tasks' weights by the tokens that they saw, one task's at a time; and all their tokens."""
+    total, mean = 0, None
+    for weights, seen in rows:
+        total += seen
+        own = pickle.loads(weights)
+        mean = own if mean is None else {k: v + (own[k] - v) * np.float32(seen / total) for k, v in mean.items()}
+    return mean, total
 
-        if mean := _mean(rows()):
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(mean)], pa.binary()), pa.array([sum(seen)])], ["weights", "seen"])
 
-    return _mean(trained.repartition(8).mapInArrow(merge, "weights binary, seen long").toLocalIterator())
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    mean, seen = _mean((w.as_py(), n.as_py()) for batch in batches for w, n in zip(*batch.columns))
+    if mean is not None:
+        yield _trained(mean, seen)
 
 
-class _Trained:
-    def __init__(self, weights: bytes, seen: int):
-        self.weights, self.seen = weights, seen
+def _averaged(trained: DataFrame) -> gru.Weights | None:
+    """Average groups of tasks, then groups of groups, until the driver can take the few that are left."""
+    level, merged = 0, saved(trained, "trained-0")
+    while (n := merged.count()) > MERGED:
+        level += 1
+        merged = saved(merged.repartition(-(-n // MERGED)).mapInArrow(_merge, TRAINED), f"trained-{level}")
+    return _mean((row.weights, row.seen) for row in merged.toLocalIterator())[0]
 
 
 def learn_model(docs: DataFrame, vocabulary: Vocabulary) -> gru.Weights:
     """Train on all of ``docs(doc_id, text)``; without any, the network keeps its first random weights."""
-    run = lambda rows, weights, rate: rows.select(F.col("text").cast("binary")).mapInArrow(
-        _training(vocabulary, weights, rate), "weights binary, seen long")
-    few = docs.orderBy(F.xxhash64("doc_id")).limit(FIRST_DOCUMENTS)
-    weights = _mean(run(few.coalesce(1), gru.new_weights(), FIRST_RATE).toLocalIterator()) or gru.new_weights()
+    run = lambda rows, weights, rate: rows.select(F.col("text").cast("binary")).mapInArrow(_training(vocabulary, weights, rate), TRAINED)
+    # the first documents are picked by their ids alone, so that only their own texts are moved
+    hashed = F.xxhash64("doc_id")
+    last = docs.select(hashed.alias("hash")).orderBy("hash").limit(FIRST_DOCUMENTS).agg(F.max("hash")).first()[0]
+    few = docs.where(hashed <= F.lit(last)).limit(FIRST_DOCUMENTS).repartition(1)
+    weights = _mean((row.weights, row.seen) for row in run(few, gru.new_weights(), FIRST_RATE).toLocalIterator())[0] or gru.new_weights()
     return _averaged(run(docs, weights, RATE)) or weights
 
 
@@ -181,22 +191,31 @@ def _scoring(vocabulary: Vocabulary, weights: gru.Weights) -> Callable:
     every = np.log10(vocabulary.tokens + vocabulary.words + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for texts in _texts(batch):
-                distinct, places = _words(texts)
-                ids = vocabulary.encode(distinct)
-                counts = np.array([carried.get(word, -1) for word in distinct])
-                logs = np.log10(np.maximum(counts, 0) + 1)
-                # a word without an id of its own has its share of its group
-                shares = np.where((ids > 0) & (ids <= ENDINGS), logs - groups[np.minimum(ids, ENDINGS)], 0)
-                network = gru.log_probabilities(weights, [ids[p] for p in places]) / np.log(10)
-                for p, log in zip(places, network):
-                    rows.append((len(p), int((counts[p] > 0).sum()), logs[p].sum() - len(p) * every, log + shares[p].sum(),
-                                 [distinct[i] for i in p[counts[p] < 0]]))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *columns],
+        open_rows: dict[int, tuple] = {}
+        numbers = count()
+
+        def ids() -> Iterator[np.ndarray]:
+            """Each text's ids; the rest of its row waits for the network's score."""
+            for batch in batches:
+                keys = zip(batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist())
+                for texts in _texts(batch):
+                    distinct, places = _words(texts)
+                    encoded = vocabulary.encode(distinct)
+                    counts = np.array([carried.get(word, -1) for word in distinct])
+                    logs = np.log10(np.maximum(counts, 0) + 1)
+                    # a word without an id of its own has its share of its group
+                    shares = np.where((encoded > 0) & (encoded <= ENDINGS), logs - groups[np.minimum(encoded, ENDINGS)], 0)
+                    for p in places:
+                        open_rows[next(numbers)] = (*next(keys), len(p), int((counts[p] > 0).sum()), logs[p].sum() - len(p) * every, shares[p].sum(),
+                                                [distinct[i] for i in p[counts[p] < 0]])
+                        yield encoded[p]
+
+        scored = gru.log_probabilities(weights, ids())
+        while rows := [(*open_rows.pop(number), log / np.log(10)) for number, log in islice(scored, ROWS)]:
+            *columns, shares, rare, logs = zip(*rows)
+            columns += [[a + b for a, b in zip(shares, logs)], rare]
+            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)],
                                              ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     return score
