@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitereg.llm.common import fold, per_text
+from sitereg.llm.common import fold, per_text, saved
 from sitereg.sources.tables import read_table
 
 CHUNK, OVERLAP = 128, 32
 FILTERS, WIDTH, STRIDE, LAYER = 24, 8, 2, 16
-#: Labelled documents that the network is fitted on at most, and chunks taken from all over each: 10 MB in all.
-FITTED_DOCUMENTS, FITTED_CHUNKS = 6000, 12
+#: The network is fitted on so many labelled documents at most, each of them whole.  They have at most so many
+#: bytes together, and longer documents than the last number aren't among them.
+FITTED_DOCUMENTS, FITTED_BYTES, FITTED_LENGTH = 6000, 40 << 20, 1 << 20
 PASSES, RATE = 14, 0.004
 #: From this score on a document counts as good.
 GOOD = 0.3
@@ -86,25 +87,23 @@ def fit(samples: list[np.ndarray], labels: np.ndarray, seed: int = 3) -> Network
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> Network:
-    """Fit on ``docs(doc_id, text)`` with ``labels(doc_id, quality)``, on ``FITTED_DOCUMENTS`` of them at most.
+    """Fit on whole texts of ``docs(doc_id, text)`` with ``labels(doc_id, quality)``.
 
-    They are chosen by a hash of their doc_id.  Without labelled texts the
-    network stays as it was drawn, and its scores mean nothing.
+    The sample is bounded by ``FITTED_DOCUMENTS``, ``FITTED_BYTES`` and
+    ``FITTED_LENGTH`` and chosen by a hash of the doc_id.  Of several labels
+    for one doc_id the greatest counts, of several texts the first in order.
+    Without labelled texts the network stays as it was drawn, and its scores
+    mean nothing.
     """
     chosen = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED_DOCUMENTS)
-
-    def some(texts: pa.Array) -> pa.Array:
-        taken = []
-        for text in texts.to_pylist():
-            rows = chunks(text or b"")
-            taken.append(rows[np.unique(np.linspace(0, len(rows) - 1, FITTED_CHUNKS).astype(int))].tobytes())
-        return pa.array(taken, pa.binary())
-
-    fitted = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
-        .select("doc_id", "quality", per_text(some, "binary", "text").alias("chunks")).toPandas()
-    fitted = fitted.sort_values(["doc_id", "chunks"]).drop_duplicates("doc_id")
-    return fit([np.frombuffer(rows, np.uint8).reshape(-1, CHUNK) for rows in fitted.chunks], fitted.quality.to_numpy(np.float32))
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    sample = saved(docs.select("doc_id", text.alias("text")).where(F.octet_length("text") <= FITTED_LENGTH).join(F.broadcast(chosen), "doc_id")
+                   .groupBy("doc_id", "quality").agg(F.min("text").alias("text")), "quality-sample")
+    # at most FITTED_DOCUMENTS rows, so one task can add up their sizes
+    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitted = sample.withColumn("so_far", so_far).where(F.col("so_far") <= FITTED_BYTES).orderBy("doc_id").toPandas()
+    return fit([chunks(text) for text in fitted.text], fitted.quality.to_numpy(np.float32))
 
 
 def quality_score(text: str | Column, network: Network) -> Column:
