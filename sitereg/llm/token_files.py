@@ -37,8 +37,8 @@ from sitereg.sources.tables import read_table
 
 #: Ids in a block, about; a longer document is a block of its own.
 BLOCK_TOKENS = 1 << 19
-#: Words whose ids a worker remembers from one batch to the next; beyond these, the memory starts anew.
-REMEMBERED = 1_000_000
+#: Bytes of words and ids that a worker remembers from one batch to the next; beyond these, the memory starts anew.
+REMEMBERED = 64 << 20
 BLOCKS = ("shard int, block long, shard_offset long, doc_ids array<long>, lengths array<long>, words binary, "
           "states binary, offsets array<long>, checksum long")
 
@@ -47,12 +47,13 @@ class TextEncoder:
 
     Such a vocabulary splits a text at every space that has no white space on
     either side, so the words between these spaces encode independently.
-    Texts with other spaces are encoded as they are.
+    Texts with other spaces, or with a token that was added to the vocabulary
+    and may hold any characters, are encoded as they are.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         pieces = self.tokenizer.get_vocab(with_added_tokens=True)
         self.after_space = np.zeros(max(pieces.values()) + 1, bool)
         self.after_space[[i for piece, i in pieces.items() if piece.startswith("\u0120")]] = True  # stands for a space
@@ -79,7 +80,7 @@ class TextEncoder:
 
     def recall(self, words: list[str]) -> np.ndarray:
         """The places of distinct words among the known ones; those that are new are encoded and added."""
-        if len(self.known) > REMEMBERED:
+        if self.known.nbytes + self.ids.nbytes > REMEMBERED:
             self.forget()
         asked = pa.array(words, pa.large_string())
         places = pc.index_in(asked, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
@@ -93,7 +94,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """The ids of each text, with ``end_id`` after it."""
-        distinct, codes, bounds = distinct_words(texts)
+        distinct, codes, bounds = distinct_words(["" if any(token in text for token in self.added) else text for text in texts])
         odd = np.array([not w or w[0].isspace() or w[-1].isspace() for w in distinct], bool)
         places = self.recall([w for w, skip in zip(distinct, odd) if not skip])
         starts, sizes = np.zeros((2, len(distinct)), np.int64)
