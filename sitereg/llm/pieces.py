@@ -31,8 +31,8 @@ from sitereg.llm.common import distinct_words, gather, per_text, slabs
 from sitereg.sources.tables import read_table
 
 SPACE = "▁"
-#: Words whose ids, and pairs of pieces whose test, a worker remembers; when full, the memory starts anew.
-REMEMBERED = 250_000
+#: Pairs of pieces whose test a worker remembers, and ids of words; when full, the memory starts anew.
+REMEMBERED, REMEMBERED_IDS = 250_000, 1_000_000
 
 
 class PieceTable:
@@ -76,6 +76,7 @@ class PieceEncoder:
         self.firsts: dict[int, list[tuple[str, float]] | None] = {}
         self.lasts: dict[int, list[tuple[str, float]] | None] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.remembered = 0
         letters = {i: piece.replace(SPACE, " ").encode() for i, piece in self.pieces.items()}
         letters |= {i: bytes([value]) for value, i in table.byte_ids.items()}
         every = [letters.get(i, b"") for i in range(table.size)]
@@ -163,10 +164,13 @@ class PieceEncoder:
         end = np.array([self.table.end_id], np.int32)
         distinct, codes, bounds = distinct_words(texts)
         known = self.known
-        found = [known[word] if word in known else self.encode_segment(SPACE + word) for word in distinct]
-        if len(known) > REMEMBERED:
+        new = {word: self.encode_segment(SPACE + word) for word in distinct if word not in known}
+        known.update(new)
+        found = [known[word] for word in distinct]
+        self.remembered += sum(map(len, new.values()))
+        if self.remembered > REMEMBERED_IDS:
             known.clear()
-        known.update(zip(distinct, found))
+            self.remembered = 0
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat, ends = gather(np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), (np.cumsum(sizes) - sizes)[codes], sizes[codes])
         # spaces beside other spaces are encoded together with them

@@ -83,22 +83,26 @@ def url_parts(url: str | Column) -> tuple[Column, Column]:
     return F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), part(2)
 
 
-def _keys(place: bytes, lengths: list[int]) -> list[str]:
-    """What a URL, given as host and path, can ask for: the host and its parent domains with each beginning of the path, longest first."""
+def _keys(place: bytes, lengths: list[int], labels: int) -> list[str]:
+    """What a URL, given as host and path, can ask for, longest first.
+
+    That is the host and its parent domains of up to ``labels`` labels, as no
+    rule has more, with each beginning of the path.
+    """
     host, slash, path = place.decode("utf-8", "replace").partition("/")
-    labels, path = host.split("."), slash + path
-    hosts = [".".join(labels[i:]) for i in range(len(labels))]
+    parts, path = host.rsplit(".", labels), slash + path
+    hosts = [".".join(parts[i:]) for i in range(len(parts) > labels, len(parts))]
     return sorted({h + path[:n] for h in hosts for n in lengths if n <= len(path)}, key=lambda key: (-len(key), key))
 
 
-def build_cascade(places: DataFrame, listed: list[str], lengths: list[int]) -> Cascade:
+def build_cascade(places: DataFrame, listed: list[str], lengths: list[int], labels: int) -> Cascade:
     """A cascade of ``listed`` keys over all that ``places(place)``, distinct hosts with paths, can ask for."""
-    most = places.agg(F.sum(F.size(F.split("place", r"\."))).alias("n")).first().n or 0
+    most = places.agg(F.sum(F.least(F.size(F.split("place", r"\.")), F.lit(labels))).alias("n")).first().n or 0
     first = Filter.of(listed, min(0.5, math.sqrt(0.5) * max(1, len(listed)) / max(1, most * len(lengths))), 0)
     known = set(listed)
 
     def mistakes(batch: pa.Array) -> pa.Array:
-        return pa.array([[key for key in _keys(place, lengths) if key in first and key not in known]
+        return pa.array([[key for key in _keys(place, lengths, labels) if key in first and key not in known]
                          for place in batch.to_pylist()], pa.list_(pa.string()))
 
     passed = places.select(F.explode(per_text(mistakes, "array<string>", "place")).alias("key")).distinct()
@@ -116,15 +120,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow")
     host, path = url_parts("url")
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     lengths = sorted({len(rule) - rule.index("/") for rule in rules})
+    labels = max((rule.partition("/")[0].count(".") + 1 for rule in rules), default=1)
     # what follows the longest rule's path makes no difference, so that few distinct places are left to look at
     places = parts.select(F.concat("host", F.substring("path", 1, max(lengths, default=0))).alias("place")).distinct()
-    cascades = {verdict: build_cascade(places, [rule for rule in rules if rules[rule] == verdict], lengths)
+    cascades = {verdict: build_cascade(places, [rule for rule in rules if rules[rule] == verdict], lengths, labels)
                 for verdict in sorted(set(rules.values()))}
 
     def judge(batch: pa.Array) -> pa.Array:
         found = []
         for place in batch.to_pylist():
-            found.append(next(({"rule": key, "verdict": verdict} for key in _keys(place, lengths) for verdict, listed in cascades.items()
+            found.append(next(({"rule": key, "verdict": verdict} for key in _keys(place, lengths, labels) for verdict, listed in cascades.items()
                                if key in listed), {"rule": None, "verdict": default}))
         return pa.array(found, pa.struct([("rule", pa.string()), ("verdict", pa.string())]))
 

@@ -1,6 +1,8 @@
 import re
+import tracemalloc
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -87,14 +89,71 @@ def test_held_out_quality_and_language(spark, small):
     assert np.mean([r.lang_pred == r.lang for r in told]) >= 0.9
 
 
-def test_network_gives_probabilities():
-    weights = gru.new_weights()
+def plain_log_probability(weights, ids):
+    """One token after the other, in double precision."""
+    w = {name: values.astype(float) for name, values in weights.items()}
+    n, h, before, total = gru.HIDDEN, np.zeros(gru.HIDDEN), gru.END, 0
+    for token in ids:
+        given, own = w["input"][before], h @ w["state"]
+        keep, reset = (1 / (1 + np.exp(-(given + own)[i * n:(i + 1) * n])) for i in (0, 1))
+        new = np.tanh(given[2 * n:] + reset * own[2 * n:])
+        h, before = keep * h + (1 - keep) * new, token
+        c, m = divmod(token, gru.MEMBERS)
+        for scores, wanted in ((h @ w["class"] + w["class_bias"], c), (h @ w["member"][c] + w["member_bias"][c], m)):
+            total += scores[wanted] - np.log(np.exp(scores).sum())
+    return total
+
+
+def test_scores_equal_a_plain_network(monkeypatch):
+    """Texts of all lengths, more than there are lanes, and lanes that go on over blocks of steps."""
+    monkeypatch.setattr(gru, "LANES", 3)
+    monkeypatch.setattr(gru, "STEPS", 32)
+    draw, weights = np.random.default_rng(8), gru.new_weights()
     for values in weights.values():
-        values *= 3
-    start = [np.array([7, 300], np.int32)]
-    given = gru.log_probabilities(weights, start)[0]
-    every = gru.log_probabilities(weights, [np.array([7, 300, i], np.int32) for i in range(gru.VOCABULARY)])
-    assert abs(np.exp(every - given).sum() - 1) < 1e-3
+        values += draw.normal(0, 0.3, values.shape).astype(np.float32)
+    texts = [draw.integers(0, gru.VOCABULARY, n).astype(np.int32) for n in (1, 2, 200, 3, 33, 64, 1, 31, 7, 90)]
+    found = dict(gru.log_probabilities(weights, texts))
+    assert [found[i] for i in range(len(texts))] == pytest.approx([plain_log_probability(weights, ids) for ids in texts], rel=1e-4)
+    assert list(gru.log_probabilities(weights, [])) == []
+
+
+def test_network_steps_down_the_slope(monkeypatch):
+    """The first step's direction is that of the loss, measured by small changes of the weights."""
+    draw, weights = np.random.default_rng(9), gru.new_weights()
+    texts = [draw.integers(0, 300, 12).astype(np.int32) for _ in range(20)]
+    loss = lambda w: -sum(plain_log_probability(w, ids) for ids in texts)
+    after, sums = {k: v.copy() for k, v in weights.items()}, {k: np.full_like(v, 1e12) for k, v in weights.items()}
+    gru.train(after, sums, texts, 1e6 * np.sqrt(240))  # with such sums, a step is the slope itself
+    for name in weights:
+        slope = weights[name].astype(float) - after[name]
+        size = 1e-3 / np.abs(slope).max()
+        up, down = ({**weights, name: weights[name] + sign * size * slope} for sign in (1, -1))
+        assert (loss(up) - loss(down)) / (2 * size) == pytest.approx((slope ** 2).sum(), rel=0.02), name
+
+
+def test_long_texts_cost_no_memory():
+    """A made-up text of 30,000 words among short ones; dealing out all of them at once would take 60 MB and more."""
+    texts = (np.full(30_000 if i == 100 else 40, i % 4000, np.int32) for i in range(1000))
+    tracemalloc.start()
+    gru.train(gru.new_weights(), {k: np.full_like(v, 1e-2) for k, v in gru.new_weights().items()}, texts, 0.01)
+    assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    tracemalloc.stop()
+
+
+def test_quality_learns_from_all_of_a_text(spark, monkeypatch):
+    """Made-up long texts, of which the bad ones have one bad line somewhere."""
+    draw = np.random.default_rng(6)
+    def text(good):
+        lines = [" ".join(draw.choice(["bread", "salt", "river", "mill", "town"], 12)) for _ in range(40)]
+        if not good:
+            lines[draw.integers(40)] = "$$$ BUY!!! $$$ NOW!!! " * 4
+        return "\n".join(lines)
+    rows = [(i, text(i % 2), i % 2) for i in range(400)] + [(1000, None, 1), (None, "", 0), (1001, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    network = quality.learn_quality(docs.drop("quality"), docs.where("doc_id < 300 or doc_id > 900 or doc_id is null").select("doc_id", "quality"))
+    judged = docs.select("doc_id", "quality", quality.quality_score("text", network).alias("score")).collect()
+    assert np.mean([(r.score >= 0.5) == r.quality for r in judged if r.doc_id and 300 <= r.doc_id < 400]) > 0.95
+    assert all(0 <= r.score <= 1 for r in judged)
 
 
 def test_network_learns_from_every_token():

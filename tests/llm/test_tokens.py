@@ -14,14 +14,13 @@ from sitereg.session import run_dir
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES = os.path.join(FOLDER, "byte_bpe_50k.json")
-SHARDS = st.sampled_from(["the", "ing", " ", "  ", "a", "é", "漢", "\n", "▁", "12", "...", "😀", "\x00", "<s>", "aaaa", "\u3000", "'s"])
+SHARDS = st.sampled_from(["the", "ing", " ", "  ", "a", "é", "漢", "\n", "▁", "12", "...", "😀", "\x00", "<s>", "aaaa", "\u3000", "'s", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")
 def coders():
     model = pieces.default_model()
     tokenizer = Tokenizer.from_file(BYTES)
-    tokenizer.encode_special_tokens = True
     with open(BYTES, encoding="utf-8") as file:
         return (pieces.PieceEncoder(pieces.PieceTable(model)), sentencepiece.SentencePieceProcessor(model_file=model),
                 token_files.TextEncoder(file.read()), tokenizer)
@@ -65,3 +64,15 @@ def test_pieces_of_odd_rows(docs, coders):
     for row, text in zip(pieces.with_pieces(docs, pieces.default_model()).collect(), docs.collect()):
         assert row.ids == coders[1].encode(text.text or "") + [2]
         assert row.decoded == (text.text or "").replace("▁", " ")
+
+
+def test_texts_without_spaces_are_not_all_remembered(coders):
+    """Made-up texts, each of which is one word."""
+    ours, _, words, _ = coders
+    draw = np.random.default_rng(4)
+    texts = ["".join(map(chr, row)) for row in draw.integers(0x4E00, 0x9000, (3000, 1000))]
+    for i in range(0, len(texts), 100):
+        ours.encode(texts[i:i + 100])
+        words.encode(texts[i:i + 100], 2)
+        assert sum(map(len, ours.known.values())) <= pieces.REMEMBERED_IDS
+        assert words.known.nbytes + words.ids.nbytes <= token_files.REMEMBERED + (2 << 20)
