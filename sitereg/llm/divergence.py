@@ -232,7 +232,9 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, r
     # only the sums are spread over the tasks; a term's value comes from its one stripe
     values = measured.groupBy("lang", "source", "part", F.col("item").cast("string").alias("item")).agg(F.sum("value").alias("value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    return values.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= reported))
+    ranked = lambda part: values.where(F.col("part") == part).withColumn("rank", F.row_number().over(order))
+    # ranked apart, so that terms beyond the reported ones are dropped before they are brought together
+    return ranked("pair").unionByName(ranked("term").where(F.col("rank") <= reported))
 
 
 def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
