@@ -28,23 +28,28 @@ def number_mapping(pairs: DataFrame) -> DataFrame:
     return number_rows(pairs, [F.col("website_id").asc(), F.col("abn").asc_nulls_last()], "mapping_id")
 
 
-def name_mapping(sites: DataFrame, companies: DataFrame, match_blank: bool = True,
-                 hot_rows: int = 100_000) -> DataFrame:
-    """Left join on exact company name; null matches nothing.
+def name_pairs(sites: DataFrame, companies: DataFrame, match_blank: bool = True, hot_rows: int = 100_000,
+               site_key: str = "website_id") -> DataFrame:
+    """``(<site_key>, abn, confidence_score)``: left join on exact company name; null matches nothing.
 
     With ``match_blank`` (the default) a blank title ``''`` matches every
     company whose name is blank; without it, blank titles stay unmatched.
     Names held by more than ``hot_rows`` companies are joined in salted
     buckets, so one generic name cannot pile its matches into one task.
     """
-    s = sites.select("website_id", F.col("company_name").alias("site_name"))
+    s = sites.select(site_key, F.col("company_name").alias("site_name"))
     c = companies.select("abn", F.col("company_name").alias("reg_name"))
     extra = None if match_blank else F.col("site_name") != F.lit("")
-    pairs = salted_left_join(s, c, "site_name", "reg_name", hot_rows=hot_rows, extra_condition=extra).select(
-        "website_id", "abn",
+    return salted_left_join(s, c, "site_name", "reg_name", hot_rows=hot_rows, extra_condition=extra).select(
+        site_key, "abn",
         F.when(F.col("site_name") == F.col("reg_name"), F.lit(MATCH_SCORE))
         .otherwise(F.lit(NO_MATCH_SCORE)).cast("double").alias("confidence_score"))
-    return number_mapping(pairs).select(*MAPPING_COLUMNS)
+
+
+def name_mapping(sites: DataFrame, companies: DataFrame, match_blank: bool = True,
+                 hot_rows: int = 100_000) -> DataFrame:
+    """The pairs by exact name as a numbered mapping table."""
+    return number_mapping(name_pairs(sites, companies, match_blank, hot_rows)).select(*MAPPING_COLUMNS)
 
 
 def site_company_profile(mapping: DataFrame, sites: DataFrame, companies: DataFrame) -> DataFrame:

@@ -200,33 +200,36 @@ def stream_registry_upsert(spark: SparkSession, extract_path: str, state_dir: st
 # ---------------------------------------------------------------- jobs
 
 
+# Each job drains its stream into a new state folder; given one of an earlier call, it goes on from there.
+
+
 def _path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def streaming_site_extraction_job(spark: SparkSession, base: str) -> DataFrame:
+def streaming_site_extraction_job(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Sites extracted as a stream of archive records, exactly once."""
     return stream_site_extraction(spark, _path(base, "warc_records"), read_table(spark, base, "index_lines"),
-                                  run_dir(spark, "stream-sites"))
+                                  state_dir or run_dir(spark, "stream-sites"))
 
 
-def fetch_failure_windows_job(spark: SparkSession, base: str) -> DataFrame:
+def fetch_failure_windows_job(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Hourly fetch attempts, failures, archives and bytes from the streamed fetch log."""
-    return stream_fetch_windows(spark, _path(base, "fetch_log"), run_dir(spark, "stream-fetch"))
+    return stream_fetch_windows(spark, _path(base, "fetch_log"), state_dir or run_dir(spark, "stream-fetch"))
 
 
-def streaming_capture_counts_job(spark: SparkSession, base: str) -> DataFrame:
+def streaming_capture_counts_job(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Captures and distinct URLs per crawl, day and host from streamed records."""
     return stream_capture_counts(spark, _path(base, "warc_records"), read_table(spark, base, "crawl_runs"),
-                                 run_dir(spark, "stream-captures"))
+                                 state_dir or run_dir(spark, "stream-captures"))
 
 
-def first_seen_sites_job(spark: SparkSession, base: str) -> DataFrame:
+def first_seen_sites_job(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Each URL once, at its first capture, from streamed records."""
     return stream_first_seen(spark, _path(base, "warc_records"), read_table(spark, base, "crawl_runs"),
-                             run_dir(spark, "stream-first-seen"))
+                             state_dir or run_dir(spark, "stream-first-seen"))
 
 
-def streaming_registry_upsert_job(spark: SparkSession, base: str) -> DataFrame:
+def streaming_registry_upsert_job(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """The registry after streaming every extract in, file by file."""
-    return stream_registry_upsert(spark, _path(base, "registry_extract"), run_dir(spark, "stream-registry"))
+    return stream_registry_upsert(spark, _path(base, "registry_extract"), state_dir or run_dir(spark, "stream-registry"))
