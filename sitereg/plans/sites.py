@@ -174,19 +174,21 @@ def extract_websites_job(spark: SparkSession, base: str) -> DataFrame:
     """Sites of the indexed archives: one row per .com.au response record.
 
     Writes the sites snapshot and the extraction error log (one row per page
-    whose markup or encoding defeated extraction), adds the sites whose URL is
-    new to the catalog table ``websites``, logs the row counts, and returns the
-    snapshot as written.
+    whose markup or encoding defeated extraction), appends all sites to the
+    catalog table ``websites`` with the ids after its largest, logs the row
+    counts, and returns the snapshot as written.  ``load_websites`` applies that
+    table's rules.
     """
     out = run_dir(spark, "extract-websites")
     pages = extract_site_pages(read_table(spark, base, "warc_records"),
                                read_table(spark, base, "index_lines")).checkpoint(eager=True)
     write_table(extraction_errors(pages), out, "extraction_errors")
     sites = write_table(pages.select(*SITE_COLUMNS), out, "sites")
-    stored = spark.table("websites") if spark.catalog.tableExists("websites") else None
-    accepted, rejects = load_websites(sites, stored=stored)
-    write_table(rejects, out, "website_rejects")
-    total = append(website_table(accepted), "websites", f"{out}/websites")
+    largest = spark.table("websites").agg(F.max("website_id")).first()[0] if spark.catalog.tableExists("websites") else None
+    numbered = number_rows(sites, ["url", "archive", "record_no"], "website_id").select(
+        (F.col("website_id") + (largest or 0)).alias("website_id"), "url", "company_name", "industry",
+        F.lit(None).cast("date").alias("crawl_date"), load_timestamp().alias("extracted_at"))
+    total = append(numbered, "websites", f"{out}/websites")
     log.info("extracted %d site rows into %s; websites now has %d", sites.count(), out, total)
     return sites
 
