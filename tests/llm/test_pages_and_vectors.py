@@ -52,6 +52,14 @@ def test_url_rules(spark):
     assert found[0] == ("www.example.com", "www.example.com/en/", "allow") and found[5][2] == "block" and found[7] == ("", None, "allow")
 
 
+def test_very_long_hosts_ask_for_few_keys(spark):
+    """A made-up host of 100,000 labels."""
+    host = "a." * 100_000 + "net"
+    assert len(url_rules._keys(f"{host}/es/".encode(), [1, 4], 3)) == 6
+    found = url_rules.judge_urls(spark.createDataFrame([(1, f"https://{host}/es/")], "page_id long, url string"), url_rules.RULES).first()
+    assert (found.rule, found.verdict, len(found.host)) == ("net/es/", "block", len(host))
+
+
 def test_cascade_is_exact():
     listed, others = [f"in{i}" for i in range(500)], [f"out{i}" for i in range(20_000)]
     first = url_rules.Filter.of(listed, 0.1, 0)
