@@ -22,9 +22,10 @@ from sitereg.operators.parallelism import spread
 from sitereg.sources.index import indexed_archives, parse_index
 import logging
 
-from sitereg.session import run_dir
+from sitereg.session import run_dir, shared_dir
 from sitereg.sinks.tables import append, materialize, write_table
 from sitereg.sources.tables import read_table
+from sitereg.sources.warc import read_records_at
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +93,35 @@ def extract_websites(records: DataFrame, index_lines: DataFrame, match: str = "s
     return extract_site_pages(records, index_lines, match).select(*SITE_COLUMNS)
 
 
+def indexed_sites(index_lines: DataFrame, root: str, suffix: str = ".com.au") -> tuple[DataFrame, DataFrame]:
+    """Sites of the single records that the index locates in the archives under ``root``: ``(sites, errors)``.
+
+    No other bytes of the archives are read.  ``sites`` has one row per
+    response whose URL host ends with ``suffix``, however often the index names
+    it; ``errors`` one per index line of such a URL that leads to no response,
+    with the reason.
+    """
+    shared_dir(index_lines.sparkSession)
+    captures, _ = parse_index(index_lines)
+    host = url_host("url", strip_userinfo=True)
+    lines = captures.where(F.coalesce(host_has_suffix(host, suffix), F.lit(False))).select(
+        "line_id", "crawl", "url", F.col("filename").alias("archive"), "offset", "length")
+    found = read_records_at(lines, root)
+    error = F.coalesce("error", F.when(F.col("rec_type").eqNullSafe("response"), None).otherwise("not a response"))
+    # what the pages gave is stored, so that they are fetched once for both results
+    pages = found.select(
+        "archive", "offset", F.col("target_uri").alias("url"), F.col("warc_date").alias("captured_at"), error.alias("error"),
+        page_fields(F.coalesce("payload", F.lit(b""))).alias("p")).select(
+        "archive", "offset", "url", "captured_at", "error", F.col("p.title").alias("company_name"), "p.industry").checkpoint(eager=True)
+    sites = pages.where(F.col("error").isNull() & F.coalesce(host_has_suffix(host, suffix), F.lit(False)))
+    failed = pages.where(F.col("error").isNotNull()).select("archive", "offset", "error")
+    placed = F.col("archive").isNotNull() & F.col("offset").isNotNull() & F.col("length").isNotNull()
+    errors = lines.join(failed, ["archive", "offset"], "left").withColumn(
+        "error", F.when(placed, F.col("error")).otherwise("no place given")).where(F.col("error").isNotNull())
+    return (sites.select("archive", "url", "captured_at", "company_name", "industry"),
+            errors.select("line_id", "crawl", "url", "archive", "offset", "length", "error"))
+
+
 def page_title_industry(records: DataFrame) -> DataFrame:
     """Title, industry and extraction problems of every response record."""
     return spread(responses(records), records).select(

@@ -7,14 +7,19 @@ decompressing member by member and framing records by ``Content-Length``,
 so memory per task is one record plus one output batch.  A missing or
 damaged file yields the records read before the damage and one error row;
 the other files are unaffected.
+
+``read_records_at`` reads single records instead, by the places that a crawl
+index gives, and touches no other bytes of the archives.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,7 +37,12 @@ WARC_ROW_TYPE = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+#: A record read by its place in an archive: ``offset`` stands for its number.
+PLACED_ROW_TYPE = T.StructType([T.StructField("offset", T.LongType()) if f.name == "record_no" else f for f in WARC_ROW_TYPE])
+
 BATCH_BYTES = 32 << 20
+#: Compressed bytes of single records that one task fetches.
+FETCH_BYTES = 128 << 20
 
 
 class WarcFormatError(ValueError):
@@ -92,6 +102,17 @@ def _open(path: str):
     return open(path, "rb")
 
 
+def _open_unread(path: str):
+    """As ``_open``, for reads from any place; nothing is read ahead."""
+    path = _local(path)
+    if "://" in path:
+        from pyarrow import fs as pafs
+
+        filesystem, inner = pafs.FileSystem.from_uri(path)
+        return filesystem.open_input_file(inner)
+    return open(path, "rb", buffering=0)
+
+
 def _size(path: str) -> int:
     path = _local(path)
     if "://" in path:
@@ -111,15 +132,31 @@ def _full_path(root: str, listed: str) -> str:
     return f"{root.rstrip('/')}/{listed}"
 
 
+def _row(archive: str, place: int, headers: dict[str, str], block: bytes) -> tuple:
+    date = pd.to_datetime(headers.get("warc-date"), utc=True, errors="coerce")
+    return (archive, place, headers.get("warc-type"), headers.get("warc-target-uri"),
+            None if pd.isna(date) else date.tz_convert(None), headers.get("content-type"), block, None)
+
+
+def _frames(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows in frames of some ``BATCH_BYTES`` of payload."""
+    out, size = [], 0
+    for row in rows:
+        out.append(row)
+        size += len(row[6] or b"") + 1000
+        if size >= BATCH_BYTES:
+            yield pd.DataFrame(out, columns=columns)
+            out, size = [], 0
+    if out:
+        yield pd.DataFrame(out, columns=columns)
+
+
 def _rows_of(path: str, archive: str) -> Iterator[tuple]:
     record_no = 0
     try:
         with _open(path) as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
             for headers, block in iter_warc_records(stream):
-                date = pd.to_datetime(headers.get("warc-date"), utc=True, errors="coerce")
-                when = None if pd.isna(date) else date.tz_convert(None)
-                yield (archive, record_no, headers.get("warc-type"), headers.get("warc-target-uri"), when,
-                       headers.get("content-type"), block, None)
+                yield _row(archive, record_no, headers, block)
                 record_no += 1
     except FileNotFoundError:
         yield (archive, None, None, None, None, None, None, "missing")
@@ -128,21 +165,10 @@ def _rows_of(path: str, archive: str) -> Iterator[tuple]:
 
 
 def _scan(root: str):
-    columns = [f.name for f in WARC_ROW_TYPE.fields]
-
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for manifest in batches:
             for listed in manifest["path"]:
-                full = _full_path(root, listed)
-                out, size = [], 0
-                for row in _rows_of(full, listed):
-                    out.append(row)
-                    size += len(row[6] or b"")
-                    if size >= BATCH_BYTES:
-                        yield pd.DataFrame(out, columns=columns)
-                        out, size = [], 0
-                if out:
-                    yield pd.DataFrame(out, columns=columns)
+                yield from _frames(_rows_of(_full_path(root, listed), listed), WARC_ROW_TYPE.names)
 
     return scan
 
@@ -159,6 +185,64 @@ def read_warc(manifest: DataFrame, root: str, partitions: int | None = None) ->
     return paths.repartition(n, "path").mapInPandas(_scan(root), WARC_ROW_TYPE)
 
 
+def _record_at(stream, offset: int, length: int) -> tuple[dict[str, str], bytes]:
+    """The record whose gzip member starts at ``offset`` and takes at most ``length`` bytes."""
+    stream.seek(offset)
+    inflate, parts = zlib.decompressobj(wbits=31), []
+    while length > 0 and not inflate.eof:
+        data = stream.read(min(length, 1 << 20))
+        if not data:
+            break
+        length -= len(data)
+        parts.append(inflate.decompress(data))
+    if not inflate.eof:
+        raise EOFError("the range ends before a record does")
+    for record in iter_warc_records(io.BytesIO(b"".join(parts))):
+        return record
+    raise WarcFormatError("the range holds no record")
+
+
+def _rows_at(path: str, archive: str, places: Iterable[tuple[str, int, int]]) -> Iterator[tuple]:
+    try:
+        stream = _open_unread(path)
+    except OSError as exc:
+        error = "missing" if isinstance(exc, FileNotFoundError) else f"unreadable: {exc}"
+        yield from ((archive, offset, None, None, None, None, None, error) for _, offset, _ in places)
+        return
+    with stream:
+        for _, offset, length in places:
+            try:
+                yield _row(archive, offset, *_record_at(stream, offset, length))
+            except (OSError, EOFError, zlib.error, ValueError) as exc:
+                yield (archive, offset, None, None, None, None, None, f"damaged: {type(exc).__name__}: {exc}")
+
+
+def _fetch(root: str):
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places = (place for batch in batches for place in batch.itertuples(index=False, name=None))
+        yield from _frames((row for archive, those in groupby(places, key=lambda place: place[0])
+                            for row in _rows_at(_full_path(root, archive), archive, those)), PLACED_ROW_TYPE.names)
+
+    return fetch
+
+
+def read_records_at(places: DataFrame, root: str) -> DataFrame:
+    """The records at ``places`` (archive, offset, length: a gzip member's bytes), each read once.
+
+    Only those bytes are read.  Tasks get neighbouring places, so that each
+    opens few files, and a large archive is read by many.  As in
+    ``read_warc``, a row with an ``error`` carries no record; it tells which
+    place leads to none.  Places with a null are left out.
+    """
+    spark = places.sparkSession
+    distinct = places.dropna(subset=["archive", "offset", "length"]).groupBy("archive", "offset").agg(F.max("length").alias("length"))
+    distinct = distinct.checkpoint(eager=True)  # sizes, range bounds and the reads use it
+    size = distinct.agg(F.sum(F.least("length", F.lit(FETCH_BYTES)))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // FETCH_BYTES))
+    ordered = distinct.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
+    return ordered.mapInPandas(_fetch(root), PLACED_ROW_TYPE)
+
+
 def split_scan(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, errors) of a ``read_warc`` result."""
     records = scanned.where(F.col("error").isNull()).drop("error")

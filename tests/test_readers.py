@@ -1,8 +1,9 @@
 import gzip
+import json
 
 from sitereg.plans.mapping import name_mapping
 from sitereg.plans.registry import clean_registry
-from sitereg.plans.sites import extract_websites, load_websites
+from sitereg.plans.sites import extract_websites, indexed_sites, load_websites
 from sitereg.sources.registry_files import read_registry_tsv, register_rows
 from sitereg.sources.warc import manifest_status, read_warc, split_scan, with_record_ids
 
@@ -74,3 +75,31 @@ def test_files_lead_to_a_mapping(spark, tmp_path):
     assert [(r.company_name, r.business_status, r.entity_type) for r in companies.collect()] == [("MILL PTY LTD", "REGD", "APTY")]
     found = {(r.website_id, r.abn, float(r.confidence_score)) for r in name_mapping(sites, companies).collect()}
     assert found == {(1, None, 0.8), (2, "00012345678", 1.0)}
+
+
+def test_single_records_are_read_by_their_place(spark, tmp_path):
+    # made-up archive records and index lines for the test; between the records lie bytes that are no archive
+    page = b"HTTP/1.1 200 OK\r\n\r\n<title>%s</title>"
+    urls = ["https://a.com.au/", "https://B.COM.AU/x", "https://c.org/?to=x.com.au", "https://a.com.au/"]
+    data, lines = b"\0" * 64, []
+    for n, url in enumerate(urls):
+        member = warc_member(b"response", url.encode(), page % f"Page {n}".encode())
+        lines.append({"url": url, "filename": "a.warc.gz", "offset": str(len(data)), "length": str(len(member))})
+        data += member + b"junk"
+    request = warc_member(b"request", b"https://a.com.au/", b"GET / HTTP/1.1\r\n\r\n")
+    lines.append({"url": "https://request.com.au/", "filename": "a.warc.gz", "offset": str(len(data)), "length": str(len(request))})
+    (tmp_path / "a.warc.gz").write_bytes(data + request)
+    first = lines[0]
+    lines += [first, first | {"url": "https://cut.com.au/", "offset": lines[1]["offset"], "length": "9"},
+              first | {"url": "https://beyond.com.au/", "offset": "99999999"}, first | {"url": "https://junk.com.au/", "offset": "3"},
+              first | {"url": "https://gone.com.au/", "filename": "gone.warc.gz"}, {"url": "https://nowhere.com.au/", "filename": "a.warc.gz"},
+              first | {"url": "https://gone.com.au/", "filename": "gone.warc.gz"}]
+    index = spark.createDataFrame([(n, "c", json.dumps(line)) for n, line in enumerate(lines)], "line_id bigint, crawl string, line string")
+    sites, errors = indexed_sites(index, str(tmp_path))
+    assert sorted((r.url, r.company_name) for r in sites.collect()) == [
+        ("https://B.COM.AU/x", "Page 1"), ("https://a.com.au/", "Page 0"), ("https://a.com.au/", "Page 3")]
+    assert sorted((r.url, r.error.split(":")[0]) for r in errors.collect()) == [
+        ("https://beyond.com.au/", "damaged"), ("https://gone.com.au/", "missing"), ("https://gone.com.au/", "missing"),
+        ("https://junk.com.au/", "damaged"), ("https://nowhere.com.au/", "no place given"), ("https://request.com.au/", "not a response")]
+    none, nothing = indexed_sites(index.limit(0), str(tmp_path))
+    assert none.isEmpty() and nothing.isEmpty()
