@@ -40,7 +40,12 @@ def name_pairs(sites: DataFrame, companies: DataFrame, match_blank: bool = True,
     s = sites.select(site_key, F.col("company_name").alias("site_name"))
     c = companies.select("abn", F.col("company_name").alias("reg_name"))
     extra = None if match_blank else F.col("site_name") != F.lit("")
-    return salted_left_join(s, c, "site_name", "reg_name", hot_rows=hot_rows, extra_condition=extra).select(
+    return scored(salted_left_join(s, c, "site_name", "reg_name", hot_rows=hot_rows, extra_condition=extra), site_key)
+
+
+def scored(joined: DataFrame, site_key: str = "website_id") -> DataFrame:
+    """The pairs of a left join of ``site_name`` with ``reg_name``, with their score."""
+    return joined.select(
         site_key, "abn",
         F.when(F.col("site_name") == F.col("reg_name"), F.lit(MATCH_SCORE))
         .otherwise(F.lit(NO_MATCH_SCORE)).cast("double").alias("confidence_score"))

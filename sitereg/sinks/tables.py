@@ -84,6 +84,35 @@ def materialize(df: DataFrame, table_name: str, location: str | None = None) ->
     return df.sparkSession.table(table_name).count()
 
 
+def store_bucketed(df: DataFrame, table_name: str, key: str, location: str, buckets: int | None = None, partition_by: str | None = None) -> DataFrame:
+    """Store ``df`` as a catalog table laid out for repeated joins on ``key``, replacing any table of that name.
+
+    Rows with the same key lie in the same of ``buckets`` (default: the
+    session's shuffle partitions), so two such tables join without a shuffle.
+    The old table stays until the new one is complete.  With ``partition_by``,
+    ``replace_partitions`` can write some partitions anew.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pending = f"{table_name}_pending"
+    spark.sql(f"DROP TABLE IF EXISTS {pending}")
+    writer = df.repartition(buckets, key).write.format("parquet").option("path", location).option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(pending)
+    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    spark.sql(f"ALTER TABLE {pending} RENAME TO {table_name}")
+    return spark.table(table_name)
+
+
+def replace_partitions(df: DataFrame, table_name: str, key: str) -> DataFrame:
+    """Write those partitions of a ``store_bucketed`` table anew that ``df`` has rows for; the others stay."""
+    spark = df.sparkSession
+    buckets = int(spark.sql(f"DESCRIBE EXTENDED {table_name}").where("col_name = 'Num Buckets'").first().data_type)
+    df.select(*spark.table(table_name).columns).repartition(buckets, key).write.insertInto(table_name, overwrite=True)
+    return spark.table(table_name)
+
+
 def append(df: DataFrame, table_name: str, location: str) -> int:
     """Add ``df`` to a catalog table, which is created at ``location`` if missing; return the table's row count."""
     spark = df.sparkSession
