@@ -37,6 +37,23 @@ def test_long_cells_wrap():
     assert " ".join(line[:place].strip() for line in lines[:3]) == words.strip() and lines[0].endswith(words.strip()) and link in lines
 
 
+def test_cells_that_span_keep_the_columns():
+    page = """<table><tr><th colspan=2>Name and town<th>Price<tr><td>Mill<td>Perth<td>12
+        <tbody><tr><td rowspan=9>Bread<td>Hobart<td>3<tr><td>Cairns<td>4<tbody><tr><td>Oats<td>Darwin<td>5</table>"""
+    assert page_text.page_text(page).split("\n") == [
+        "Name and town  Price", "Mill   Perth   12", "Bread  Hobart  3", "       Cairns  4", "Oats   Darwin  5"]
+    # columns in which no cell begins take no room, and steps of thousands of rows no padding without bound
+    assert page_text.page_text("<table><tr><td colspan=1000>a<td>b") == "a  b"
+    assert len(page_text.page_text("<table>" + "<tr><td rowspan=0>ab" * 5000)) < 2 * page_text.MOST_PADDING
+
+
+def test_what_a_page_reveals():
+    assert page_text.page_text("<dialog>closed</dialog><dialog open>opened</dialog><p popover>closed</p>") == "opened"
+    page = "<div style='visibility: hidden'>no<p style='visibility: visible !important'>yes<b style='visibility:hidden'>no</b></p>no<pre>no</pre></div>on"
+    assert page_text.page_text(page) == "yes\n\non"
+    assert page_text.page_text("<div style='display:none'>no<p style='visibility:visible;display:block'>no</div><p hidden style='display:block'>yes") == "yes"
+
+
 def test_any_page_has_a_text(spark):
     pages = ["", None, "<" * 3000, "<b>" * 5000 + "deep", "<table>" * 400 + "x", '<a href="' * 2000, "<td>cell<li>item</td></p></table>"]
     found = spark.createDataFrame([(p,) for p in pages], "html string").select(page_text.visible_text("html").alias("t")).collect()
