@@ -173,7 +173,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows whose texts are contaminated."""
-    spoiled = contamination(docs, benchmark).where("contaminated").select(F.col("digest").alias("_digest")).distinct()
+    # stored, so that Spark knows its size and shuffles no texts while it is small
+    spoiled = saved(contamination(docs, benchmark).where("contaminated").select(F.col("digest").alias("_digest")).distinct(), "contaminated")
     rows = docs.select(F.struct("*").alias("_row"), F.md5("text").alias("_digest"))
     return rows.join(spoiled, "_digest", "left_anti").select("_row.*")
 

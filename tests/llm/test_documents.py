@@ -32,6 +32,29 @@ def test_one_row_of_each_group_stays(docs):
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == sorted(g or 0 for g in groups)
 
 
+def test_repeated_rows_stay_once(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text, "x"), (1, text, "x"), (2, text, "y"), (3, "other words stand here", None), (None, None, "z"), (None, None, "z")]
+    kept = near_copies.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, digest string"))
+    assert kept.columns == ["doc_id", "text", "digest"]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[3], rows[4]]))
+
+
+def test_filters_keep_clean_rows_whole(spark, monkeypatch):
+    passage = " ".join(f"word{n}" for n in range(20))
+    rows = [(1, passage, "a"), (2, "nothing of the kind", "b"), (2, "nothing of the kind", "b"), (None, None, None), (3, "", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    benchmark = spark.createDataFrame([("i", passage + " more"), (None, None)], "item_id string, text string")
+    kept = contamination.without_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows[1:]))
+    assert contamination.without_contaminated(docs, benchmark.limit(0)).count() == len(rows)
+    network = quality.learned_from(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    scores = [r.s for r in docs.select(quality.quality_score("text", network).alias("s")).collect()]
+    monkeypatch.setattr(quality, "GOOD", max(scores))
+    kept = quality.of_good_quality(docs, network)
+    assert kept.columns == docs.columns and kept.count() == scores.count(max(scores))
+
+
 def test_bit_planes_find_all_links():
     draw = np.random.default_rng(5)
     centres = draw.integers(0, 2 ** 63, 40, np.uint64)
