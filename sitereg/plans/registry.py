@@ -43,13 +43,14 @@ def reduce_extract(rows: DataFrame) -> DataFrame:
     """One row per raw ABN (all null ABNs together), the one with the smallest src_row.
 
     Empty strings count as null.  Columns: abn, src_row, source_file,
-    company_name, status, company_type.
+    company_name, status, company_type, and postcode if the rows have it.
     """
     picked = rows.select(
         blank_to_null("abn").alias("abn"), "src_row", "source_file",
         blank_to_null("company_name").alias("company_name"),
         blank_to_null("status").alias("status"),
         blank_to_null("company_type").alias("company_type"),
+        *[blank_to_null(c).alias(c) for c in rows.columns if c == "postcode"],
     )
     return first_per_key(picked, ["abn"], ["src_row"])
 
@@ -60,20 +61,31 @@ def fill_defaults(reduced: DataFrame) -> DataFrame:
         F.coalesce("company_name", F.lit(NAME_DEFAULT)).alias("company_name"),
         F.coalesce("status", F.lit(STATUS_DEFAULT)).alias("business_status"),
         F.coalesce("company_type", F.lit(TYPE_DEFAULT)).alias("entity_type"),
+        *[c for c in reduced.columns if c == "postcode"],
     )
 
 
-def clean_registry(extract: DataFrame, source_file: str | None = None,
-                   as_of: dt.datetime | None = None) -> DataFrame:
-    """The clean registry: one row per ABN of one extract (default: the newest), defaults filled, null postcode, load stamp."""
-    rows = _of_file(extract, source_file)
+def clean_rows(rows: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """The clean registry of one extract's rows; the postcode is null where they have none."""
     return fill_defaults(reduce_extract(rows)).select(
         "abn", "company_name", "business_status", "entity_type",
-        F.lit(None).cast("string").alias("postcode"),
+        (F.col("postcode") if "postcode" in rows.columns else F.lit(None).cast("string")).alias("postcode"),
         load_timestamp(as_of).alias("updated_at"),
     )
 
 
+def clean_bulk_records(records: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """The clean registry of the register's bulk files, as ``read_register_zips`` gives them, in the order of their places."""
+    return clean_rows(records.where(F.col("error").isNull()).withColumn("src_row", F.struct("archive", "member", "position"))
+                      .withColumnRenamed("archive", "source_file"), as_of)
+
+
+def clean_registry(extract: DataFrame, source_file: str | None = None,
+                   as_of: dt.datetime | None = None) -> DataFrame:
+    """The clean registry: one row per ABN of one extract (default: the newest), defaults filled, null postcode, load stamp."""
+    return clean_rows(_of_file(extract, source_file), as_of)
+
+
 def validate_abns(extract: DataFrame) -> DataFrame:
     """Every register row with its ABN's digits and check result."""
     return extract.select("src_row", "source_file", "abn",

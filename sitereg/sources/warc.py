@@ -102,7 +102,7 @@ def _open(path: str):
     return open(path, "rb")
 
 
-def _open_unread(path: str):
+def open_unread(path: str):
     """As ``_open``, for reads from any place; nothing is read ahead."""
     path = _local(path)
     if "://" in path:
@@ -126,7 +126,7 @@ def _size(path: str) -> int:
     return os.path.getsize(path)
 
 
-def _full_path(root: str, listed: str) -> str:
+def full_path(root: str, listed: str) -> str:
     if "://" in listed or os.path.isabs(listed):
         return listed
     return f"{root.rstrip('/')}/{listed}"
@@ -168,7 +168,7 @@ def _scan(root: str):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for manifest in batches:
             for listed in manifest["path"]:
-                yield from _frames(_rows_of(_full_path(root, listed), listed), WARC_ROW_TYPE.names)
+                yield from _frames(_rows_of(full_path(root, listed), listed), WARC_ROW_TYPE.names)
 
     return scan
 
@@ -204,7 +204,7 @@ def _record_at(stream, offset: int, length: int) -> tuple[dict[str, str], bytes]
 
 def _rows_at(path: str, archive: str, places: Iterable[tuple[str, int, int]]) -> Iterator[tuple]:
     try:
-        stream = _open_unread(path)
+        stream = open_unread(path)
     except OSError as exc:
         error = "missing" if isinstance(exc, FileNotFoundError) else f"unreadable: {exc}"
         yield from ((archive, offset, None, None, None, None, None, error) for _, offset, _ in places)
@@ -221,7 +221,7 @@ def _fetch(root: str):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places = (place for batch in batches for place in batch.itertuples(index=False, name=None))
         yield from _frames((row for archive, those in groupby(places, key=lambda place: place[0])
-                            for row in _rows_at(_full_path(root, archive), archive, those)), PLACED_ROW_TYPE.names)
+                            for row in _rows_at(full_path(root, archive), archive, those)), PLACED_ROW_TYPE.names)
 
     return fetch
 
@@ -267,7 +267,7 @@ def _status(root: str):
         for manifest in batches:
             rows = []
             for listed in manifest["path"]:
-                full = _full_path(root, listed)
+                full = full_path(root, listed)
                 try:
                     size = _size(full)
                     with _open(full) as raw:

@@ -1,9 +1,11 @@
 import gzip
 import json
+import zipfile
 
 from sitereg.plans.mapping import name_mapping
-from sitereg.plans.registry import clean_registry
+from sitereg.plans.registry import clean_bulk_records, clean_registry
 from sitereg.plans.sites import extract_websites, indexed_sites, load_websites
+from sitereg.sources.register_xml import read_register_zips
 from sitereg.sources.registry_files import read_registry_tsv, register_rows
 from sitereg.sources.warc import manifest_status, read_warc, split_scan, with_record_ids
 
@@ -103,3 +105,24 @@ def test_single_records_are_read_by_their_place(spark, tmp_path):
         ("https://junk.com.au/", "damaged"), ("https://nowhere.com.au/", "no place given"), ("https://request.com.au/", "not a response")]
     none, nothing = indexed_sites(index.limit(0), str(tmp_path))
     assert none.isEmpty() and nothing.isEmpty()
+
+
+def test_zipped_register_files_give_the_clean_registry(spark, tmp_path):
+    # made-up register records for the test; the last file is cut short on purpose
+    record = "<ABR><ABN>{}</ABN><Name>{}</Name><Postcode>{}</Postcode></ABR>"
+    files = {"b.zip": {"1.xml": [("1", "LATER", "0001")]},
+             "a.zip": {"2.xml": [("1", "SECOND", "0002")], "1.xml": [("1", " A &amp;&#13;B ", "0800"), ("2", "", ""), ("", "NAMELESS", "7000")], "readme.txt": []}}
+    for archive, members in files.items():
+        with zipfile.ZipFile(tmp_path / archive, "w") as out:
+            for name, rows in members.items():
+                out.writestr(name, "<T xmlns='urn:x'>" + "".join(record.format(*row) for row in rows) + "</T>")
+            if archive == "b.zip":
+                out.writestr("2.xml", "<T>" + record.format("3", "WHOLE", "3000") + "<ABR><ABN>4</ABN>")
+    (tmp_path / "c.zip").write_bytes(b"no archive")
+    manifest = spark.createDataFrame([(p,) for p in ("b.zip", "a.zip", "a.zip", "c.zip", "gone.zip", None)], "path string")
+    records = read_register_zips(manifest, str(tmp_path)).cache()
+    assert sorted((r.archive, r.member or "", r.error.split(":")[0]) for r in records.where("error IS NOT NULL").collect()) == [
+        ("b.zip", "2.xml", "damaged"), ("c.zip", "", "damaged"), ("gone.zip", "", "missing")]
+    assert sorted((r.abn or "", r.company_name, r.business_status, r.postcode) for r in clean_bulk_records(records).collect()) == [
+        ("", "NAMELESS", "Unknown", "7000"), ("1", " A &\rB ", "Unknown", "0800"), ("2", "", "Unknown", None), ("3", "WHOLE", "Unknown", "3000")]
+    assert clean_bulk_records(read_register_zips(manifest.limit(0), str(tmp_path))).isEmpty()
