@@ -14,9 +14,11 @@ index gives, and touches no other bytes of the archives.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import io
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -40,6 +42,8 @@ WARC_ROW_TYPE = T.StructType([
 #: A record read by its place in an archive: ``offset`` stands for its number.
 PLACED_ROW_TYPE = T.StructType([T.StructField("offset", T.LongType()) if f.name == "record_no" else f for f in WARC_ROW_TYPE])
 
+_STANDARD_DATE = re.compile(r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?Z")
+
 BATCH_BYTES = 32 << 20
 #: Compressed bytes of single records that one task fetches.
 FETCH_BYTES = 128 << 20
@@ -132,10 +136,20 @@ def full_path(root: str, listed: str) -> str:
     return f"{root.rstrip('/')}/{listed}"
 
 
+def _date(text: str | None) -> dt.datetime | None:
+    """A record's date in UTC.  Dates as the WARC standard writes them are read directly, for pandas takes a millisecond to guess a format."""
+    if text is not None and _STANDARD_DATE.fullmatch(text):
+        try:
+            return dt.datetime.fromisoformat(text[:-1])
+        except ValueError:
+            return None
+    date = pd.to_datetime(text, utc=True, errors="coerce")
+    return None if pd.isna(date) else date.tz_convert(None)
+
+
 def _row(archive: str, place: int, headers: dict[str, str], block: bytes) -> tuple:
-    date = pd.to_datetime(headers.get("warc-date"), utc=True, errors="coerce")
-    return (archive, place, headers.get("warc-type"), headers.get("warc-target-uri"),
-            None if pd.isna(date) else date.tz_convert(None), headers.get("content-type"), block, None)
+    return (archive, place, headers.get("warc-type"), headers.get("warc-target-uri"), _date(headers.get("warc-date")),
+            headers.get("content-type"), block, None)
 
 
 def _frames(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
@@ -173,16 +187,23 @@ def _scan(root: str):
     return scan
 
 
+def _dealt_paths(manifest: DataFrame, partitions: int | None) -> DataFrame:
+    """Each distinct path once, dealt evenly over tasks.
+
+    They are dealt in turn: paths are so short that partitions by ``path``
+    would be joined into one, whose task would then read all the archives.
+    """
+    n = partitions or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return manifest.select("path").where(F.col("path").isNotNull()).distinct().repartition(n)
+
+
 def read_warc(manifest: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
     """Records of every archive listed in ``manifest.path`` (relative to ``root``), each read once.
 
     The result has the record columns plus ``error``: a row with a non-null
     ``error`` reports a missing or damaged file and carries no record.
     """
-    spark = manifest.sparkSession
-    paths = manifest.select("path").where(F.col("path").isNotNull()).distinct()
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return paths.repartition(n, "path").mapInPandas(_scan(root), WARC_ROW_TYPE)
+    return _dealt_paths(manifest, partitions).mapInPandas(_scan(root), WARC_ROW_TYPE)
 
 
 def _record_at(stream, offset: int, length: int) -> tuple[dict[str, str], bytes]:
@@ -288,8 +309,5 @@ def manifest_status(manifest: DataFrame, root: str, partitions: int | None = Non
     Only sizes and the gzip magic number are read, so a large manifest is
     checked without streaming whole archives.
     """
-    spark = manifest.sparkSession
-    paths = manifest.select("path").where(F.col("path").isNotNull()).distinct()
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return paths.repartition(n, "path").mapInPandas(_status(root), MANIFEST_STATUS_TYPE)
+    return _dealt_paths(manifest, partitions).mapInPandas(_status(root), MANIFEST_STATUS_TYPE)
 

@@ -2,12 +2,14 @@ import gzip
 import json
 import zipfile
 
+from pyspark.sql import functions as F
+
 from sitereg.plans.mapping import name_mapping
 from sitereg.plans.registry import clean_bulk_records, clean_registry
 from sitereg.plans.sites import extract_websites, indexed_sites, load_websites
 from sitereg.sources.register_xml import read_register_zips
 from sitereg.sources.registry_files import read_registry_tsv, register_rows
-from sitereg.sources.warc import manifest_status, read_warc, split_scan, with_record_ids
+from sitereg.sources.warc import _date, manifest_status, read_warc, split_scan, with_record_ids
 
 
 def warc_member(rec_type, uri, block):
@@ -42,6 +44,20 @@ def test_warc_reader_reads_each_file_once_and_survives_damage(spark, tmp_path):
     assert status == {"good.warc.gz": None, "cut.warc.gz": None, "gone.warc.gz": "missing"}
 
 
+def test_archives_are_dealt_over_tasks(spark, tmp_path):
+    # names of archives that don't exist, made up for the test
+    manifest = spark.createDataFrame([(f"gone-{i}.warc.gz",) for i in range(40)], "path string")
+    for rows in (read_warc(manifest, str(tmp_path)), manifest_status(manifest, str(tmp_path))):
+        dealt = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert len(dealt) > 1 and max(r["count"] for r in dealt) <= 20
+
+
+def test_record_dates():
+    assert str(_date("2026-01-08T12:06:38Z")) == "2026-01-08 12:06:38"
+    assert str(_date("2026-01-08T12:06:38.5+02:00")) == "2026-01-08 10:06:38.500000"
+    assert _date(None) is None and _date("2026-13-08T12:06:38Z") is None and _date("soon") is None
+
+
 def test_tsv_reader_keeps_text_and_numbers_lines(spark, tmp_path):
     # made-up register rows for the test, with a quoted tab, newline and doubled quote
     folder = tmp_path / "source_file=companies-2026-03.tsv"
