@@ -69,23 +69,29 @@ def qualifying_responses(records: DataFrame, match: str = "substring", suffix: s
     return responses(records).where(cond)
 
 
-def extract_site_pages(records: DataFrame, index_lines: DataFrame, match: str = "substring",
-                       find: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Site rows with the record id and extraction problems of each page, from one decoding pass.
+def site_pages(records: DataFrame, match: str = "substring", find: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Site rows of all archives with the record id and extraction problems of each page, from one decoding pass.
 
-    Pages are decoded where they are read; only what they gave is matched with the indexed archives.
     With ``find``, the column ``mentions`` lists the page's matches of that pattern; ``keep`` names
     further columns of the records.
     """
     picked = spread(qualifying_responses(records, match).select(
         "archive", "record_no", "record_id", *keep, "target_uri", "payload"), records)
-    pages = picked.select(
+    return picked.select(
         "archive", "record_no", "record_id", *keep, F.col("target_uri").alias("url"),
         page_fields(F.col("payload"), find=find).alias("p"),
     ).select("archive", "record_no", "record_id", "url", *keep, *(["p.mentions"] if find else []), F.col("p.title").alias("company_name"),
              F.col("p.industry").alias("industry"), F.col("p.title_error").alias("title_error"),
              F.col("p.meta_error").alias("meta_error"))
-    return in_indexed_archives(pages, index_lines)
+
+
+def extract_site_pages(records: DataFrame, index_lines: DataFrame, match: str = "substring",
+                       find: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ``site_pages`` of the indexed archives.
+
+    Pages are decoded where they are read; only what they gave is matched with the archives.
+    """
+    return in_indexed_archives(site_pages(records, match, find, keep), index_lines)
 
 
 def extract_websites(records: DataFrame, index_lines: DataFrame, match: str = "substring") -> DataFrame:

@@ -13,8 +13,8 @@ from sitereg.operators.numbering import number_rows
 from sitereg.plans.mapping import name_mapping
 from sitereg.plans.quality import unique_abn_test, unique_abn_violations
 from sitereg.plans.registry import clean_registry, newest_extract
-from sitereg.plans.sites import (SITE_COLUMNS, WEBSITE_COLUMNS, extract_websites, load_timestamp,
-                                 load_websites, website_table)
+from sitereg.plans.sites import (SITE_COLUMNS, WEBSITE_COLUMNS, extract_websites, in_indexed_archives, load_timestamp,
+                                 load_websites, site_pages, website_table)
 from sitereg.session import run_dir
 from sitereg.sinks.tables import materialize, point, write_parquet
 from sitereg.sources.tables import read_table, with_crawl
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 #: Tables that a full refresh replaces under their names in the catalog.
 PUBLISHED = ("websites", "abr_data", "stg_websites", "stg_abr", "website_abr_mapping")
 
+#: Batches of a resumable extraction, unless their size is given: a stop loses at most the work of one.
+RESUME_BATCHES = 4
+
 
 class RefreshFailed(RuntimeError):
     """A refresh stopped before publishing the mapping."""
@@ -156,7 +159,7 @@ def merge_new_crawl(spark: SparkSession, base: str, table_dir: str, existing_cra
 # ------------------------------------------------------------ resumable extraction
 
 
-def resumable_extract(spark: SparkSession, base: str, state_dir: str, archives_per_batch: int = 64,
+def resumable_extract(spark: SparkSession, base: str, state_dir: str, archives_per_batch: int | None = None,
                       stop_after: int | None = None) -> DataFrame:
     """Extract sites batch by batch of archives, recording each finished batch durably.
 
@@ -165,7 +168,9 @@ def resumable_extract(spark: SparkSession, base: str, state_dir: str, archives_p
     ``state_dir/done``.  A restart skips archives with a completion record
     and never reads folders of unfinished batches, so partial output is
     discarded.  The result reads only recorded batches: exactly one full
-    run's rows, wherever an earlier run stopped.  ``stop_after`` ends the run
+    run's rows, wherever an earlier run stopped.  By default a run has
+    ``RESUME_BATCHES`` equal batches: each costs a pass over the records, so
+    their number must not grow with the archives.  ``stop_after`` ends the run
     after that many batches (to exercise restarts).
     """
     records = read_table(spark, base, "warc_records")
@@ -175,19 +180,23 @@ def resumable_extract(spark: SparkSession, base: str, state_dir: str, archives_p
     todo = records.select("archive").distinct()
     if done is not None:
         todo = todo.join(done.select("archive"), "archive", "left_anti")
-    batches = number_rows(todo, ["archive"], "_n").withColumn(
-        "batch", F.floor((F.col("_n") - 1) / archives_per_batch).cast("bigint")).drop("_n")
+    numbered = number_rows(todo, ["archive"], "_n")
+    size = archives_per_batch or max(1, -(-numbered.count() // RESUME_BATCHES))
+    # the index is read once, not in each batch; archives that it doesn't name are done without giving rows
+    indexed = in_indexed_archives(numbered.select("archive"), index_lines).withColumn("indexed", F.lit(True))
+    batches = numbered.join(indexed, "archive", "left").select(
+        "archive", "indexed", F.floor((F.col("_n") - 1) / size).cast("bigint").alias("batch")).checkpoint(eager=True)
     # batches are ranges of archive names, which the scans can be limited to
     ranges = batches.groupBy("batch").agg(F.min("archive").alias("first"), F.max("archive").alias("last")).orderBy("batch").collect()
     run_tag = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     for i, (batch, first, last) in enumerate(ranges):
         if stop_after is not None and i >= stop_after:
             break
-        members = batches.where(F.col("batch") == batch).select("archive")
+        members = batches.where(F.col("batch") == batch)
         part = f"{state_dir}/parts/{run_tag}-{batch}"
-        rows = extract_websites(records.where(F.col("archive").between(first, last)), index_lines)
-        rows.join(members, "archive", "left_semi").withColumn("part", F.lit(part)).write.mode("overwrite").parquet(part)
-        members.withColumn("part", F.lit(part)).write.mode("append").parquet(done_dir)
+        rows = site_pages(records.where(F.col("archive").between(first, last))).select(*SITE_COLUMNS)
+        rows.join(members.where("indexed"), "archive", "left_semi").withColumn("part", F.lit(part)).write.mode("overwrite").parquet(part)
+        members.select("archive", F.lit(part).alias("part")).write.mode("append").parquet(done_dir)
     return read_resumed(spark, state_dir)
 
 
@@ -252,5 +261,5 @@ def row_count_report_job(spark: SparkSession, base: str) -> DataFrame:
 def resume_extraction_job(spark: SparkSession, base: str) -> DataFrame:
     """Site extraction stopped after one batch and resumed; equals one full run."""
     state = run_dir(spark, "resume")
-    resumable_extract(spark, base, state, archives_per_batch=2, stop_after=1)
-    return resumable_extract(spark, base, state, archives_per_batch=2)
+    resumable_extract(spark, base, state, stop_after=1)
+    return resumable_extract(spark, base, state)

@@ -1,5 +1,7 @@
 """Odd pages, later register files and stopped runs."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from sitereg.functions.columns import abn_check, text_length
@@ -7,7 +9,7 @@ from sitereg.functions.html import title_and_industry
 from sitereg.operators.components import connected_components
 from sitereg.plans.registry import clean_registry, newest_extract
 from sitereg.plans.sites import extract_websites
-from sitereg.plans.warehouse import read_resumed, resumable_extract
+from sitereg.plans.warehouse import RESUME_BATCHES, read_resumed, resumable_extract
 from sitereg.session import run_dir
 from sitereg.sources.tables import read_table
 
@@ -65,3 +67,20 @@ def test_resume_after_a_stop_in_the_completion_write(spark, small):
     path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
     assert read_resumed(spark, empty).count() == 0
     assert resumable_extract(spark, small, empty, archives_per_batch=50).count() == whole
+
+
+def test_batches_do_not_grow_with_the_archives(spark, tmp_path):
+    # archives, pages and index lines made up for the test; the index doesn't name the first archive
+    page = b"HTTP/1.1 200 OK\r\n\r\n<title>Mill</title>"
+    names = [f"arc/{i:02}.warc.gz" for i in range(19)]
+    spark.createDataFrame([(i, a, 0, "response", f"https://mill{i}.com.au/", page) for i, a in enumerate(names)],
+                          "record_id long, archive string, record_no int, rec_type string, target_uri string, payload binary") \
+        .write.parquet(f"{tmp_path}/warc_records.parquet")
+    spark.createDataFrame([(i, "C", json.dumps({"url": "https://mill.com.au/", "filename": a})) for i, a in enumerate(names[1:])],
+                          "line_id long, crawl string, line string").write.parquet(f"{tmp_path}/index_lines.parquet")
+    state = run_dir(spark, "test-resume")
+    stopped = resumable_extract(spark, str(tmp_path), state, stop_after=1)
+    assert 0 < stopped.count() < 18
+    assert sorted(r.archive for r in resumable_extract(spark, str(tmp_path), state).collect()) == names[1:]
+    done = spark.read.parquet(f"{state}/done")
+    assert done.count() == 19 and done.select("part").distinct().count() <= 1 + RESUME_BATCHES
