@@ -26,8 +26,8 @@ from sitereg.sources.tables import read_table
 
 #: The most that a column is widened; longer lines with cells after them are wrapped.
 CELL_WIDTH = 40
-#: Tables that aligning would blow up by more than these characters are left unaligned.
-MOST_PADDING = 1 << 22
+#: The farthest place at which a column begins.  Columns beyond it follow the text before them, so a line's padding has a bound.
+FARTHEST_START = 1600
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = set("head script style template noscript iframe object svg canvas audio video datalist noframes title".split())
@@ -237,9 +237,7 @@ def _column_starts(rows: list[list[Cell]]) -> list[int]:
                 spanning.append((cell.end - cell.first, cell.first, cell.end, width))
     for columns, first, end, width in sorted(spanning):
         widths[end - 1] += max(0, width - sum(widths[first:end]) - 2 * (columns - 1))
-    starts = list(accumulate((width and width + 2 for width in widths), initial=0))
-    padding = sum(starts[row[-1].first] * max(len(cell.lines) for cell in row) for row in rows if row)
-    return starts if padding <= MOST_PADDING else [0] * len(starts)
+    return [min(start, FARTHEST_START) for start in accumulate((width and width + 2 for width in widths), initial=0)]
 
 
 def _table(element: Element) -> Layout:

@@ -44,7 +44,13 @@ def test_cells_that_span_keep_the_columns():
         "Name and town  Price", "Mill   Perth   12", "Bread  Hobart  3", "       Cairns  4", "Oats   Darwin  5"]
     # columns in which no cell begins take no room, and steps of thousands of rows no padding without bound
     assert page_text.page_text("<table><tr><td colspan=1000>a<td>b") == "a  b"
-    assert len(page_text.page_text("<table>" + "<tr><td rowspan=0>ab" * 5000)) < 2 * page_text.MOST_PADDING
+    assert len(page_text.page_text("<table>" + "<tr><td rowspan=0>ab" * 5000)) < 1 << 23
+
+
+def test_long_tables_keep_their_columns():
+    head, row = f"<table><tr><td>{'x' * 38}<td>1", "<tr><td>pear<td>2"
+    short, long = (page_text.page_text(head + row * n).split("\n") for n in (1, 110_000))
+    assert short == ["x" * 38 + "  1", "pear" + " " * 36 + "2"] and long == short[:1] + short[1:] * 110_000
 
 
 def test_what_a_page_reveals():
