@@ -42,6 +42,21 @@ def brute_jaccard(left, right, t):
     return out
 
 
+def test_equal_sets_pair_all_their_ids(spark):
+    names = [("a", ["x", "y"]), ("b", ["y", "x", "y"]), ("c", ["z"]), ("d", []), (None, ["z"]), ("e", None)]
+    df = spark.createDataFrame(names, "id string, tokens array<string>")
+    for small_sets in (False, True):
+        assert [tuple(r) for r in jaccard_join(df, None, 0.8, small_sets).collect()] == [("a", "b", 1.0)]
+        assert sorted((r.id_l, r.id_r) for r in jaccard_join(df, df, 0.8, small_sets).collect()) == [
+            ("a", "a"), ("a", "b"), ("b", "a"), ("b", "b"), ("c", "c")]
+
+
+def test_candidate_names_are_compared_where_they_meet(spark):
+    # 60 different names that share their rarest word with 59 others: 3600 candidates, 60 pairs
+    names = spark.range(60).selectExpr("cast(id AS string) AS id", "array('mill', concat('a', id), concat('b', id)) AS tokens")
+    assert jaccard_join(names, names, 0.8, small_sets=True).count() == 60
+
+
 def test_jaccard_join_equals_brute_force(spark):
     rng = random.Random(7)
     vocab = [f"w{i}" for i in range(12)] + ["common"] * 6
