@@ -1,5 +1,8 @@
 import gzip
 
+import pyarrow as pa
+
+from sitereg.functions import pages
 from sitereg.functions.html import title_and_industry, visible_words
 from sitereg.functions.http import decode_http
 
@@ -77,3 +80,22 @@ def test_invalid_utf8_bytes_are_dropped():
 def test_visible_words_skip_markup_scripts_and_styles():
     html = "<p>Hello <b>World</b></p><script>var x = 1;</script><style>p{}</style>&amp; more"
     assert visible_words(html) == ["hello", "world", "&", "more"]
+
+
+def test_few_pages_are_held_as_objects_at_once():
+    large, small = b"x" * (pages.SLAB_BYTES + 1), b"y" * (pages.SLAB_BYTES // 4)
+    payloads = [small] * 9 + [None, large, b""]
+    slabs = list(pages._slabs(pa.array(payloads)))
+    assert [page for slab in slabs for page in slab] == payloads
+    assert [len(slab) for slab in slabs] == [4, 4, 2, 1, 1]
+
+
+def test_page_columns_of_odd_payloads(spark):
+    # made-up responses for the test: a page, one without a header's end, none at all
+    rows = [(1, b"HTTP/1.1 200 OK\r\n\r\n<title>Mill</title><p>ABN 12"), (2, b"HTTP/1.1 404"), (3, None)]
+    found = spark.createDataFrame(rows, "id int, payload binary").select(
+        "id", pages.page_fields("payload", find=r"ABN ([0-9]+)").alias("f"), pages.page_words("payload").alias("w"),
+        pages.http_parts("payload").alias("h")).orderBy("id").collect()
+    assert tuple(found[0].f) == (200, "Mill", None, None, False, ["12"]) and found[0].w.words == ["mill", "abn", "12"]
+    assert tuple(found[1].f) == (404, None, None, "body_undecodable", None, None) and found[1].w.words is None
+    assert (found[2].h.body, found[2].h.error) == (None, "no_payload") and found[0].h.body.startswith(b"<title>")
