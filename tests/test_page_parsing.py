@@ -99,3 +99,16 @@ def test_page_columns_of_odd_payloads(spark):
     assert tuple(found[0].f) == (200, "Mill", None, None, False, ["12"]) and found[0].w.words == ["mill", "abn", "12"]
     assert tuple(found[1].f) == (404, None, None, "body_undecodable", None, None) and found[1].w.words is None
     assert (found[2].h.body, found[2].h.error) == (None, "no_payload") and found[0].h.body.startswith(b"<title>")
+
+
+def test_results_are_handed_on_before_the_batch_is_read_to_its_end():
+    read = []
+
+    def size(page):
+        read.append(len(page))
+        return len(page),
+
+    large = b"x" * pages.SLAB_BYTES
+    found = pages.results(iter([pa.array([large, large, b"x", b"x"]), pa.array([b""])]), size, pa.struct([("size", pa.int64())]))
+    assert next(found).to_pylist() == [{"size": len(large)}] and len(read) == 1
+    assert [row["size"] for part in found for row in part.to_pylist()] == [len(large), 1, 1, 0]
