@@ -201,14 +201,15 @@ def without_near_copies(docs: DataFrame, shingle: int = 4, radius: int = 4) -> D
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.coalesce("digest", F.lit("")).alias("digest"))
     chosen = marked.groupBy("fingerprint").agg(F.min(row).alias("row")).join(prints, "fingerprint") \
         .groupBy("component").agg(F.min("row").alias("row")).select(F.col("row.doc_id").alias("_id"), F.col("row.digest").alias("_digest"))
-    # rows that go, and chosen ones that are there more than once; stored, so that Spark knows their size and shuffles no texts while they are few
+    # rows that go, and chosen ones that are there more than once
     listed = marked.groupBy("doc_id", F.coalesce("digest", F.lit("")).alias("digest")).count()
     others = saved(listed.join(chosen.withColumn("chosen", F.lit(True)), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
                    .where(F.col("chosen").isNull() | (F.col("count") > 1)).select("doc_id", "digest", F.col("chosen").isNotNull().alias("chosen")), "near-copies")
     rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), F.coalesce(F.md5("text"), F.lit("")).alias("_digest"))
 
     def match(listed: DataFrame, how: str) -> DataFrame:
-        return rows.join(listed, rows["_id"].eqNullSafe(listed["doc_id"]) & (rows["_digest"] == listed["digest"]), how)
+        # these rows grow with the documents, so both are shuffled, never broadcast: each text moves once, whatever the size
+        return rows.join(listed.hint("merge"), rows["_id"].eqNullSafe(listed["doc_id"]) & (rows["_digest"] == listed["digest"]), how)
 
     kept, repeated = match(others, "left_anti"), others.where("chosen")
     if not repeated.isEmpty():

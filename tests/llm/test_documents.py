@@ -40,6 +40,11 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[3], rows[4]]))
 
 
+def test_texts_are_shuffled_once_however_few_copies_there_are(docs):
+    plan = near_copies.without_near_copies(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_filters_keep_clean_rows_whole(spark, monkeypatch):
     passage = " ".join(f"word{n}" for n in range(20))
     rows = [(1, passage, "a"), (2, "nothing of the kind", "b"), (2, "nothing of the kind", "b"), (None, None, None), (3, "", "c")]
