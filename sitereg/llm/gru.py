@@ -29,6 +29,8 @@ LARGEST = np.float32(40)
 END = 0
 
 Weights = dict[str, np.ndarray]
+#: Of each part of the weights, the rows that a window touched and their slopes.  All other slopes are zero.
+Slopes = dict[str, tuple[np.ndarray | slice, np.ndarray]]
 
 
 def new_weights(seed: int = 1) -> Weights:
@@ -87,21 +89,24 @@ def blocks(texts: Iterable[np.ndarray]) -> Iterator[Block]:
 def _forward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
     """The states after each of a window's steps, and what tracing them back takes."""
     h, states, trace = state, np.empty((*before.shape, HIDDEN), np.float32), []
-    # a gate is (1 + tanh(x / 2)) / 2, so its share of the weights is halved beforehand
-    halved = np.repeat(np.float32([0.5, 0.5, 1]), HIDDEN)
-    inputs, own_weights = (weights["input"] * halved)[before], weights["state"] * halved
+    # each gate's numbers lie together; a gate is (1 + tanh(x / 2)) / 2, so its share of the weights is halved beforehand
+    inputs = weights["input"].reshape(-1, HIDDEN).take(3 * before[:, None] + np.arange(3)[:, None], axis=0)
+    own_weights = weights["state"].copy()
+    inputs[:, :2] *= 0.5
+    own_weights[:, :2 * HIDDEN] *= 0.5
     for given, goes, after in zip(inputs, goes_on, states):
         h = h * goes
-        own = h @ own_weights
-        gates = given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN]
+        own = (h @ own_weights).reshape(-1, 3, HIDDEN).transpose(1, 0, 2).copy()
+        gates = given[:2]
+        gates += own[:2]
         np.tanh(gates, out=gates)
         gates *= 0.5
         gates += 0.5
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = reset * own[:, 2 * HIDDEN:]
-        new += given[:, 2 * HIDDEN:]
+        keep, reset = gates
+        new = reset * own[2]
+        new += given[2]
         np.tanh(new, out=new)
-        trace.append((h, keep, reset, new, own[:, 2 * HIDDEN:]))
+        trace.append((h, keep, reset, new, own[2]))
         np.subtract(h, new, out=after)
         after *= keep
         after += new
@@ -111,8 +116,7 @@ def _forward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, state: n
 
 def _softmax(scores: np.ndarray, wanted: np.ndarray, shares: bool) -> np.ndarray:
     """Natural log probability of the wanted columns.  With ``shares``, ``scores`` become all probabilities, less 1 where wanted."""
-    np.maximum(scores, -LARGEST, out=scores)
-    np.minimum(scores, LARGEST, out=scores)
+    np.clip(scores, -LARGEST, LARGEST, out=scores)
     flat = np.arange(0, scores.size, scores.shape[1]) + wanted
     own = scores.ravel()[flat]
     np.exp(scores, out=scores)
@@ -123,7 +127,7 @@ def _softmax(scores: np.ndarray, wanted: np.ndarray, shares: bool) -> np.ndarray
     return own - np.log(total)
 
 
-def _output(weights: Weights, h: np.ndarray, ids: np.ndarray, slopes: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+def _output(weights: Weights, h: np.ndarray, ids: np.ndarray, slopes: Slopes | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probabilities of ``ids`` after states ``h``; with ``slopes``, sets its output part and gives the slopes of ``h``."""
     order = np.argsort((ids // MEMBERS).astype(np.uint8), kind="stable")  # each class's rows lie together
     h, classes, members = h[order], ids[order] // MEMBERS, ids[order] % MEMBERS
@@ -134,25 +138,25 @@ def _output(weights: Weights, h: np.ndarray, ids: np.ndarray, slopes: Weights |
     inner = np.empty((len(h), MEMBERS), np.float32)
     for c, rows in own:
         np.matmul(h[rows], weights["member"][c], out=inner[rows])
-    inner += weights["member_bias"][classes]
+        inner[rows] += weights["member_bias"][c]
     logs = _softmax(shares, classes, slopes is not None) + _softmax(inner, members, slopes is not None)
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     if slopes is None:
         return logs[place], None
-    slopes["class"], slopes["class_bias"] = h.T @ shares, shares.sum(axis=0)
-    slopes["member"], slopes["member_bias"] = np.zeros_like(weights["member"]), np.zeros_like(weights["member_bias"])
-    slopes["member_bias"][[c for c, _ in own]] = np.add.reduceat(inner, [rows.start for _, rows in own])
+    slopes["class"], slopes["class_bias"] = (slice(None), h.T @ shares), (slice(None), shares.sum(axis=0))
+    found, of_members = np.array([c for c, _ in own]), np.empty((len(own), HIDDEN, MEMBERS), np.float32)
+    slopes["member"], slopes["member_bias"] = (found, of_members), (found, np.add.reduceat(inner, [rows.start for _, rows in own]))
     back = np.empty_like(h)
-    for c, rows in own:
-        np.matmul(h[rows].T, inner[rows], out=slopes["member"][c])
+    for (c, rows), slope in zip(own, of_members):
+        np.matmul(h[rows].T, inner[rows], out=slope)
         np.matmul(inner[rows], weights["member"][c].T, out=back[rows])
     back += shares @ weights["class"].T
     return logs[place], back[place]
 
 
-def _backward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, trace: list, back: np.ndarray, slopes: Weights) -> np.ndarray:
-    """Trace the states' slopes back through the window's steps.  The slopes of the inputs are those of the returned ids alone."""
+def _backward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, trace: list, back: np.ndarray, slopes: Slopes) -> None:
+    """Trace the states' slopes back through the window's steps, and set the slopes of the inputs and of the states' weights."""
     later, inputs = np.zeros_like(back[0]), np.empty((*before.shape, 3 * HIDDEN), np.float32)
     through, states = np.empty_like(inputs), np.stack([h for h, *_ in trace])
     from_state = weights["state"].T.copy()
@@ -170,12 +174,11 @@ def _backward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, trace:
         np.multiply(fresh, reset, out=through[t, :, 2 * HIDDEN:])
         kept += through[t] @ from_state
         later = kept * goes_on[t]
-    slopes["state"] = states.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
+    slopes["state"] = slice(None), states.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
     flat = before.ravel().astype(np.uint16)
     order = np.argsort(flat, kind="stable")
     firsts = np.flatnonzero(np.diff(flat[order].astype(np.int32), prepend=-1))
-    slopes["input"] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], firsts)
-    return flat[order[firsts]]
+    slopes["input"] = flat[order[firsts]], np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], firsts)
 
 
 def train(weights: Weights, sums: Weights, texts: Iterable[np.ndarray], rate: float) -> None:
@@ -188,12 +191,11 @@ def train(weights: Weights, sums: Weights, texts: Iterable[np.ndarray], rate: fl
             before, goes_on, used = block.before[steps], block.goes_on[steps], block.texts[steps] >= 0
             states, trace = _forward(weights, before, goes_on, state)
             state = states[-1]
-            slopes: Weights = {}
+            slopes: Slopes = {}
             back = np.zeros_like(states)
             _, back[used] = _output(weights, states[used], block.ids[steps][used], slopes)
-            touched = _backward(weights, before, goes_on, trace, back, slopes)
-            for name, slope in slopes.items():
-                rows = touched if name == "input" else slice(None)
+            _backward(weights, before, goes_on, trace, back, slopes)
+            for name, (rows, slope) in slopes.items():
                 slope /= np.float32(np.sqrt(used.sum()))
                 squares = sums[name][rows] + slope * slope
                 sums[name][rows] = squares

@@ -201,3 +201,11 @@ def test_scores_follow_word_counts(docs):
                        round(sum(np.log10((counts.get(x, 0) + 1) / (len(learned) + len(counts) + 1)) for x in w), 6)) for r in docs.collect())
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found) == expected
     assert all(r.score < 0 and r.train_tokens == len(learned) for r in found)
+
+
+def test_a_window_has_slopes_only_for_the_classes_in_it():
+    slopes, ids = {}, np.array([3 * gru.MEMBERS + 5, 7 * gru.MEMBERS, 3 * gru.MEMBERS])
+    gru._output(gru.new_weights(), np.ones((3, gru.HIDDEN), np.float32), ids, slopes)
+    for name in ("member", "member_bias"):
+        classes, found = slopes[name]
+        assert classes.tolist() == [3, 7] and len(found) == 2 and found.any()
