@@ -9,6 +9,7 @@ then one of the class's tokens.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -19,9 +20,9 @@ CLASSES = MEMBERS = 64
 VOCABULARY = CLASSES * MEMBERS
 HIDDEN = 24
 LANES = 256
-#: Steps that an error is traced back through.
+#: Steps that an error is traced back through while all lanes are in use, and more when fewer are.
 WINDOW = 16
-#: Steps dealt out together, a multiple of the window.
+#: Steps dealt out together, and the most in a window.
 STEPS = 256
 #: Scores are held between this and its negative, so that their exponentials fit single precision.
 LARGEST = np.float32(40)
@@ -33,6 +34,17 @@ Weights = dict[str, np.ndarray]
 Slopes = dict[str, tuple[np.ndarray | slice, np.ndarray]]
 
 
+_ROOM: dict[str, np.ndarray] = {}
+
+
+def _room(name: str, *shape: int) -> np.ndarray:
+    """Space for passing results, with any numbers in it.  The next window uses it again, which spares asking for memory each time."""
+    size = math.prod(shape)
+    if name not in _ROOM or _ROOM[name].size < size:
+        _ROOM[name] = np.empty(size, np.float32)
+    return _ROOM[name][:size].reshape(shape)
+
+
 def new_weights(seed: int = 1) -> Weights:
     draw = lambda *shape: np.random.default_rng(seed + len(shape) * 7 + shape[-1]).normal(0, 0.1, shape).astype(np.float32)
     return {"input": draw(VOCABULARY, 3 * HIDDEN), "state": draw(HIDDEN, 3 * HIDDEN), "class": draw(HIDDEN, CLASSES),
@@ -86,11 +98,18 @@ def blocks(texts: Iterable[np.ndarray]) -> Iterator[Block]:
         yield Block(ids, before, numbers, goes_on[:, :, None].astype(np.float32), lanes)
 
 
+def _windows(block: Block) -> Iterator[slice]:
+    """The block's steps in windows of about as many tokens each, however few lanes are in use."""
+    size = min(STEPS, WINDOW * LANES // len(block.lanes))
+    return (slice(at, at + size) for at in range(0, len(block.ids), size))
+
+
 def _forward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
     """The states after each of a window's steps, and what tracing them back takes."""
     h, states, trace = state, np.empty((*before.shape, HIDDEN), np.float32), []
     # each gate's numbers lie together; a gate is (1 + tanh(x / 2)) / 2, so its share of the weights is halved beforehand
-    inputs = weights["input"].reshape(-1, HIDDEN).take(3 * before[:, None] + np.arange(3)[:, None], axis=0)
+    inputs = _room("inputs", len(before), 3, before.shape[1], HIDDEN)
+    weights["input"].reshape(-1, HIDDEN).take(3 * before[:, None] + np.arange(3)[:, None], axis=0, out=inputs, mode="clip")
     own_weights = weights["state"].copy()
     inputs[:, :2] *= 0.5
     own_weights[:, :2 * HIDDEN] *= 0.5
@@ -116,69 +135,90 @@ def _forward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, state: n
 
 def _softmax(scores: np.ndarray, wanted: np.ndarray, shares: bool) -> np.ndarray:
     """Natural log probability of the wanted columns.  With ``shares``, ``scores`` become all probabilities, less 1 where wanted."""
-    np.clip(scores, -LARGEST, LARGEST, out=scores)
+    if scores.max() > LARGEST or scores.min() < -LARGEST:
+        np.clip(scores, -LARGEST, LARGEST, out=scores)
     flat = np.arange(0, scores.size, scores.shape[1]) + wanted
-    own = scores.ravel()[flat]
+    own = scores.reshape(-1).take(flat)
     np.exp(scores, out=scores)
     total = scores @ np.ones(scores.shape[1], np.float32)
     if shares:
-        scores /= total[:, None]
+        scores *= (1 / total)[:, None]
         scores.reshape(-1)[flat] -= 1
     return own - np.log(total)
 
 
 def _output(weights: Weights, h: np.ndarray, ids: np.ndarray, slopes: Slopes | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probabilities of ``ids`` after states ``h``; with ``slopes``, sets its output part and gives the slopes of ``h``."""
-    order = np.argsort((ids // MEMBERS).astype(np.uint8), kind="stable")  # each class's rows lie together
-    h, classes, members = h[order], ids[order] // MEMBERS, ids[order] % MEMBERS
-    edges = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
-    own = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-    shares = h @ weights["class"]
-    shares += weights["class_bias"]
-    inner = np.empty((len(h), MEMBERS), np.float32)
-    for c, rows in own:
-        np.matmul(h[rows], weights["member"][c], out=inner[rows])
-        inner[rows] += weights["member_bias"][c]
-    logs = _softmax(shares, classes, slopes is not None) + _softmax(inner, members, slopes is not None)
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
+    classes, members = np.divmod(ids, MEMBERS)
+    order = np.argsort(classes.astype(np.uint8), kind="stable")  # each class's rows lie together
+    edges = np.concatenate(([0], np.cumsum(np.bincount(classes, minlength=CLASSES))))
+    found = np.flatnonzero(np.diff(edges))
+    own = [slice(a, b) for a, b in zip(edges[found].tolist(), edges[found + 1].tolist())]
+    # the scores of the classes and those of a class's members come from one product; a last 1 in each state takes in the biases
+    joined = _room("joined", len(found), HIDDEN + 1, 2, MEMBERS)
+    joined[:, :-1, 0], joined[:, -1, 0] = weights["class"], weights["class_bias"]
+    joined[:, :-1, 1], joined[:, -1, 1] = weights["member"][found], weights["member_bias"][found]
+    joined = joined.reshape(len(found), HIDDEN + 1, 2 * MEMBERS)
+    states, scores = _room("states", len(h), HIDDEN + 1), _room("scores", len(h), 2 * MEMBERS)
+    states[:, :-1], states[:, -1] = h.take(order, axis=0), 1
+    for rows, both in zip(own, joined):
+        np.matmul(states[rows], both, out=scores[rows])
+    wanted = np.stack((classes, members), axis=1).take(order, axis=0).ravel()
+    sorted_logs = _softmax(scores.reshape(-1, MEMBERS), wanted, slopes is not None).reshape(-1, 2).sum(axis=1)
+    logs = np.empty_like(sorted_logs)
+    logs[order] = sorted_logs
     if slopes is None:
-        return logs[place], None
-    slopes["class"], slopes["class_bias"] = (slice(None), h.T @ shares), (slice(None), shares.sum(axis=0))
-    found, of_members = np.array([c for c, _ in own]), np.empty((len(own), HIDDEN, MEMBERS), np.float32)
-    slopes["member"], slopes["member_bias"] = (found, of_members), (found, np.add.reduceat(inner, [rows.start for _, rows in own]))
-    back = np.empty_like(h)
-    for (c, rows), slope in zip(own, of_members):
-        np.matmul(h[rows].T, inner[rows], out=slope)
-        np.matmul(inner[rows], weights["member"][c].T, out=back[rows])
-    back += shares @ weights["class"].T
-    return logs[place], back[place]
+        return logs, None
+    sorted_back, of_both = _room("back", len(h), HIDDEN), _room("of_both", *joined.shape)
+    for rows, both, slope in zip(own, joined, of_both):
+        np.matmul(states[rows].T, scores[rows], out=slope)
+        np.matmul(scores[rows], both[:-1].T, out=sorted_back[rows])
+    of_classes, of_members = of_both[:, :, :MEMBERS].sum(axis=0), of_both[:, :, MEMBERS:]
+    slopes["class"], slopes["class_bias"] = (slice(None), of_classes[:-1]), (slice(None), of_classes[-1])
+    slopes["member"], slopes["member_bias"] = (found, of_members[:, :-1]), (found, of_members[:, -1])
+    back = np.empty_like(sorted_back)
+    back[order] = sorted_back
+    return logs, back
 
 
 def _backward(weights: Weights, before: np.ndarray, goes_on: np.ndarray, trace: list, back: np.ndarray, slopes: Slopes) -> None:
     """Trace the states' slopes back through the window's steps, and set the slopes of the inputs and of the states' weights."""
-    later, inputs = np.zeros_like(back[0]), np.empty((*before.shape, 3 * HIDDEN), np.float32)
-    through, states = np.empty_like(inputs), np.stack([h for h, *_ in trace])
+    later, states = np.zeros_like(back[0]), np.stack([h for h, *_ in trace])
+    # side by side: the slopes of new, keep and reset, as the inputs take them, and that of new as the state's weights take it
+    given = _room("given", *before.shape, 4 * HIDDEN)
+    of_new, of_keep, of_reset, through_reset = (given[:, :, i * HIDDEN:(i + 1) * HIDDEN] for i in range(4))
     from_state = weights["state"].T.copy()
     for t in range(len(before) - 1, -1, -1):
         h, keep, reset, new, own = trace[t]
-        now = back[t] + later
-        kept = now * keep
-        fresh = now - kept
-        fresh *= 1 - new * new
-        given = inputs[t]
-        given[:, :HIDDEN] = (h - new) * kept * (1 - keep)
-        given[:, HIDDEN:2 * HIDDEN] = fresh * own * reset * (1 - reset)
-        given[:, 2 * HIDDEN:] = fresh
-        through[t, :, :2 * HIDDEN] = given[:, :2 * HIDDEN]
-        np.multiply(fresh, reset, out=through[t, :, 2 * HIDDEN:])
-        kept += through[t] @ from_state
-        later = kept * goes_on[t]
-    slopes["state"] = slice(None), states.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
+        later += back[t]
+        kept = later * keep
+        fresh = later - kept
+        slope = new * new
+        np.subtract(1, slope, out=slope)
+        fresh *= slope
+        of_new[t] = fresh
+        np.subtract(h, new, out=slope)
+        slope *= kept
+        np.subtract(1, keep, out=keep)
+        np.multiply(slope, keep, out=of_keep[t])
+        fresh *= reset
+        through_reset[t] = fresh
+        fresh *= own
+        np.subtract(1, reset, out=reset)
+        np.multiply(fresh, reset, out=of_reset[t])
+        np.matmul(given[t, :, HIDDEN:], from_state, out=later)
+        later += kept
+        later *= goes_on[t]
+    given = given.reshape(-1, 4 * HIDDEN)
+    slopes["state"] = slice(None), states.reshape(-1, HIDDEN).T @ given[:, HIDDEN:]
     flat = before.ravel().astype(np.uint16)
     order = np.argsort(flat, kind="stable")
-    firsts = np.flatnonzero(np.diff(flat[order].astype(np.int32), prepend=-1))
-    slopes["input"] = flat[order[firsts]], np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], firsts)
+    tokens = flat[order]
+    firsts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
+    # pairs of numbers are added as one complex number, in half the time
+    ordered = given.take(order, axis=0, out=_room("ordered", *given.shape), mode="clip")
+    inputs = np.add.reduceat(ordered[:, :3 * HIDDEN].view(np.complex64), firsts).view(np.float32)
+    slopes["input"] = tokens[firsts], np.roll(inputs, -HIDDEN, axis=1)
 
 
 def train(weights: Weights, sums: Weights, texts: Iterable[np.ndarray], rate: float) -> None:
@@ -186,18 +226,20 @@ def train(weights: Weights, sums: Weights, texts: Iterable[np.ndarray], rate: fl
     state = np.zeros((LANES, HIDDEN), np.float32)
     for block in blocks(texts):
         state = state[block.lanes]
-        for at in range(0, len(block.ids), WINDOW):
-            steps = slice(at, at + WINDOW)
-            before, goes_on, used = block.before[steps], block.goes_on[steps], block.texts[steps] >= 0
+        for steps in _windows(block):
+            before, goes_on, used = block.before[steps], block.goes_on[steps], np.flatnonzero(block.texts[steps] >= 0)
             states, trace = _forward(weights, before, goes_on, state)
             state = states[-1]
             slopes: Slopes = {}
             back = np.zeros_like(states)
-            _, back[used] = _output(weights, states[used], block.ids[steps][used], slopes)
+            _, back.reshape(-1, HIDDEN)[used] = _output(weights, states.reshape(-1, HIDDEN).take(used, axis=0), block.ids[steps].take(used), slopes)
             _backward(weights, before, goes_on, trace, back, slopes)
             for name, (rows, slope) in slopes.items():
-                slope /= np.float32(np.sqrt(used.sum()))
-                squares = sums[name][rows] + slope * slope
+                if len(slope) == len(weights[name]):
+                    rows = slice(None)  # all of them, in order
+                slope *= np.float32(1 / np.sqrt(len(used)))
+                squares = np.multiply(slope, slope, out=_room("squares", *slope.shape))
+                squares += sums[name][rows]
                 sums[name][rows] = squares
                 squares += np.float32(1e-6)
                 slope /= np.sqrt(squares, out=squares)
@@ -210,8 +252,7 @@ def log_probabilities(weights: Weights, texts: Iterable[np.ndarray]) -> Iterator
     state, found = np.zeros((LANES, HIDDEN), np.float32), defaultdict(float)
     for block in blocks(texts):
         state, logs, used = state[block.lanes], [], block.texts >= 0
-        for at in range(0, len(block.ids), WINDOW):
-            steps = slice(at, at + WINDOW)
+        for steps in _windows(block):
             states, _ = _forward(weights, block.before[steps], block.goes_on[steps], state)
             state = states[-1]
             logs.append(_output(weights, states[used[steps]], block.ids[steps][used[steps]])[0])

@@ -168,6 +168,18 @@ def test_long_texts_cost_no_memory():
     tracemalloc.stop()
 
 
+def test_a_lone_text_takes_few_windows(monkeypatch):
+    """Windows hold about as many tokens when few lanes are in use, so the end of a long text costs few passes."""
+    passes, output = [], gru._output
+    monkeypatch.setattr(gru, "_output", lambda weights, h, ids, *slopes: passes.append(len(ids)) or output(weights, h, ids, *slopes))
+    text, weights = np.arange(2560, dtype=np.int32), gru.new_weights()
+    (number, found), = gru.log_probabilities(weights, [text])
+    assert sum(passes) == 2560 and len(passes) == 10
+    assert found == pytest.approx(plain_log_probability(weights, text), rel=1e-4)
+    gru.train(weights, {k: np.full_like(v, 1e-2) for k, v in weights.items()}, [text], 0.01)
+    assert sum(passes) == 2 * 2560 and len(passes) == 20
+
+
 def test_quality_learns_from_all_of_a_text(spark, monkeypatch):
     """Made-up long texts, of which the bad ones have one bad line somewhere."""
     draw = np.random.default_rng(6)
