@@ -72,13 +72,18 @@ def results(batches: Iterator[pa.Array], read: Callable[[bytes | None], tuple],
 
 
 def _per_page(read: Callable[[bytes | None], tuple], returns: T.StructType, arrow: pa.StructType, payload: Column) -> Column:
-    """The struct of what ``read`` finds in each payload."""
+    """The struct of what ``read`` finds in each payload.
+
+    It is marked as nondeterministic, as Spark would else move a later filter
+    on a result below it, and read every page a second time for that filter,
+    with twice as many Python workers.
+    """
 
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return results(batches, read, arrow)
 
     found.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(found, returns)(payload)
+    return F.arrow_udf(found, returns).asNondeterministic()(payload)
 
 
 def http_parts(payload: Column) -> Column:

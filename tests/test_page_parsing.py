@@ -1,6 +1,7 @@
 import gzip
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from sitereg.functions import pages
 from sitereg.functions.html import title_and_industry, visible_words
@@ -101,6 +102,15 @@ def test_page_columns_of_odd_payloads(spark):
     assert (found[2].h.body, found[2].h.error) == (None, "no_payload") and found[0].h.body.startswith(b"<title>")
 
 
+def test_pages_are_read_once_when_results_are_filtered(spark):
+    payloads = spark.range(3).select("id", F.lit(b"HTTP/1.1 200 OK\r\n\r\n<title>Mill</title> ABN 12").alias("payload"))
+    fields = payloads.select("id", pages.page_fields("payload", find=r"ABN ([0-9]+)").alias("f"))
+    words = payloads.select("id", pages.page_words("payload").alias("w"))
+    for found in (fields.where(F.col("f.title") != ""), fields.select("id", F.explode("f.mentions")), words.where(F.col("w.http_status") == 200)):
+        assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+        assert found.count() == 3
+
+
 def test_results_are_handed_on_before_the_batch_is_read_to_its_end():
     read = []
 
